@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fold(s: str | None) -> str | None:
@@ -16,7 +17,7 @@ def _fold(s: str | None) -> str | None:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _strip_marks(names: pd.Series) -> pd.Series:
     return names.map(_fold, na_action="ignore")
 
