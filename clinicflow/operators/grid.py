@@ -20,13 +20,15 @@ def densify(facts: DataFrame, domains: Sequence[DataFrame], keys: Sequence[str],
     grid = domains[0]
     for d in domains[1:]:
         grid = grid.crossJoin(F.broadcast(d))
-    cond = [grid[k] == facts[k] for k in keys]
-    joined = grid.join(facts, cond, "left")
     measures = [c for c in facts.columns if c not in keys]
+    renamed = facts.select(*[F.col(k).alias(f"_fk_{k}") for k in keys],
+                           *[F.col(m).alias(f"_fm_{m}") for m in measures])
+    cond = [grid[k] == renamed[f"_fk_{k}"] for k in keys]
+    joined = grid.join(renamed, cond, "left")
     return joined.select(
         *[grid[k] for k in keys],
-        *[F.coalesce(facts[m], F.lit(fill[m])).alias(m) if m in fill else facts[m]
-          for m in measures])
+        *[F.coalesce(F.col(f"_fm_{m}"), F.lit(fill[m])).alias(m) if m in fill
+          else F.col(f"_fm_{m}").alias(m) for m in measures])
 
 
 def month_grid(months: DataFrame, month: str = "month") -> DataFrame:

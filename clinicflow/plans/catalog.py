@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from clinicflow.plans import audits, reports
+from clinicflow.plans import audits, operations, reports
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
-    fn.__name__: fn for fn in (*reports.REPORTS, *audits.AUDITS)
+    fn.__name__: fn for fn in (*reports.REPORTS, *audits.AUDITS, *operations.OPERATIONS)
 }
