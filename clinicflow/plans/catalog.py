@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from clinicflow.plans import audits, operations, reports
+from clinicflow.plans import audits, finance, operations, reports
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
-    fn.__name__: fn for fn in (*reports.REPORTS, *audits.AUDITS, *operations.OPERATIONS)
+    fn.__name__: fn for fn in (*reports.REPORTS, *audits.AUDITS, *operations.OPERATIONS,
+                              *finance.FINANCE)
 }
