@@ -6,9 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from clinicflow.plans import audits, finance, operations, reports
+from clinicflow.plans import audits, finance, load, models, operations, reports
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
-    fn.__name__: fn for fn in (*reports.REPORTS, *audits.AUDITS, *operations.OPERATIONS,
-                              *finance.FINANCE)
+    fn.__name__: fn
+    for fn in (*reports.REPORTS, *audits.AUDITS, *operations.OPERATIONS, *finance.FINANCE,
+               *load.LOAD_JOBS, *models.MODELS)
 }

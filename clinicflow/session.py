@@ -34,8 +34,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Jobs that cut lineage or keep streaming progress write below it, so it must
     be on storage that every executor and a restarted driver can reach.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
