@@ -207,7 +207,8 @@ def reimbursement_ledger(wh: Warehouse, ordered: bool = True) -> DataFrame:
         F.datediff("pay_date", "rx_date").alias("delay_days"))
     if not ordered:
         return out
-    return out.orderBy(*_asc("prescription_id", "paid_on", "refunded"))
+    return out.orderBy(*_asc("prescription_id", "cost", "refunded", "prescribed_on", "paid_on",
+                             "delay_days"))
 
 
 @query
