@@ -96,11 +96,13 @@ def wait_band_by_specialty(wh: Warehouse) -> DataFrame:
 
 
 @query
-def distinct_patients_by_facility_month(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
+def distinct_patients_by_facility_month(wh: Warehouse, lg_config_k: int = 16) -> DataFrame:
     """Appointments and approximate distinct patients per facility and scheduled month.
 
-    Distinct patients come from a HyperLogLog++ sketch with relative standard
-    deviation ``rsd``; sketches merge map-side, so no patient list is shuffled.
+    Distinct patients come from a mergeable HLL sketch (``hll_sketch_agg``),
+    combined map-side so no patient list is shuffled.  Small groups stay in
+    the sketch's exact coupon list; large ones use 2^``lg_config_k`` registers,
+    a relative standard error of about 0.4 percent at the default.
     """
     a = wh.current_appointments(["appointment_id", "facility_id", "patient_id", "scheduled_date_id"])
     a = a.filter(F.col("facility_id").isNotNull() & F.col("patient_id").isNotNull())
@@ -109,7 +111,7 @@ def distinct_patients_by_facility_month(wh: Warehouse, rsd: float = 0.01) -> Dat
                    month_start(F.col("year"), F.col("month")).alias("month")))
     return (a.join(cal, "scheduled_date_id").groupBy("facility_id", "month")
             .agg(F.count(F.lit(1)).alias("appointments"),
-                 F.approx_count_distinct("patient_id", rsd).alias("patients")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_config_k)).alias("patients")))
 
 
 def _specialty_month_demand(wh: Warehouse) -> DataFrame:
