@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Raw status values as recorded by the booking system: attended, no-show,
-# cancelled, exactly as the original reports match them.
+# cancelled, exactly as the standing reports match them.
 ATTENDED = "Atendido"
 NO_SHOW = "AUSENTE"
 CANCELLED = "Cancelado"

@@ -1,7 +1,7 @@
 """The thirteen operational reports.
 
-They keep the exact semantics of the warehouse's original SQL reports, quirks
-included, because those are the published figures:
+They keep the exact semantics of the warehouse's standing SQL reports, quirks
+included, because those are the figures already published:
 
 * specialties, reasons and facilities are grouped by name, so ids sharing a
   name merge and spelling variants stay apart;
@@ -14,7 +14,7 @@ included, because those are the published figures:
 
 Every report works on the raw tables.  Where a fact is joined to another fact
 it is first aggregated to one row per join key with a multiplicity, which keeps
-the original fan-out while shuffling far fewer rows.
+the reports' fan-out while shuffling far fewer rows.
 """
 
 from __future__ import annotations
@@ -144,7 +144,7 @@ def insured_patient_spend(wh: Warehouse, ordered: bool = True) -> DataFrame:
 
     Appointments of insured patients that carry a prescription count whatever
     their status, and a prescription on n such appointment rows counts n times,
-    as in the original report.  The month is the prescription's.  The running
+    as in the published report.  The month is the prescription's.  The running
     mean covers months with non-NULL spend only.
     """
     pairs = (wh.appointment.filter(F.col("prescription_id").isNotNull())
@@ -250,7 +250,7 @@ def specialty_spend_ytd(wh: Warehouse, ordered: bool = True) -> DataFrame:
     """Monthly medication spend per specialty name by prescription month, with the year-to-date sum.
 
     Every appointment row carrying a prescription repeats its lines, as in the
-    original report; months without spend are absent.
+    published report; months without spend are absent.
     """
     per_spec = (wh.appointment.filter(F.col("prescription_id").isNotNull())
                 .select("doctor_specialty_id", "prescription_id")

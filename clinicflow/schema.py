@@ -24,7 +24,7 @@ class TableSpec:
     name: str
     columns: tuple[tuple[str, T.DataType], ...]
     fact: bool
-    # Column names used by the original relational schema, mapped to ours, so
+    # Column names of the relational export the tables come from, mapped to ours, so
     # that exports written under the old names load without a rename step.
     aliases: dict[str, str] = field(default_factory=dict)
 

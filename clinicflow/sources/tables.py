@@ -2,7 +2,7 @@
 
 The file's own schema is compared with the declaration before any row is
 read, so a renamed, missing, extra or retyped column fails the load instead of
-turning into silent NULLs.  Files written under the original relational column
+turning into silent NULLs.  Files written under the relational export's column
 names are accepted and renamed.
 """
 

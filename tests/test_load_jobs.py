@@ -24,7 +24,7 @@ def test_load_table_rejects_a_drifted_file(spark, scratch_dir):
         load_table(spark, scratch_dir, "payment")
 
 
-def test_load_table_accepts_original_column_names(spark, scratch_dir):
+def test_load_table_accepts_export_column_names(spark, scratch_dir):
     path = os.path.join(scratch_dir, "payment.parquet")
     spark.createDataFrame([(1, 2, 3, 4)], "Id_Pago long, Id_Receta long, Id_FechaPago long, Monto long") \
         .write.parquet(path)
