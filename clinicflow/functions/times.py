@@ -5,42 +5,88 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clinicflow.functions.status import trim_ws
-
 # HH:MM:SS, an optional fraction of 1-6 digits, then an offset +HH or +HH:MM.
-TIME_PATTERN = r"^(\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?([+-])(\d{2})(:(\d{2}))?$"
+TIME_PATTERN = r"^\d{2}:\d{2}:\d{2}(\.\d{1,6})?[+-]\d{2}(:\d{2})?$"
+
+# Characters removed around the text before it is parsed.
+WHITESPACE = " \t\n\r\f\u000b"
 
 
 def parse_zoned_time(text) -> Column:
     """Struct ``(valid, hour, micros_of_day, utc_offset_seconds)``; numbers NULL unless valid.
 
     ``micros_of_day`` is the local time as written; the offset is separate.
-    A NULL input gives a NULL struct.
+    A NULL input gives a NULL struct.  One pattern check validates the shape;
+    the fields are then read by position and from the runs of digits, which
+    keeps the expression to a single regular-expression match and one
+    extraction per value.
     """
     raw = F.col(text) if isinstance(text, str) else text
-    t = trim_ws(raw)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TIME_PATTERN, i)
-
-    matched = t.rlike(TIME_PATTERN)
-    hh, mm, ss = part(1).cast("int"), part(2).cast("int"), part(3).cast("int")
-    frac = part(5)
-    valid = matched & (hh <= 23) & (mm <= 59) & (ss <= 59)
+    t = F.trim(raw, F.lit(WHITESPACE))
+    shaped = t.rlike(TIME_PATTERN)
+    hh = F.substring(t, 1, 2).cast("int")
+    mm = F.substring(t, 4, 2).cast("int")
+    ss = F.substring(t, 7, 2).cast("int")
+    digits = F.regexp_extract_all(t, F.lit(r"(\d+)"), 1)
+    has_frac = F.substring(t, 9, 1) == F.lit(".")
+    frac = F.when(has_frac, F.try_element_at(digits, F.lit(4)))
+    first_offset = F.when(has_frac, F.lit(5)).otherwise(F.lit(4))
+    off_h = F.try_element_at(digits, first_offset).cast("int")
+    off_m = F.coalesce(F.try_element_at(digits, first_offset + 1).cast("int"), F.lit(0))
+    sign_at = F.when(has_frac, F.length(frac) + 10).otherwise(F.lit(9))
+    sign = F.when(F.substr(t, sign_at, F.lit(1)) == "-", F.lit(-1)).otherwise(F.lit(1))
+    valid = shaped & (hh <= 23) & (mm <= 59) & (ss <= 59)
     micros = (((hh * 60 + mm) * 60 + ss).cast("long") * 1_000_000
-              + F.when(frac != "", F.rpad(frac, 6, "0").cast("long")).otherwise(F.lit(0)))
-    off_h = part(7).cast("int")
-    off_m = F.when(part(9) != "", part(9).cast("int")).otherwise(F.lit(0))
-    sign = F.when(part(6) == "-", F.lit(-1)).otherwise(F.lit(1))
+              + F.coalesce(F.rpad(frac, 6, "0").cast("long"), F.lit(0)))
     offset = sign * (off_h * 3600 + off_m * 60)
+    checked = F.when(shaped, valid).otherwise(F.lit(False))
     return F.when(raw.isNull(), F.lit(None)).otherwise(F.struct(
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        F.when(valid, hh).alias("hour"),
-        F.when(valid, micros).alias("micros_of_day"),
-        F.when(valid, offset).cast("int").alias("utc_offset_seconds"),
+        checked.alias("valid"),
+        F.when(checked, hh).alias("hour"),
+        F.when(checked, micros).alias("micros_of_day"),
+        F.when(checked, offset).cast("int").alias("utc_offset_seconds"),
     ))
 
 
 def is_valid_time(text) -> Column:
     """True for valid time text, False for invalid text, NULL for NULL."""
-    return parse_zoned_time(text)["valid"]
+    raw = F.col(text) if isinstance(text, str) else text
+    t = F.trim(raw, F.lit(WHITESPACE))
+    ok = (t.rlike(TIME_PATTERN) & (F.substring(t, 1, 2).cast("int") <= 23)
+          & (F.substring(t, 4, 2).cast("int") <= 59) & (F.substring(t, 7, 2).cast("int") <= 59))
+    return F.when(raw.isNotNull(), F.coalesce(ok, F.lit(False)))
+
+
+def with_zoned_time(df, column: str, name: str):
+    """Add ``name`` = the parsed struct of ``column`` (as :func:`parse_zoned_time`).
+
+    The trimmed text and its digit runs are computed in projections of their
+    own, so every field of the struct reads them instead of re-running the
+    pattern; on large feeds this is several times cheaper than the single
+    expression.
+    """
+    t, d = f"_{name}_text", f"_{name}_digits"
+    staged = df.withColumn(t, F.trim(F.col(column), F.lit(WHITESPACE)))
+    staged = staged.withColumn(d, F.when(F.col(t).rlike(TIME_PATTERN),
+                                         F.regexp_extract_all(F.col(t), F.lit(r"(\d+)"), 1)))
+    digits, text = F.col(d), F.col(t)
+    hh = F.try_element_at(digits, F.lit(1)).cast("int")
+    mm = F.try_element_at(digits, F.lit(2)).cast("int")
+    ss = F.try_element_at(digits, F.lit(3)).cast("int")
+    has_frac = F.substring(text, 9, 1) == F.lit(".")
+    frac = F.when(has_frac, F.try_element_at(digits, F.lit(4)))
+    first_offset = F.when(has_frac, F.lit(5)).otherwise(F.lit(4))
+    off_h = F.try_element_at(digits, first_offset).cast("int")
+    off_m = F.coalesce(F.try_element_at(digits, first_offset + 1).cast("int"), F.lit(0))
+    sign_at = F.when(has_frac, F.length(frac) + 10).otherwise(F.lit(9))
+    sign = F.when(F.substr(text, sign_at, F.lit(1)) == "-", F.lit(-1)).otherwise(F.lit(1))
+    valid = F.coalesce(digits.isNotNull() & (hh <= 23) & (mm <= 59) & (ss <= 59), F.lit(False))
+    micros = (((hh * 60 + mm) * 60 + ss).cast("long") * 1_000_000
+              + F.coalesce(F.rpad(frac, 6, "0").cast("long"), F.lit(0)))
+    parsed = F.when(F.col(column).isNull(), F.lit(None)).otherwise(F.struct(
+        valid.alias("valid"),
+        F.when(valid, hh).alias("hour"),
+        F.when(valid, micros).alias("micros_of_day"),
+        F.when(valid, sign * (off_h * 3600 + off_m * 60)).cast("int").alias("utc_offset_seconds"),
+    ))
+    return staged.withColumn(name, parsed).drop(t, d)

@@ -35,10 +35,11 @@ def upsert_latest(batch: DataFrame, path: str, key: str, order: str, staging: st
     if stored is not None:
         old = stored.filter(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
         merged = latest_versions(old.unionByName(incoming), key, order, [*cols, BUCKET])
+        # The merge reads the buckets it replaces, so it is staged before the swap.
+        merged.write.mode("overwrite").parquet(staging)
+        write_partitions(spark.read.parquet(staging), path, [BUCKET])
     else:
-        merged = incoming
-    merged.write.mode("overwrite").parquet(staging)
-    write_partitions(spark.read.parquet(staging), path, [BUCKET])
+        write_partitions(incoming, path, [BUCKET])
     return touched
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.dates import lenient_date
 from clinicflow.functions.status import status_class
-from clinicflow.functions.times import is_valid_time, parse_zoned_time
+from clinicflow.functions.times import is_valid_time, with_zoned_time
 from clinicflow.operators.merge import read_latest, upsert_latest
 from clinicflow.operators.versions import latest_versions
 from clinicflow.schema import LINKS, TABLES
@@ -91,10 +91,10 @@ def normalize_times(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     out = df
     for c in columns:
-        t = parse_zoned_time(c)
+        out = with_zoned_time(out, c, "_parsed")
         out = out.withColumn(c, F.when(F.col(c).isNotNull(), F.struct(
-            t["micros_of_day"].alias("micros_of_day"),
-            t["utc_offset_seconds"].alias("utc_offset_seconds"))))
+            F.col("_parsed.micros_of_day").alias("micros_of_day"),
+            F.col("_parsed.utc_offset_seconds").alias("utc_offset_seconds")))).drop("_parsed")
     return out
 
 
@@ -105,9 +105,9 @@ def time_text_profile(wh: Warehouse) -> DataFrame:
     texts = (a.select(F.col("scheduled_time").alias("raw")).distinct()
              .unionByName(a.select(F.col("attended_time").alias("raw")).distinct())
              .filter(F.col("raw").isNotNull()).distinct())
-    t = parse_zoned_time("raw")
-    return texts.select("raw", t["valid"].alias("valid"), t["micros_of_day"].alias("micros_of_day"),
-                        t["utc_offset_seconds"].alias("utc_offset_seconds"))
+    return with_zoned_time(texts, "raw", "t").select(
+        "raw", F.col("t.valid").alias("valid"), F.col("t.micros_of_day").alias("micros_of_day"),
+        F.col("t.utc_offset_seconds").alias("utc_offset_seconds"))
 
 
 # Tables in an order where every parent comes before its children.
@@ -116,13 +116,45 @@ LOAD_ORDER = ("locality", "calendar_day", "specialty", "cancellation_reason", "m
               "payment", "appointment")
 
 
-def _parent_keys(spark: SparkSession, target: str, table: str, column: str) -> DataFrame:
+def _parent_keys(spark: SparkSession, target: str, table: str, column: str,
+                 rows: dict[str, int]) -> DataFrame:
     keys = spark.read.parquet(f"{target}/{table}").select(F.col(column).alias("_pk"))
-    if TABLES[table].fact or keys.count() > BROADCAST_ROW_LIMIT:
+    if TABLES[table].fact or rows[table] > BROADCAST_ROW_LIMIT:
         return keys
     return F.broadcast(keys)
 
 
+FAULT = "quarantine_reason"
+
+
+def _tagged(wh: Warehouse, table: str, target: str, written: dict[str, int]) -> DataFrame:
+    """Every row that survives collapsing, with ``quarantine_reason`` NULL (clean) or why it is held back."""
+    spec = TABLES[table]
+    key = spec.key
+    rows = wh.table(table)
+    bad = F.lit(False)
+    for c in TIME_COLUMNS.get(table, ()):
+        bad = bad | (F.col(c).isNotNull() & ~F.coalesce(is_valid_time(c), F.lit(False)))
+    # Rows with unparseable values are held back one by one, before collapsing.
+    held = rows.filter(bad).withColumn(FAULT, F.lit("bad_value"))
+    rows = rows.filter(~bad).dropDuplicates()
+    if table == "appointment":
+        rows = latest_versions(rows, key, "recorded_at", spec.column_names)
+    clashing = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+                .select(key, F.lit(True).alias("_clash")))
+    rows = rows.join(clashing, key, "left")
+    reason = F.when(F.col("_clash"), F.lit("key_conflict"))
+    links = [lk for lk in LINKS if lk.child_table == table and lk.declared]
+    for i, lk in enumerate(links):
+        flag = f"_ok{i}"
+        parent = _parent_keys(wh.spark, target, lk.parent_table, lk.parent_column, written)
+        rows = rows.join(parent.withColumn(flag, F.lit(True)),
+                         rows[lk.child_column] == parent["_pk"], "left").drop("_pk")
+        reason = reason.when(F.col(lk.child_column).isNotNull() & F.col(flag).isNull(), F.lit("orphan"))
+    rows = rows.withColumn(FAULT, reason).select(*spec.column_names, FAULT)
+    return held.unionByName(rows)
+
+
 def load_warehouse(wh: Warehouse, target: str) -> DataFrame:
     """Validate every table and write the clean warehouse, quarantine and warnings to ``target``.
 
@@ -134,53 +166,27 @@ def load_warehouse(wh: Warehouse, target: str) -> DataFrame:
     ``orphan``.  Appointment times are stored as micros of day and offset.
     Unknown scheduled or attended dates are listed as warnings, not removed.
     Rerunning replaces the previous output.  Returns one summary row per table.
+
+    Each table's rows are tagged in one pass and written once to a staging
+    folder below ``target``; the clean table and the quarantine are then cut
+    from those files, so the joins behind the tags run only once.
     """
     spark = wh.spark
-    summary = []
+    summary, written = [], {}
     for table in LOAD_ORDER:
-        spec = TABLES[table]
-        key = spec.key
-        raw = wh.table(table)
-        quarantined: list[DataFrame] = []
-        rows = raw
-        if table in TIME_COLUMNS:
-            ok = F.lit(True)
-            for c in TIME_COLUMNS[table]:
-                ok = ok & (F.col(c).isNull() | F.coalesce(is_valid_time(c), F.lit(False)))
-            quarantined.append(rows.filter(~ok).withColumn("reason", F.lit("bad_value")))
-            rows = rows.filter(ok)
-        rows = rows.dropDuplicates()
-        if table == "appointment":
-            rows = latest_versions(rows, key, "recorded_at", spec.column_names)
-        clashing = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-        quarantined.append(rows.join(clashing.select(key), key, "left_semi")
-                           .withColumn("reason", F.lit("key_conflict")))
-        rows = rows.join(clashing.select(key), key, "left_anti")
-        links = [lk for lk in LINKS if lk.child_table == table and lk.declared]
-        if links:
-            orphan = F.lit(False)
-            for i, lk in enumerate(links):
-                flag = f"_ok{i}"
-                parent = _parent_keys(spark, target, lk.parent_table, lk.parent_column).withColumn(
-                    flag, F.lit(True))
-                rows = rows.join(parent, rows[lk.child_column] == parent["_pk"], "left").drop("_pk")
-                orphan = orphan | (F.col(lk.child_column).isNotNull() & F.col(flag).isNull())
-            flags = [f"_ok{i}" for i in range(len(links))]
-            rows = rows.withColumn("_orphan", orphan).drop(*flags)
-            quarantined.append(rows.filter("_orphan").drop("_orphan")
-                               .withColumn("reason", F.lit("orphan")))
-            rows = rows.filter(~F.col("_orphan")).drop("_orphan")
-        clean = normalize_times(rows, TIME_COLUMNS.get(table, ()))
+        stage = f"{target}/_staging/{table}"
+        _tagged(wh, table, target, written).write.mode("overwrite").parquet(stage)
+        staged = spark.read.parquet(stage)
+        clean = normalize_times(staged.filter(F.col(FAULT).isNull()).drop(FAULT),
+                                TIME_COLUMNS.get(table, ()))
         clean.write.mode("overwrite").parquet(f"{target}/{table}")
-        q = quarantined[0]
-        for extra in quarantined[1:]:
-            q = q.unionByName(extra)
-        q.withColumn("table", F.lit(table)).write.mode("overwrite").parquet(
-            f"{target}/_quarantine/{table}")
-        read = raw.count()
-        written = spark.read.parquet(f"{target}/{table}").count()
-        held = spark.read.parquet(f"{target}/_quarantine/{table}").count()
-        summary.append((table, read, written, read - written - held, held))
+        (staged.filter(F.col(FAULT).isNotNull()).withColumn("table", F.lit(table))
+         .write.mode("overwrite").parquet(f"{target}/_quarantine/{table}"))
+        counts = staged.agg(F.count_if(F.col(FAULT).isNull()).alias("ok"),
+                            F.count_if(F.col(FAULT).isNotNull()).alias("held")).first()
+        read = wh.rows(table)
+        written[table] = counts["ok"]
+        summary.append((table, read, counts["ok"], read - counts["ok"] - counts["held"], counts["held"]))
     _write_date_warnings(spark, target)
     return spark.createDataFrame(
         summary, "table string, rows_read bigint, rows_written bigint, rows_collapsed bigint, "

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.dates import valid_dates
 from clinicflow.functions.status import status_word
-from clinicflow.functions.times import parse_zoned_time
+from clinicflow.functions.times import with_zoned_time
 from clinicflow.operators.grid import densify
 from clinicflow.schema import PLACEHOLDER_PATIENT
 from clinicflow.warehouse import Warehouse, query
@@ -50,7 +50,7 @@ def booking_features(wh: Warehouse) -> DataFrame:
         F.min("birth_date_id").alias("birth_date_id"))
     born = dates.select(F.col("date_id").alias("birth_date_id"), F.col("date").alias("born_on"))
     reg = reg.join(born, "birth_date_id", "left").drop("birth_date_id")
-    a = a.join(reg, "patient_id", "left")
+    a = with_zoned_time(a.join(reg, "patient_id", "left"), "scheduled_time", "_time")
     wait = F.datediff("sch_on", "req_on")
     age = F.floor(F.datediff("sch_on", "born_on") / F.lit(365.25))
     return a.select(
@@ -59,7 +59,7 @@ def booking_features(wh: Warehouse) -> DataFrame:
         F.coalesce(F.col("facility_id").cast("string"), F.lit("none")).alias("facility"),
         F.dayofweek("sch_on").cast("string").alias("weekday"),
         F.month("sch_on").cast("string").alias("month"),
-        F.coalesce(parse_zoned_time("scheduled_time")["hour"].cast("string"), F.lit("none")).alias("hour"),
+        F.coalesce(F.col("_time.hour").cast("string"), F.lit("none")).alias("hour"),
         F.coalesce(F.col("insured_agreed").cast("string"), F.lit("none")).alias("insured_flag"),
         F.coalesce(F.least(F.floor(age / 10), F.lit(9)).cast("string"), F.lit("none")).alias("age_band"),
         F.coalesce(F.greatest(wait, F.lit(0)), F.lit(0)).cast("double").alias("wait_days"),
@@ -82,14 +82,15 @@ def no_show_risk_model(wh: Warehouse, cutoff: dt.date = dt.date(2024, 1, 1),
     feats = booking_features(wh)
     train = feats.filter(F.col("sch_on") < F.lit(cutoff))
     score = feats.filter(F.year("sch_on") == score_year)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + list(NUMERIC),
                                 outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001,
                             elasticNetParam=0.0)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
     scored = model.transform(score)
     return scored.select("appointment_id",
                          vector_to_array("probability")[1].alias("p_no_show"))

@@ -17,7 +17,7 @@ from clinicflow.functions.dates import month_start, valid_dates
 from clinicflow.functions.ratios import percent, plain_ratio
 from clinicflow.functions.status import is_class
 from clinicflow.functions.text import normalize_name
-from clinicflow.functions.times import parse_zoned_time
+from clinicflow.functions.times import with_zoned_time
 from clinicflow.operators.grid import densify, month_grid
 from clinicflow.operators.islands import gap_islands
 from clinicflow.operators.periods import previous_period
@@ -374,7 +374,7 @@ def cancellation_rate_by_facility(wh: Warehouse) -> DataFrame:
 def attendance_by_hour(wh: Warehouse) -> DataFrame:
     """Attendance and no-show rate per scheduled local hour, parsed from the time text."""
     a = wh.current_appointments(["appointment_id", "scheduled_time", "status"])
-    a = a.withColumn("hour", parse_zoned_time("scheduled_time")["hour"])
+    a = with_zoned_time(a, "scheduled_time", "t").withColumn("hour", F.col("t.hour"))
     return (a.groupBy("hour")
             .agg(F.count(F.lit(1)).alias("appointments"),
                  F.count_if(is_class("atendido")).alias("attended"),
@@ -396,16 +396,20 @@ def punctuality_by_facility(wh: Warehouse, late_minutes: int = 15) -> DataFrame:
                      F.struct("year", "month", "day").alias("_ad"))
     a = a.filter(is_class("atendido")).join(sch, "scheduled_date_id").join(att, "attended_date_id")
     a = a.filter(F.col("_sd") == F.col("_ad"))
-    st, at = parse_zoned_time("scheduled_time"), parse_zoned_time("attended_time")
+    a = with_zoned_time(with_zoned_time(a, "scheduled_time", "_st"), "attended_time", "_at")
+    st, at = F.col("_st"), F.col("_at")
 
-    def seconds(t: Column) -> Column:
-        return t["micros_of_day"] / F.lit(1_000_000.0) - t["utc_offset_seconds"]
+    def utc_micros(t: Column) -> Column:
+        return t["micros_of_day"] - t["utc_offset_seconds"].cast("long") * 1_000_000
 
-    a = a.filter(st["valid"] & at["valid"]).withColumn(
-        "delay", (seconds(at) - seconds(st)) / F.lit(60.0))
+    # Whole microseconds keep the sum exact, so the mean does not depend on the
+    # order in which partitions are added.
+    a = a.filter(st["valid"] & at["valid"]).withColumn("delay", utc_micros(at) - utc_micros(st))
+    minute = 60_000_000
     return a.groupBy("facility_id").agg(
-        F.count(F.lit(1)).alias("visits"), F.avg("delay").alias("mean_delay_minutes"),
-        F.avg((F.col("delay") > late_minutes).cast("double")).alias("late_share"))
+        F.count(F.lit(1)).alias("visits"),
+        (F.sum("delay").cast("double") / F.count(F.lit(1)) / F.lit(float(minute))).alias("mean_delay_minutes"),
+        (F.count_if(F.col("delay") > late_minutes * minute).cast("double") / F.count(F.lit(1))).alias("late_share"))
 
 
 OPERATIONS = (

@@ -15,6 +15,7 @@ t AS (
   FROM t
   WHERE regexp_matches(s, '^(\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?([+-])(\d{2})(:(\d{2}))?$') AND regexp_extract(s, '^(\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?([+-])(\d{2})(:(\d{2}))?$', 1)::INT <= 23 AND regexp_extract(s, '^(\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?([+-])(\d{2})(:(\d{2}))?$', 2)::INT <= 59 AND regexp_extract(s, '^(\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?([+-])(\d{2})(:(\d{2}))?$', 3)::INT <= 59
     AND regexp_matches(a, '^(\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?([+-])(\d{2})(:(\d{2}))?$') AND regexp_extract(a, '^(\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?([+-])(\d{2})(:(\d{2}))?$', 1)::INT <= 23 AND regexp_extract(a, '^(\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?([+-])(\d{2})(:(\d{2}))?$', 2)::INT <= 59 AND regexp_extract(a, '^(\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?([+-])(\d{2})(:(\d{2}))?$', 3)::INT <= 59
-), dl AS (SELECT facility_id, ((am / 1000000.0 - ao) - (sm / 1000000.0 - so)) / 60.0 AS delay FROM v)
-SELECT facility_id, count(*)::BIGINT AS visits, avg(delay)::DOUBLE AS mean_delay_minutes, avg((delay > 15)::INT::DOUBLE) AS late_share
+), dl AS (SELECT facility_id, (am - ao::BIGINT * 1000000) - (sm - so::BIGINT * 1000000) AS delay FROM v)
+SELECT facility_id, count(*)::BIGINT AS visits, sum(delay)::DOUBLE / count(*) / 60000000.0 AS mean_delay_minutes,
+  (count(*) FILTER (WHERE delay > 15 * 60000000))::DOUBLE / count(*) AS late_share
 FROM dl GROUP BY facility_id
