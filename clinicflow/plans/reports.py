@@ -38,10 +38,16 @@ def _asc(*cols):
 
 
 def _specialty_names(wh: Warehouse) -> DataFrame:
-    """doctor_specialty_id -> specialty name, both dimensions broadcast."""
+    """doctor_specialty_id -> specialty name.
+
+    Both inputs are size-checked dimensions and the lookup has at most one row
+    per enrolment, so the lookup itself is broadcast when the enrolments are.
+    """
     ds = wh.dim("doctor_specialty").select("doctor_specialty_id", "specialty_id")
     sp = wh.dim("specialty").select("specialty_id", "specialty")
-    return ds.join(sp, "specialty_id").select("doctor_specialty_id", "specialty")
+    names = ds.join(sp, "specialty_id").select("doctor_specialty_id", "specialty")
+    small = wh.rows("doctor_specialty") <= wh.broadcast_row_limit
+    return F.broadcast(names) if small else names
 
 
 def _line_totals(wh: Warehouse) -> DataFrame:
