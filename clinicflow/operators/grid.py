@@ -13,8 +13,9 @@ def densify(facts: DataFrame, domains: Sequence[DataFrame], keys: Sequence[str],
     """Every combination of the ``domains`` rows, left-matched to ``facts`` on ``keys``.
 
     Each domain is a small DataFrame of distinct key values (one or more key
-    columns); their product is the grid, built with broadcast cross joins, so
-    only the grid's size (not the facts') matters.  Measures missing from a cell
+    columns), taken from a size-checked dimension or a span of months; their
+    product is the grid, built with broadcast cross joins, so only the grid's
+    size (not the facts') matters.  Measures missing from a cell
     become ``fill``.  Matching is plain equality, so a NULL key never matches.
     """
     grid = domains[0]

@@ -127,7 +127,10 @@ def calendar_validity(wh: Warehouse) -> DataFrame:
     complete = y.isNotNull() & m.isNotNull() & d.isNotNull()
     repeated = (cal.filter(complete).groupBy("year", "month", "day")
                 .agg(F.count(F.lit(1)).alias("_same")).filter(F.col("_same") > 1))
-    classified = (cal.join(F.broadcast(repeated), ["year", "month", "day"], "left")
+    # Both helpers are subsets of the calendar, so they are as small as it is.
+    small = wh.rows("calendar_day") <= wh.broadcast_row_limit
+    hint = F.broadcast if small else (lambda df: df)
+    classified = (cal.join(hint(repeated), ["year", "month", "day"], "left")
                   .withColumn("problem",
                               F.when(~complete, F.lit("missing_part"))
                               .when(~is_valid_date(y, m, d), F.lit("impossible"))
@@ -136,7 +139,7 @@ def calendar_validity(wh: Warehouse) -> DataFrame:
                   .select("date_id", "day", "month", "year", "problem"))
     ids = classified.select("date_id")
     uses = _union([
-        wh.table(t).select(F.col(c).alias("date_id")).join(F.broadcast(ids), "date_id", "left_semi")
+        wh.table(t).select(F.col(c).alias("date_id")).join(hint(ids), "date_id", "left_semi")
         .groupBy("date_id").agg(F.count(F.lit(1)).alias("uses"))
         for t, c in DATE_COLUMNS]).groupBy("date_id").agg(F.sum("uses").alias("uses"))
     return (classified.join(uses, "date_id", "left")

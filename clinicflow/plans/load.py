@@ -187,15 +187,17 @@ def load_warehouse(wh: Warehouse, target: str) -> DataFrame:
         read = wh.rows(table)
         written[table] = counts["ok"]
         summary.append((table, read, counts["ok"], read - counts["ok"] - counts["held"], counts["held"]))
-    _write_date_warnings(spark, target)
+    _write_date_warnings(spark, target, written["calendar_day"])
     return spark.createDataFrame(
         summary, "table string, rows_read bigint, rows_written bigint, rows_collapsed bigint, "
                  "rows_quarantined bigint")
 
 
-def _write_date_warnings(spark: SparkSession, target: str) -> None:
+def _write_date_warnings(spark: SparkSession, target: str, calendar_rows: int) -> None:
     appts = spark.read.parquet(f"{target}/appointment")
-    cal = F.broadcast(spark.read.parquet(f"{target}/calendar_day").select(F.col("date_id").alias("_d")))
+    cal = spark.read.parquet(f"{target}/calendar_day").select(F.col("date_id").alias("_d"))
+    if calendar_rows <= BROADCAST_ROW_LIMIT:
+        cal = F.broadcast(cal)
     frames = []
     for c in ("scheduled_date_id", "attended_date_id"):
         frames.append(appts.filter(F.col(c).isNotNull()).join(cal, appts[c] == cal["_d"], "left_anti")

@@ -79,7 +79,10 @@ def no_show_risk_model(wh: Warehouse, cutoff: dt.date = dt.date(2024, 1, 1),
     facility, weekday, month, hour, insured flag, age band) and the waiting
     time, trained on bookings scheduled before ``cutoff``.
     """
-    feats = booking_features(wh)
+    # The features feed several passes (indexing, every optimiser iteration,
+    # scoring); a reliable checkpoint in the shared folder computes them once
+    # and cuts the lineage.
+    feats = booking_features(wh).checkpoint()
     train = feats.filter(F.col("sch_on") < F.lit(cutoff))
     score = feats.filter(F.year("sch_on") == score_year)
     indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL],

@@ -21,6 +21,7 @@ from clinicflow.operators.versions import latest_versions
 from clinicflow.schema import TABLES
 from clinicflow.sources.storage import bucket_of, scratch_path, try_read
 from clinicflow.sources.tables import read_declared
+from clinicflow.warehouse import BROADCAST_ROW_LIMIT
 
 APPOINTMENT_COLUMNS = tuple(TABLES["appointment"].column_names)
 PAYMENT_COLUMNS = tuple(TABLES["payment"].column_names)
@@ -88,9 +89,10 @@ def ingest_payments(spark: SparkSession, source: str, table_path: str, checkpoin
 
 
 def _class_counts(rows: DataFrame, calendar: DataFrame, sign: int) -> DataFrame:
+    """Signed counts per scheduled day and status class; ``calendar`` may carry a broadcast hint."""
     cal = calendar.select(F.col("date_id").alias("scheduled_date_id"),
                           lenient_date(F.col("year"), F.col("month"), F.col("day")).alias("scheduled_on"))
-    return (rows.join(F.broadcast(cal), "scheduled_date_id", "left")
+    return (rows.join(cal, "scheduled_date_id", "left")
             .groupBy("scheduled_on", status_class("status").alias("status_class"))
             .agg((F.count(F.lit(1)) * sign).alias("appointments")))
 
@@ -107,6 +109,8 @@ def daily_status_counts(spark: SparkSession, source: str, calendar: DataFrame, s
     the idempotent state merge, so nothing is counted twice.
     """
     staging_root = f"{checkpoint}/_staging"
+    if calendar.count() <= BROADCAST_ROW_LIMIT:
+        calendar = F.broadcast(calendar)
 
     def snapshot(batch_id: int) -> str:
         return f"{counts_path}/batch={batch_id}"
