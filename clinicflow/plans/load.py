@@ -315,3 +315,16 @@ LOAD_JOBS = (
     appointment_current_state, appointment_enriched, prescription_line_enriched,
     report_suite_refresh,
 )
+
+
+def build_calendar(spark: SparkSession, first, last) -> DataFrame:
+    """The day dimension from ``first`` to ``last`` (dates, inclusive), one row per day.
+
+    ``date_id`` is the day written as the number yyyymmdd; the rows are made
+    by ``spark.range`` on the executors, so any span costs one narrow stage.
+    """
+    days = (last - first).days + 1
+    d = F.date_add(F.lit(first), F.col("id").cast("int"))
+    return spark.range(0, days).select(
+        (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("long").alias("date_id"),
+        F.dayofmonth(d).alias("day"), F.month(d).alias("month"), F.year(d).alias("year"))

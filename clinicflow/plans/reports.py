@@ -27,6 +27,7 @@ from clinicflow.functions.dates import strict_date, with_date_role
 from clinicflow.functions.ratios import percent
 from clinicflow.functions.status import ATTENDED, CANCELLED, NO_SHOW
 from clinicflow.operators.grid import densify
+from clinicflow.operators.money import reconcile, revalue
 from clinicflow.operators.periods import period_to_date, previous_period
 from clinicflow.operators.rates import conditional_rate, load_per_resource
 from clinicflow.operators.shares import attach_totals, share_of_total
@@ -201,12 +202,11 @@ def reimbursement_ledger(wh: Warehouse, ordered: bool = True) -> DataFrame:
     prescription keeps one row with NULL payment columns.  Negative delays stay.
     """
     cal = wh.dim("calendar_day")
-    cost = (_line_totals(wh).select("prescription_id", F.col("spend").alias("cost"))
-            .join(wh.prescription, "prescription_id"))
-    cost = with_date_role(cost, cal, "prescribed_date_id", "rx_", with_date=True, strict=True)
     pay = wh.payment.select("prescription_id", "paid_date_id", F.col("amount").alias("refunded"))
-    rows = with_date_role(cost.join(pay, "prescription_id", "left"), cal, "paid_date_id", "pay_",
-                          how="left", with_date=True, strict=True)
+    ledger = reconcile(wh.prescription_line, pay, "prescription_id").join(
+        wh.prescription, "prescription_id")
+    ledger = with_date_role(ledger, cal, "prescribed_date_id", "rx_", with_date=True, strict=True)
+    rows = with_date_role(ledger, cal, "paid_date_id", "pay_", how="left", with_date=True, strict=True)
     out = rows.select(
         "prescription_id", "cost", "refunded",
         F.col("rx_date").alias("prescribed_on"), F.col("pay_date").alias("paid_on"),
@@ -226,9 +226,7 @@ def monthly_cost_recovery(wh: Warehouse, ordered: bool = True) -> DataFrame:
     undated payments share one NULL-month row.
     """
     lines = wh.prescription_line.join(wh.prescription.select("prescription_id"), "prescription_id")
-    meds = wh.dim("medication").select("medication_id", "current_price")
-    per_rx = (lines.join(meds, "medication_id").groupBy("prescription_id")
-              .agg(F.sum("price").alias("cost"), F.sum("current_price").alias("current_value")))
+    per_rx = revalue(lines, wh.dim("medication"), item="medication_id", by="prescription_id")
     pay = wh.payment.select("prescription_id", "paid_date_id", "amount")
     cal = wh.dim("calendar_day").select(F.col("date_id").alias("paid_date_id"), "year", "month")
     monthly = (per_rx.join(pay, "prescription_id", "left").join(cal, "paid_date_id", "left")

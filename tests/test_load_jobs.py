@@ -153,3 +153,13 @@ def test_enriched_writes_replace_only_their_partitions(spark, data_root, scratch
     after = spark.read.parquet(path)
     assert after.filter("prescribed_year <> 2024 OR prescribed_year IS NULL").count() == \
         load.prescription_line_enriched(wh).filter("prescribed_year <> 2024 OR prescribed_year IS NULL").count()
+
+
+def test_build_calendar_covers_every_day_once(spark):
+    from clinicflow.functions.dates import is_valid_date
+    cal = load.build_calendar(spark, dt.date(1940, 1, 1), dt.date(2001, 12, 31))
+    assert cal.count() == 22646
+    assert cal.select("date_id").distinct().count() == 22646
+    assert cal.filter(~is_valid_date(F.col("year"), F.col("month"), F.col("day"))).count() == 0
+    assert cal.filter("date_id = 20000229").count() == 1
+    assert [f.dataType.simpleString() for f in cal.schema.fields] == ["bigint", "int", "int", "int"]
