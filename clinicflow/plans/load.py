@@ -10,6 +10,7 @@ booking table, the clean warehouse) write it to shared storage.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,10 +111,13 @@ def time_text_profile(wh: Warehouse) -> DataFrame:
         F.col("t.utc_offset_seconds").alias("utc_offset_seconds"))
 
 
-# Tables in an order where every parent comes before its children.
-LOAD_ORDER = ("locality", "calendar_day", "specialty", "cancellation_reason", "medication",
-              "facility", "doctor_specialty", "patient", "prescription", "prescription_line",
-              "payment", "appointment")
+# Tables grouped so that every parent lies in an earlier group than its children.
+LOAD_WAVES = (
+    ("locality", "calendar_day", "specialty", "cancellation_reason", "medication"),
+    ("facility", "doctor_specialty", "patient", "prescription"),
+    ("prescription_line", "payment", "appointment"),
+)
+LOAD_ORDER = tuple(t for wave in LOAD_WAVES for t in wave)
 
 
 def _parent_keys(spark: SparkSession, target: str, table: str, column: str,
@@ -137,13 +141,18 @@ def _tagged(wh: Warehouse, table: str, target: str, written: dict[str, int]) ->
         bad = bad | (F.col(c).isNotNull() & ~F.coalesce(is_valid_time(c), F.lit(False)))
     # Rows with unparseable values are held back one by one, before collapsing.
     held = rows.filter(bad).withColumn(FAULT, F.lit("bad_value"))
-    rows = rows.filter(~bad).dropDuplicates()
+    rows = rows.filter(~bad)
     if table == "appointment":
+        # Rows tied on (id, recorded_at) are identical, so keeping the latest
+        # version per id also collapses repeats and leaves no key on two rows.
         rows = latest_versions(rows, key, "recorded_at", spec.column_names)
-    clashing = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-                .select(key, F.lit(True).alias("_clash")))
-    rows = rows.join(clashing, key, "left")
-    reason = F.when(F.col("_clash"), F.lit("key_conflict"))
+        reason = F.when(F.lit(False), F.lit("key_conflict"))
+    else:
+        rows = rows.dropDuplicates()
+        clashing = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+                    .select(key, F.lit(True).alias("_clash")))
+        rows = rows.join(clashing, key, "left")
+        reason = F.when(F.col("_clash"), F.lit("key_conflict"))
     links = [lk for lk in LINKS if lk.child_table == table and lk.declared]
     for i, lk in enumerate(links):
         flag = f"_ok{i}"
@@ -172,8 +181,10 @@ def load_warehouse(wh: Warehouse, target: str) -> DataFrame:
     from those files, so the joins behind the tags run only once.
     """
     spark = wh.spark
-    summary, written = [], {}
-    for table in LOAD_ORDER:
+    results: dict[str, tuple] = {}
+    written: dict[str, int] = {}
+
+    def one(table: str) -> tuple:
         stage = f"{target}/_staging/{table}"
         _tagged(wh, table, target, written).write.mode("overwrite").parquet(stage)
         staged = spark.read.parquet(stage)
@@ -185,8 +196,15 @@ def load_warehouse(wh: Warehouse, target: str) -> DataFrame:
         counts = staged.agg(F.count_if(F.col(FAULT).isNull()).alias("ok"),
                             F.count_if(F.col(FAULT).isNotNull()).alias("held")).first()
         read = wh.rows(table)
-        written[table] = counts["ok"]
-        summary.append((table, read, counts["ok"], read - counts["ok"] - counts["held"], counts["held"]))
+        return table, read, counts["ok"], read - counts["ok"] - counts["held"], counts["held"]
+
+    # Tables of one wave only depend on earlier waves, so their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for wave in LOAD_WAVES:
+            for row in pool.map(one, wave):
+                results[row[0]] = row
+                written[row[0]] = row[2]
+    summary = [results[t] for t in LOAD_ORDER]
     _write_date_warnings(spark, target, written["calendar_day"])
     return spark.createDataFrame(
         summary, "table string, rows_read bigint, rows_written bigint, rows_collapsed bigint, "
@@ -294,13 +312,17 @@ def refresh_reports(wh: Warehouse, target: str) -> DataFrame:
     from clinicflow.plans.reports import REPORTS
 
     growing = {"insured_patient_spend", "reimbursement_ledger"}
-    summary = []
-    for report in REPORTS:
+
+    def one(report) -> tuple:
         name = report.__name__
-        df = report(wh, ordered=name not in growing) if name != "insured_appointments" else report(wh)
+        df = report(wh) if name == "insured_appointments" else report(wh, ordered=name not in growing)
         path = f"{target}/{name}"
         df.write.mode("overwrite").parquet(path)
-        summary.append((name, wh.spark.read.parquet(path).count(), path))
+        return name, wh.spark.read.parquet(path).count(), path
+
+    # The reports are independent, so their jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        summary = list(pool.map(one, REPORTS))
     return wh.spark.createDataFrame(summary, "report string, rows bigint, path string")
 
 
