@@ -21,9 +21,14 @@ STATUS_CLASSES: dict[str, str] = {
 }
 
 
+# White space removed around status text: blank, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def trim_ws(c: Column) -> Column:
     """Remove surrounding white space (any kind, not only blanks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def status_word(status) -> Column:

@@ -35,6 +35,7 @@ class Warehouse:
         self.broadcast_row_limit = broadcast_row_limit
         self._tables: dict[str, DataFrame] = dict(tables or {})
         self._rows: dict[str, int] = {}
+        self.current_state_path: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "Warehouse":
@@ -73,11 +74,23 @@ class Warehouse:
             return F.broadcast(df)
         return df
 
+    def use_current_state(self, path: str) -> "Warehouse":
+        """Read bookings in their current state from the table kept by the current-state merge.
+
+        Without it, every query derives the current state from the whole feed;
+        with it, the feed is reduced once by the merge job and queries read the
+        result.
+        """
+        self.current_state_path = path
+        return self
+
     def current_appointments(self, columns: Iterable[str] | None = None) -> DataFrame:
         """Each booking in its current state: the version with the latest recorded_at."""
         from clinicflow.operators.versions import latest_versions
 
         cols = list(columns) if columns else TABLES["appointment"].column_names
+        if self.current_state_path:
+            return self.spark.read.parquet(self.current_state_path).select(*cols)
         return latest_versions(self.table("appointment"), "appointment_id", "recorded_at", cols)
 
 

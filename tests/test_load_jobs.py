@@ -163,3 +163,15 @@ def test_build_calendar_covers_every_day_once(spark):
     assert cal.filter(~is_valid_date(F.col("year"), F.col("month"), F.col("day"))).count() == 0
     assert cal.filter("date_id = 20000229").count() == 1
     assert [f.dataType.simpleString() for f in cal.schema.fields] == ["bigint", "int", "int", "int"]
+
+
+def test_queries_read_the_stored_current_state(spark, data_root, scratch_dir):
+    from clinicflow.plans import operations
+    root = os.path.join(data_root, "odd")
+    derived = Warehouse(spark, root)
+    path = os.path.join(scratch_dir, "current")
+    load.appointment_current_state(derived, state_path=path, buckets=8).count()
+    stored = Warehouse(spark, root).use_current_state(path)
+    a = sorted(tuple(r) for r in operations.patient_no_show_history(derived).collect())
+    b = sorted(tuple(r) for r in operations.patient_no_show_history(stored).collect())
+    assert a == b and len(a) > 0
