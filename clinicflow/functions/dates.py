@@ -30,16 +30,6 @@ def month_start(year: Column, month: Column) -> Column:
                   F.make_date(year, month, F.lit(1)))
 
 
-def calendar_dates(calendar: DataFrame, prefix: str = "") -> DataFrame:
-    """Calendar keys with their parts and the lenient date, columns prefixed."""
-    y, m, d = F.col("year"), F.col("month"), F.col("day")
-    return calendar.select(
-        F.col("date_id").alias(f"{prefix}date_id"),
-        y.alias(f"{prefix}year"), m.alias(f"{prefix}month"), d.alias(f"{prefix}day"),
-        lenient_date(y, m, d).alias(f"{prefix}date"),
-    )
-
-
 def with_date_role(df: DataFrame, calendar: DataFrame, key: str, prefix: str,
                    how: str = "inner", with_date: bool = False, strict: bool = False) -> DataFrame:
     """Resolve the date key ``key`` into ``<prefix>year``, ``<prefix>month``, ``<prefix>day``.

@@ -10,12 +10,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def check_sql(name: str) -> str | None:
     """The DuckDB statement computing query ``name`` over views named after the tables."""
     path = resources.files(__package__).joinpath("sql", f"{name}.sql")
     return path.read_text(encoding="utf-8") if path.is_file() else None
 
 
-def reference_sql_names() -> list[str]:
+def check_sql_names() -> list[str]:
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.functions.bands import wait_band
-from clinicflow.functions.dates import strict_date, with_date_role
+from clinicflow.functions.dates import with_date_role
 from clinicflow.functions.ratios import percent
 from clinicflow.functions.status import ATTENDED, CANCELLED, NO_SHOW
 from clinicflow.operators.grid import densify

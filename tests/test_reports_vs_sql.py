@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from clinicflow.plans import reference_sql, reference_sql_names
+from clinicflow.plans import check_sql, check_sql_names
 from clinicflow.plans.catalog import QUERIES
 from tests.oracle import assert_same_rows, duckdb_connection, rows_of_duckdb, rows_of_spark
 
-NAMES = [n for n in reference_sql_names() if n in QUERIES]
+NAMES = [n for n in check_sql_names() if n in QUERIES]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -16,6 +16,6 @@ NAMES = [n for n in reference_sql_names() if n in QUERIES]
 def test_query_matches_sql(spark, data_root, folder, name):
     root = os.path.join(data_root, folder)
     con = duckdb_connection(root)
-    expected = rows_of_duckdb(con, reference_sql(name))
+    expected = rows_of_duckdb(con, check_sql(name))
     got = rows_of_spark(QUERIES[name](spark, root))
     assert_same_rows(got, expected)
