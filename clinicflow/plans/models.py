@@ -110,7 +110,7 @@ def _monthly_demand(wh: Warehouse) -> DataFrame:
 
 
 @query
-def demand_forecast(wh: Warehouse, year: int = 2024, history_years: int = 3) -> DataFrame:
+def demand_forecast(wh: Warehouse, year: int = 2024, history_years: int = 4) -> DataFrame:
     """Forecast each month of ``year`` per specialty from the same month of earlier years.
 
     The forecast is a recency-weighted mean of the same calendar month over the
