@@ -83,3 +83,21 @@ def test_results_do_not_depend_on_partitioning(spark, wh):
     wh5 = Warehouse.from_frames(spark, frames)
     for name in EXPECTED:
         assert [tuple(r) for r in getattr(reports, name)(wh5).collect()] == EXPECTED[name], name
+
+
+def test_golden_links_hold_except_one_undeclared_date(wh):
+    from clinicflow.plans import audits
+    rows = [tuple(r) for r in audits.foreign_key_violations(wh).collect()]
+    assert rows == [("appointment", "scheduled_date_id", 99, 1, "warning")]
+
+
+def test_primary_key_repeats_are_listed_with_versions(spark, wh):
+    from clinicflow.plans import audits
+    from clinicflow.schema import TABLES
+    from clinicflow.warehouse import Warehouse
+    frames = {t: wh.table(t) for t in TABLES}
+    # Line 2 loaded twice as an exact copy, line 3 loaded again with another price.
+    extra = spark.createDataFrame([(2, 1, 2, 50), (3, 2, 1, 999)], TABLES["prescription_line"].struct)
+    frames["prescription_line"] = wh.prescription_line.unionByName(extra)
+    got = sorted(tuple(r) for r in audits.primary_key_violations(Warehouse.from_frames(spark, frames)).collect())
+    assert got == [("prescription_line", 2, 2, 1), ("prescription_line", 3, 2, 2)]
