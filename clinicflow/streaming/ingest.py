@@ -75,15 +75,19 @@ def ingest_payments(spark: SparkSession, source: str, table_path: str, checkpoin
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = (batch.dropDuplicates(["payment_id"]).filter(F.col("payment_id").isNotNull())
-                 .withColumn(BUCKET, bucket_of("payment_id", buckets)))
-        touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        stored = try_read(batch.sparkSession, table_path)
-        if stored is not None:
-            known = stored.filter(F.col(BUCKET).isin(touched)).select("payment_id")
-            fresh = fresh.join(known, "payment_id", "left_anti")
-        fresh.select(*PAYMENT_COLUMNS, BUCKET).write.mode("append").partitionBy(BUCKET).parquet(table_path)
+                 .withColumn(BUCKET, bucket_of("payment_id", buckets))).persist()
+        try:
+            touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+            if not touched:
+                return
+            stored = try_read(batch.sparkSession, table_path)
+            if stored is not None:
+                known = stored.filter(F.col(BUCKET).isin(touched)).select("payment_id")
+                fresh = fresh.join(known, "payment_id", "left_anti")
+            (fresh.select(*PAYMENT_COLUMNS, BUCKET).write.mode("append")
+             .partitionBy(BUCKET).parquet(table_path))
+        finally:
+            fresh.unpersist()
 
     return _run(feed_stream(spark, source, "payment", max_files), apply, checkpoint, available_now)
 
@@ -116,6 +120,14 @@ def daily_status_counts(spark: SparkSession, source: str, calendar: DataFrame, s
         return f"{counts_path}/batch={batch_id}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds the count delta and the state merge; read it once.
+        batch = batch.persist()
+        try:
+            _apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         done = try_read(s, snapshot(batch_id))
         if done is None:
