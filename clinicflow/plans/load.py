@@ -71,8 +71,15 @@ def flag_types(df: DataFrame, table: str) -> DataFrame:
 
 
 @query
-def conform_appointments(wh: Warehouse) -> DataFrame:
-    """Each appointment row with whether its types fit and, if not, the first bad column."""
+def conform_appointments(wh: Warehouse, valid_path: str | None = None,
+                         rejected_path: str | None = None) -> DataFrame:
+    """Each appointment row with whether its types fit and, if not, the first bad column.
+
+    With both paths given, the fitting and the rejected rows are also written
+    there (see :func:`write_conformed`).
+    """
+    if valid_path and rejected_path:
+        write_conformed(wh, "appointment", valid_path, rejected_path)
     return flag_types(wh.appointment, "appointment").select(
         "appointment_id", "recorded_at", "valid", "bad_column")
 
@@ -253,8 +260,14 @@ def _single_flag(col: str) -> Column:
 
 
 @query
-def appointment_enriched(wh: Warehouse) -> DataFrame:
-    """Current appointments with dates, specialty, doctor, facility, reason and insured flag resolved."""
+def appointment_enriched(wh: Warehouse, path: str | None = None) -> DataFrame:
+    """Current appointments with dates, specialty, doctor, facility, reason and insured flag resolved.
+
+    With ``path``, the result is also written there partitioned by scheduled
+    year and month, replacing only the partitions it holds.
+    """
+    if path:
+        write_partitions(appointment_enriched(wh), path, ["scheduled_year", "scheduled_month"])
     a = wh.current_appointments(["appointment_id", "patient_id", "doctor_specialty_id", "facility_id",
                                  "scheduled_date_id", "reason_id", "prescription_id", "status"])
     cal = wh.dim("calendar_day").select(
@@ -276,8 +289,14 @@ def appointment_enriched(wh: Warehouse) -> DataFrame:
 
 
 @query
-def prescription_line_enriched(wh: Warehouse) -> DataFrame:
-    """Distinct prescription lines with the prescription's date and the medication resolved."""
+def prescription_line_enriched(wh: Warehouse, path: str | None = None) -> DataFrame:
+    """Distinct prescription lines with the prescription's date and the medication resolved.
+
+    With ``path``, the result is also written there partitioned by prescription
+    year and month, replacing only the partitions it holds.
+    """
+    if path:
+        write_partitions(prescription_line_enriched(wh), path, ["prescribed_year", "prescribed_month"])
     cal = wh.dim("calendar_day").select(
         F.col("date_id").alias("prescribed_date_id"),
         lenient_date(F.col("year"), F.col("month"), F.col("day")).alias("prescribed_on"),
@@ -296,12 +315,12 @@ def write_appointment_enriched(wh: Warehouse, path: str) -> None:
 
     Only the partitions present in this result are replaced.
     """
-    write_partitions(appointment_enriched(wh), path, ["scheduled_year", "scheduled_month"])
+    appointment_enriched(wh, path=path)
 
 
 def write_prescription_line_enriched(wh: Warehouse, path: str) -> None:
     """Write the enriched lines partitioned by prescription year and month (only those replaced)."""
-    write_partitions(prescription_line_enriched(wh), path, ["prescribed_year", "prescribed_month"])
+    prescription_line_enriched(wh, path=path)
 
 
 def refresh_reports(wh: Warehouse, target: str) -> DataFrame:

@@ -175,3 +175,15 @@ def test_queries_read_the_stored_current_state(spark, data_root, scratch_dir):
     a = sorted(tuple(r) for r in operations.patient_no_show_history(derived).collect())
     b = sorted(tuple(r) for r in operations.patient_no_show_history(stored).collect())
     assert a == b and len(a) > 0
+
+
+def test_enriched_appointments_written_by_scheduled_month(spark, data_root, scratch_dir):
+    wh = Warehouse.open(spark, os.path.join(data_root, "odd"))
+    path = os.path.join(scratch_dir, "appointments")
+    df = load.appointment_enriched(wh, path=path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == df.count() == wh.appointment.select("appointment_id").distinct().count()
+    assert {"scheduled_year", "scheduled_month"} <= set(stored.columns)
+    ok, bad = os.path.join(scratch_dir, "ok"), os.path.join(scratch_dir, "bad")
+    flags = load.conform_appointments(wh, valid_path=ok, rejected_path=bad)
+    assert spark.read.parquet(bad).count() == flags.filter("NOT valid").count()
