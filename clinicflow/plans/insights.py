@@ -81,4 +81,50 @@ def repeat_no_show_patients(wh: Warehouse, threshold: int = 3) -> DataFrame:
         F.count(F.lit(1)).alias("patients"), F.sum("no_shows").alias("no_shows"))
 
 
-INSIGHTS = (doctor_monthly_load, refund_lag_by_facility, repeat_no_show_patients)
+@query
+def specialty_wait_trend(wh: Warehouse, long_wait_days: int = 30) -> DataFrame:
+    """Per specialty and scheduled year: bookings with a known wait, the exact median wait,
+    and the share waiting longer than ``long_wait_days``.
+
+    Waits come from current bookings whose request and scheduled dates are
+    valid calendar dates; negative waits (entry errors) are left out.  The
+    median's state holds one counter per distinct wait, not per booking.
+    """
+    a = wh.current_appointments(["appointment_id", "doctor_specialty_id", "requested_date_id",
+                                 "scheduled_date_id"])
+    dates = valid_dates(wh.dim("calendar_day"))
+    a = (a.join(dates.select(F.col("date_id").alias("requested_date_id"), F.col("date").alias("req_on")),
+                "requested_date_id")
+         .join(dates.select(F.col("date_id").alias("scheduled_date_id"), F.col("date").alias("sch_on")),
+               "scheduled_date_id"))
+    ds = wh.dim("doctor_specialty").filter(F.col("specialty_id").isNotNull()).select(
+        "doctor_specialty_id", "specialty_id")
+    waits = (a.join(ds, "doctor_specialty_id")
+             .select("specialty_id", F.year("sch_on").alias("year"),
+                     F.datediff("sch_on", "req_on").alias("wait"))
+             .filter(F.col("wait") >= 0))
+    return waits.groupBy("specialty_id", "year").agg(
+        F.count(F.lit(1)).alias("appointments"),
+        F.median("wait").alias("median_wait"),
+        (F.count_if(F.col("wait") > long_wait_days) / F.count(F.lit(1))).alias("long_wait_share"))
+
+
+@query
+def facility_specialty_mix(wh: Warehouse) -> DataFrame:
+    """Per facility: current bookings per specialty and each specialty's share of the facility.
+
+    Shares are exact percentages with two decimals of the facility's bookings
+    that have a known specialty.
+    """
+    from clinicflow.operators.shares import share_of_total
+
+    a = wh.current_appointments(["appointment_id", "facility_id", "doctor_specialty_id"])
+    ds = wh.dim("doctor_specialty").filter(F.col("specialty_id").isNotNull()).select(
+        "doctor_specialty_id", "specialty_id")
+    counts = (a.filter(F.col("facility_id").isNotNull()).join(ds, "doctor_specialty_id")
+              .groupBy("facility_id", "specialty_id").agg(F.count(F.lit(1)).alias("appointments")))
+    return share_of_total(counts, "appointments", within=["facility_id"], name="pct_of_facility")
+
+
+INSIGHTS = (doctor_monthly_load, refund_lag_by_facility, repeat_no_show_patients,
+            specialty_wait_trend, facility_specialty_mix)
