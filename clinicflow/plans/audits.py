@@ -36,6 +36,23 @@ def distinct_with_counts(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
+def rows_missing_key(df: DataFrame, table: str) -> DataFrame:
+    """Rows of ``table`` whose primary key is NULL."""
+    return df.filter(F.col(TABLES[table].key).isNull())
+
+
+def repeated_keys(df: DataFrame, table: str) -> DataFrame:
+    """Primary key values of ``table`` on several rows: ``rows`` and distinct ``versions``.
+
+    Rows are first reduced to distinct rows with their copy count, so a key
+    with very many identical copies is combined map-side.
+    """
+    key = TABLES[table].key
+    d = distinct_with_counts(df.filter(F.col(key).isNotNull()))
+    return (d.groupBy(key).agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
+            .filter(F.col("rows") > 1))
+
+
 @query
 def null_key_violations(wh: Warehouse) -> DataFrame:
     """Rows and rows missing their primary key, for each of the twelve tables."""
@@ -52,15 +69,10 @@ def primary_key_violations(wh: Warehouse) -> DataFrame:
 
     ``versions`` = 1 means the rows are pure repeats of one another.
     """
-    frames = []
-    for t in TABLE_NAMES:
-        key = TABLES[t].key
-        d = distinct_with_counts(wh.table(t).filter(F.col(key).isNotNull()))
-        frames.append(
-            d.groupBy(key).agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
-            .filter(F.col("rows") > 1)
-            .select(F.lit(t).alias("table"), F.col(key).alias("key_value"), "rows", "versions"))
-    return _union(frames)
+    return _union([
+        repeated_keys(wh.table(t), t).select(
+            F.lit(t).alias("table"), F.col(TABLES[t].key).alias("key_value"), "rows", "versions")
+        for t in TABLE_NAMES])
 
 
 @query

@@ -101,3 +101,10 @@ def test_primary_key_repeats_are_listed_with_versions(spark, wh):
     frames["prescription_line"] = wh.prescription_line.unionByName(extra)
     got = sorted(tuple(r) for r in audits.primary_key_violations(Warehouse.from_frames(spark, frames)).collect())
     assert got == [("prescription_line", 2, 2, 1), ("prescription_line", 3, 2, 2)]
+
+
+def test_rows_missing_key(spark):
+    from clinicflow.plans.audits import rows_missing_key
+    from clinicflow.schema import TABLES
+    df = spark.createDataFrame([(None, 1, 1, 1), (5, 1, 1, 1)], TABLES["payment"].struct)
+    assert [tuple(r) for r in rows_missing_key(df, "payment").collect()] == [(None, 1, 1, 1)]
