@@ -24,6 +24,13 @@ def _plan(df):
     return buf.getvalue()
 
 
+def _plan_simple(df):
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
 @pytest.fixture(scope="module")
 def wh(spark, data_root):
     return Warehouse.open(spark, os.path.join(data_root, "sf0.01"))
@@ -37,6 +44,12 @@ def test_plan_shape(wh, name):
     if name not in NAME_FOLDING:
         assert "ArrowEvalPython" not in plan
     assert "ReadSchema" in plan
+    # Only aggregated rows may go through a single partition.
+    lines = _plan_simple(QUERIES[name](wh)).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            feed = lines[i + 1] if i + 1 < len(lines) else ""
+            assert "partial_" in feed or "WindowGroupLimit" in feed, (name, feed)
 
 
 def test_report_scans_are_pruned_and_filtered(wh):
