@@ -18,12 +18,16 @@ def assign_identity(df: DataFrame, key: str, order_by: str, start: int = 1,
     """
     kept_max = df.agg(F.max(key).alias("_max"))
     todo = df.filter(F.col(key).isNull())
-    # Range buckets on order_by: quantile cut points from the data itself.
-    cuts = todo.agg(F.percentile_approx(order_by, [i / buckets for i in range(1, buckets)], 10_000)
-                    .alias("_cuts"))
-    bucketed = (todo.crossJoin(F.broadcast(cuts))
-                .withColumn("_b", F.size(F.filter("_cuts", lambda c: c < F.col(order_by))))
-                .drop("_cuts"))
+    # Range buckets on order_by: approximate quantiles of the data, fixed once
+    # as a literal list (at most ``buckets - 1`` values) so that every branch
+    # of the plan assigns the same bucket to a row.
+    probs = [i / buckets for i in range(1, buckets)]
+    cut_values = sorted(set(todo.agg(F.percentile_approx(order_by, probs, 10_000)).first()[0] or []))
+    if cut_values:
+        cuts = F.array(*[F.lit(c) for c in cut_values])
+    else:
+        cuts = F.array().cast(f"array<{dict(df.dtypes)[order_by]}>")
+    bucketed = todo.withColumn("_b", F.size(F.filter(cuts, lambda c: c < F.col(order_by))))
     w = Window.partitionBy("_b").orderBy(order_by)
     numbered = bucketed.withColumn("_rn", F.row_number().over(w))
     sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
