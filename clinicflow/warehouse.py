@@ -24,7 +24,7 @@ BROADCAST_ROW_LIMIT = 2_000_000
 class Warehouse:
     """Lazy access to the tables stored as ``<root>/<table>.<fmt>``."""
 
-    _open: dict[tuple[int, str, str], "Warehouse"] = {}
+    _open: dict[tuple[str, str, str], "Warehouse"] = {}
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
                  broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
@@ -40,10 +40,11 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "Warehouse":
         """One shared instance per session and folder, so size checks run once."""
-        key = (id(spark), root.rstrip("/"), fmt)
-        if key not in cls._open:
-            cls._open[key] = cls(spark, root, fmt)
-        return cls._open[key]
+        key = (spark.sparkContext.applicationId, root.rstrip("/"), fmt)
+        cached = cls._open.get(key)
+        if cached is None or cached.spark is not spark:
+            cached = cls._open[key] = cls(spark, root, fmt)
+        return cached
 
     @classmethod
     def from_frames(cls, spark: SparkSession, tables: dict[str, DataFrame]) -> "Warehouse":
