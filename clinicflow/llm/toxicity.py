@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinicflow.session import checkpoint_dir
+
 # Closed word classes in English, Spanish, German and French.
 TARGETS = {"you", "your", "yourself", "he", "she", "they", "him", "them", "tú", "usted", "ustedes", "ellos", "du", "dich", "ihr", "sie", "tu", "toi", "vous", "ils"}
 NEGATIONS = {"not", "never", "no", "isn", "aren", "don", "nunca", "jamás", "nicht", "nie", "kein", "keine", "pas", "jamais"}
@@ -140,15 +142,18 @@ def fit_weights(features: np.ndarray, toxic: np.ndarray, pull: float = 0.5, step
     return w
 
 
-def learn_grammar(labelled: DataFrame, sample_rows: int = 20_000) -> Grammar:
-    """Fit a grammar on at most ``sample_rows`` labelled texts (``doc_id``, ``text``, ``toxic``).
+def learn_grammar(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> Grammar:
+    """Fit a grammar on at most ``sample_rows`` labelled texts.
 
-    The sample takes the smallest hashes of the ids.  Texts that share their longest word count
-    once, so that copies don't pass for evidence.  Without toxic rows the prior grammar results.
+    ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) once
+    each.  The sample takes the labels with the smallest hashes of their ids, and only these few
+    rows travel to the texts.  Texts that share their longest word count once, so that copies
+    don't pass for evidence.  Without toxic rows the prior grammar results.
     """
-    ids = labelled.select("doc_id", F.xxhash64("doc_id").alias("_h")).orderBy("_h").limit(sample_rows).select("doc_id")
+    checkpoint_dir(documents.sparkSession)
+    ids = labels.filter("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("doc_id", "toxic")
     longest = F.array_max(F.transform(F.split("text", r"\s+"), lambda w: F.struct(F.length(w), w)))
-    sample = (labelled.filter("text is not null and toxic is not null").join(F.broadcast(ids.distinct()), "doc_id")
+    sample = (documents.filter("text is not null").select("doc_id", "text").join(F.broadcast(ids), "doc_id")
               .groupBy(longest.alias("_longest"), F.col("toxic").cast("int").alias("toxic"))
               .agg(F.min_by("text", "doc_id").alias("text"))).select("text", "toxic").checkpoint()
     grammar = Grammar(learn_stems(sample))
