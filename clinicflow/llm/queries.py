@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm import outliers, token_counts, toxicity
+from clinicflow.llm import outliers, packing, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,7 +25,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = _table(spark, folder, "labels").filter(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    grammar = toxicity.learn_grammar(documents.select("doc_id", "text").join(labels, "doc_id"))
+    grammar = toxicity.learn_grammar(documents, labels)
     return toxicity.score_toxicity(documents, grammar).withColumn("held_out", held_out).select("doc_id", "held_out", "score", "predicted")
 
 
@@ -33,3 +33,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and whether it is over a window of 4,096 tokens."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counts.count_tokens(_table(spark, folder, "documents"), model).withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document with its place in sequences of 2,048 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
