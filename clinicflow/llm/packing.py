@@ -11,12 +11,12 @@ whatever the size of the corpus; Spark numbers the rests and looks each one up.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,40 +24,38 @@ from tokenizers import Tokenizer
 from clinicflow.llm.running import running_total
 from clinicflow.session import checkpoint_dir
 
-# Byte-level encoders split text before the last white-space character ahead of a word, and
-# nothing they join reaches past one, so each run of white space with the word after it is
-# encoded on its own.  These are the characters that they take for white space.
-_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SEGMENT = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+# How byte-level encoders split text into the pieces that their merges stay within.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _workers: dict[str, "_Encoder"] = {}
 
 
 class _Encoder:
-    """A worker's tokenizer, with a cache from segments to their ids as little-endian bytes."""
+    """A worker's byte-level tokenizer.
 
-    def __init__(self, path: str, cache_size: int):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.cache: dict[str, bytes] = {}
-        self.cache_size = cache_size
+    The vocabulary numbers its pieces in the order of their merges, so a faster encoder gives the
+    same ids; texts that hold the string of a special token go through the tokenizer itself.
+    """
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special = list(special)
+        # Printable bytes stand for themselves in the vocabulary, the others for code points from 256 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte = {chr(b): b for b in printable}
+        byte |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
+        ranks = {bytes(byte[c] for c in piece): i for piece, i in self.tokenizer.get_vocab().items() if piece not in special}
+        self.encoding = tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> bytes:
+        """The text's ids as little-endian unsigned 32-bit numbers."""
         if any(s in text for s in self.special):
-            return self._encode([text])[0]
-        segments = _SEGMENT.findall(text)
-        if len(self.cache) > self.cache_size:
-            self.cache.clear()
-        missing = list({s for s in segments if s not in self.cache})
-        if missing:
-            self.cache.update(zip(missing, self._encode(missing), strict=True))
-        return b"".join(map(self.cache.__getitem__, segments))
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
 
 
 def window_pieces(documents: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1, doc_id: str = "doc_id",
-                  text: str = "text", cache_size: int = 300_000) -> DataFrame:
+                  text: str = "text") -> DataFrame:
     """Cut every document's ids, ``end_id`` last, into whole windows and a rest.
 
     A row per piece: ``doc_id``, ``start``, ``length``, ``ids_crc32`` (of the ids as little-endian
@@ -67,7 +65,7 @@ def window_pieces(documents: DataFrame, tokenizer_path: str, window: int = 2048,
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if tokenizer_path not in _workers:
-            _workers[tokenizer_path] = _Encoder(tokenizer_path, cache_size)
+            _workers[tokenizer_path] = _Encoder(tokenizer_path)
         worker = _workers[tokenizer_path]
         for pdf in batches:
             rows = []
