@@ -22,7 +22,7 @@ def running_total(rows: DataFrame, group: Sequence[str], size: str, row_id: Sequ
     rows = rows.withColumn("_part", F.pmod("_hash", F.lit(parts)))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy(*keys, "_part").agg(F.sum(size).alias("_sum")).select(
-        *keys, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+        *keys, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_part_start"))
     inside = Window.partitionBy(*keys, "_part").orderBy("_hash", *row_id).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumn(out, F.coalesce(F.sum(size).over(inside), F.lit(0))).join(starts, [*keys, "_part"]).withColumn(
-        out, F.col(out) + F.col("_start")).drop(*keys, "_part", "_start", "_hash")
+        out, F.col(out) + F.col("_part_start")).drop(*keys, "_part", "_part_start", "_hash")
