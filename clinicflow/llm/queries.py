@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm import mixing, neighbours, outliers, packing, token_counts, toxicity
+from clinicflow.llm import mixing, neighbours, outliers, packing, page_text, repeats, token_counts, toxicity
+from clinicflow.llm.sample_pages import labelled_pages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +50,14 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 nearest vectors of every hundredth one."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.extract_text(_table(spark, folder, "pages"), page_text.train(labelled_pages()))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of earlier ones are cut."""
+    kept = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
