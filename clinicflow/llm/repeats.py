@@ -73,6 +73,11 @@ def _split(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
         yield int(b), rows
 
 
+def _short(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """What tells the keys of a bucket apart, in four bytes."""
+    return (keys // np.uint64(buckets)).astype(np.uint32)
+
+
 def _classes(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row the smallest and the largest document with the same key."""
     order = np.argsort(keys)
@@ -106,7 +111,11 @@ def _by_document(doc: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.nd
 
 
 def _shared_samples(rows: DataFrame, buckets: int) -> DataFrame:
-    """``doc`` and ``grams`` (8 bytes each): the samples whose 16 bytes occur in another document too."""
+    """``doc`` and ``grams`` (4 bytes each): the samples whose 16 bytes occur in another document too.
+
+    Four bytes tell the samples of one bucket apart but for one in a thousand, which is then
+    looked at in vain.
+    """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys, docs = batch.column(0).to_numpy(), [], []
@@ -121,11 +130,12 @@ def _shared_samples(rows: DataFrame, buckets: int) -> DataFrame:
             shared, first = low != high, np.zeros(len(key), bool)
             first[np.unique(key, return_index=True)[1]] = True
             route = np.where(shared & ~first, tb.mix(doc), key)
-            out = [(b, key[r].tobytes(), doc[r].tobytes(), shared[r].tobytes()) for b, r in _split(route, buckets)]
+            short = _short(key, buckets)
+            out = [(b, short[r].tobytes(), doc[r].tobytes(), shared[r].tobytes()) for b, r in _split(route, buckets)]
             yield _batch(out, ("bucket", "key", "doc", "shared"))
 
     def meet(pdf: pd.DataFrame) -> pd.DataFrame:
-        key, doc, shared = _joined(pdf, key=np.uint64, doc=np.int64, shared=bool)
+        key, doc, shared = _joined(pdf, key=np.uint32, doc=np.int64, shared=bool)
         low, high = _classes(key, doc)
         keep = np.flatnonzero(shared | (low != high))
         return pd.DataFrame([(d, key[r].tobytes()) for d, r in _by_document(doc, keep)], columns=["doc", "grams"])
@@ -181,10 +191,9 @@ def _repeated_strings(rows: DataFrame, shared: DataFrame, buckets: int) -> DataF
             for row, buf, off in tb.slices(batch.column(1)):
                 at, key = samples(buf, off)
                 text = np.searchsorted(off, at, "right") - 1
-                wanted = [np.frombuffer(b"".join(g), np.uint64) for g in grams[row: row + len(off) - 1]]
-                salt = tb.mix(np.arange(1, len(off)))
-                wanted = np.concatenate(wanted) ^ np.repeat(salt, [len(w) for w in wanted])
-                keep = np.isin(key ^ salt[text], wanted)
+                wanted = [np.frombuffer(b"".join(g), np.uint32) for g in grams[row: row + len(off) - 1]]
+                wanted = np.concatenate(wanted) | np.repeat(np.arange(len(wanted)) << 32, [len(w) for w in wanted])
+                keep = np.isin(_short(key, buckets) | (text << 32), wanted)
                 at, key, text = at[keep], key[keep], text[keep]
                 around, before, after = _surroundings(buf, off, at)
                 parts.append((key, ids[row + text], at - off[text], _starts(before, after), around))
@@ -222,10 +231,11 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     empty.  Rows that share an id count as one document; those without an id stay whole.
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
-    worth = rows.filter(F.col("doc").isNotNull() & (F.octet_length("text") >= LENGTH))
-    total = worth.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    # Both joins with the texts take the same rows, so Spark deals these out only once.
+    named = rows.filter("doc is not null")
+    total = named.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(64, total >> 26)
-    found = _repeated_strings(worth, _shared_samples(worth, buckets), buckets)
+    found = _repeated_strings(named, _shared_samples(named, buckets), buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,5 +260,6 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     hits = found.groupBy("doc").agg(F.collect_list(F.struct("at", "starts")).alias("hits"))
     kind = "string" if as_text else "binary"
-    return rows.join(hits, "doc", "left").select("doc", "text", "hits").mapInArrow(
+    nameless = rows.filter("doc is null").withColumn("hits", F.lit(None).cast(hits.schema["hits"].dataType))
+    return named.join(hits, "doc", "left").select("doc", "text", "hits").union(nameless).mapInArrow(
         cut, f"doc long, n_bytes long, n_removed long, n_spans long, kept {kind}").withColumnRenamed("doc", doc_id)
