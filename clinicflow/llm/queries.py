@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm import mixing, neighbours, outliers, packing, page_text, repeats, token_counts, toxicity
+from clinicflow.llm import mixing, neighbours, outliers, packing, page_text, repeats, similar, token_counts, toxicity
 from clinicflow.llm.sample_pages import labelled_pages
 
 
@@ -61,3 +61,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages of earlier ones are cut."""
     kept = repeats.remove_repeats(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies: 85 percent of four-word shingles in common."""
+    return similar.similar_groups(_table(spark, folder, "documents"), words=4, percent=85)
