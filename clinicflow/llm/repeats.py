@@ -3,12 +3,12 @@
 Sorting every suffix of a corpus would move many times its size.  Instead a cover
 sample of suffixes is taken, as in blockwise suffix sorting with difference
 covers: every 50-byte string holds at least one sampled position, at the same
-distance from its start wherever the string occurs (the position whose next 16
+distance from its start wherever the string occurs (the position whose next 24
 bytes have the smallest hash).  Two strings are then equal if the stretch up to
 the sample and the sample's own continuation are.  The samples are dealt into
 buckets and sorted one bucket at a time:
 
-1. samples whose first 16 bytes occur in one document only are sorted out;
+1. samples whose first 24 bytes occur in one document only are sorted out;
 2. the others are compared with all bytes that a 50-byte string around them can have.
 
 Copies inside one batch of documents are settled on the spot, so only one of
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from clinicflow.llm import textblocks as tb
 
 LENGTH = 50  # bytes of a repeated string
-GRAM = 16  # bytes that choose and name a sample
+GRAM = 24  # bytes that choose and name a sample
 REACH = LENGTH - GRAM  # a 50-byte string begins at most this far before its sample
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -44,14 +44,14 @@ def _sliding(x: np.ndarray, width: int, pick) -> np.ndarray:
 
 
 def samples(buf: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the cover sample in texts laid end to end, and the hash of the 16 bytes at each."""
+    """Positions of the cover sample in texts laid end to end, and the hash of the 24 bytes at each."""
     if len(buf) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     x, width = buf.astype(np.uint64), 1
     while width < 8:
         x = x[:-width] | (x[width:] << np.uint64(8 * width))
         width *= 2
-    grams = tb.mix(x[:-8] * _A + x[8:] * _B)
+    grams = tb.mix(tb.mix(x[:-16] * _A + x[8:-8]) + x[16:] * _B)
     least = _sliding(grams, REACH + 1, np.minimum)
     # No string crosses from one text into the next.
     inner = off[1:-1]
@@ -111,7 +111,7 @@ def _by_document(doc: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.nd
 
 
 def _shared_samples(rows: DataFrame, buckets: int) -> DataFrame:
-    """``doc`` and ``grams`` (4 bytes each): the samples whose 16 bytes occur in another document too.
+    """``doc`` and ``grams`` (4 bytes each): the samples whose 24 bytes occur in another document too.
 
     Four bytes tell the samples of one bucket apart but for one in a thousand, which is then
     looked at in vain.
@@ -197,17 +197,22 @@ def _repeated_strings(rows: DataFrame, shared: DataFrame, buckets: int) -> DataF
                 at, key, text = at[keep], key[keep], text[keep]
                 around, before, after = _surroundings(buf, off, at)
                 parts.append((key, ids[row + text], at - off[text], _starts(before, after), around))
-            if not parts:
-                continue
-            key, doc, at, starts, around = map(np.concatenate, zip(*parts, strict=True))
-            # What the batch has in a smaller document with all the same surroundings needs no other look.
-            whole = tb.mix(starts)
-            for column in around.T:
-                whole = whole * _A + column + np.uint64(1)
-            settled = _classes(tb.mix(whole), doc)[0] < doc
-            out = [(b, doc[r].tobytes(), at[r].tobytes(), starts[r].tobytes(), settled[r].tobytes(), around[r[~settled[r]]].tobytes())
-                   for b, r in _split(np.where(settled, tb.mix(doc), key), buckets)]
-            yield _batch(out, ("bucket", "doc", "at", "starts", "settled", "around"))
+                if len(parts) == 4:  # some megabytes of text at a time
+                    yield settle(parts)
+                    parts = []
+            if parts:
+                yield settle(parts)
+
+    def settle(parts: list[tuple]) -> pa.RecordBatch:
+        """What these texts have in a smaller document among them with all the same surroundings needs no other look."""
+        key, doc, at, starts, around = map(np.concatenate, zip(*parts, strict=True))
+        whole = tb.mix(starts)
+        for column in around.T:
+            whole = whole * _A + column + np.uint64(1)
+        settled = _classes(tb.mix(whole), doc)[0] < doc
+        out = [(b, doc[r].tobytes(), at[r].tobytes(), starts[r].tobytes(), settled[r].tobytes(), around[r[~settled[r]]].tobytes())
+               for b, r in _split(np.where(settled, tb.mix(doc), key), buckets)]
+        return _batch(out, ("bucket", "doc", "at", "starts", "settled", "around"))
 
     def meet(pdf: pd.DataFrame) -> pd.DataFrame:
         doc, at, starts, settled, around = _joined(pdf, doc=np.int64, at=np.int64, starts=np.uint64, settled=bool, around=np.uint8)
