@@ -27,6 +27,7 @@ from clinicflow.llm import textblocks as tb
 from clinicflow.session import checkpoint_dir
 
 CELLS = 1 << 20  # counters of the frequency sketch: 8 MB, however large the corpus
+BITS = 1 << 26
 CHUNKS = 32
 SHORT = np.uint64((1 << 48) - 1)  # sets travel as 48-bit numbers
 
@@ -142,16 +143,37 @@ def _shared_prefixes(texts: DataFrame, sketch: np.ndarray, n: int, percent: int,
     return dealt.groupBy("bucket").applyInPandas(meet, "gram long, node long, size long, share long")
 
 
+def _marks(nodes: DataFrame) -> np.ndarray:
+    """8 MB of bits, however many nodes there are, with one set for each: most others can then be told by theirs."""
+    def mark(pdf: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(BITS // CHUNKS, bool)
+        bits[pdf["place"].to_numpy() // CHUNKS] = True
+        return pd.DataFrame({"chunk": pdf["chunk"].iloc[:1], "bits": [np.packbits(bits).tobytes()]})
+
+    places = nodes.select(F.pmod("node", F.lit(BITS)).alias("place")).distinct().withColumn("chunk", F.col("place") % CHUNKS)
+    out = np.zeros((CHUNKS, BITS // CHUNKS // 8), np.uint8)
+    for r in places.groupBy("chunk").applyInPandas(mark, "chunk long, bits binary").collect():
+        out[r["chunk"]] = np.frombuffer(r["bits"], np.uint8)
+    return out
+
+
 def _sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     """``node`` and ``grams`` (sorted 48-bit numbers in 6 bytes each) of the wanted nodes."""
+    marks = texts.sparkSession.sparkContext.broadcast(_marks(wanted))
+
+    def marked(nodes: np.ndarray) -> np.ndarray:
+        place = nodes % BITS
+        return (marks.value[place % CHUNKS, place // CHUNKS // 8] >> (7 - place // CHUNKS % 8)) & 1 == 1
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: dict[int, bytes] = {}
             for _, buf, off in tb.slices(batch.column(1)):
                 grams, bounds = shingles(buf, off, n)
                 packed = (grams & SHORT).view(np.uint8).reshape(-1, 8)[:, :6]
-                for i, node in enumerate(_nodes(grams, bounds).tolist()):
-                    if node not in out:
+                nodes = _nodes(grams, bounds)
+                for i in np.flatnonzero(marked(nodes)):
+                    if (node := int(nodes[i])) not in out:
                         out[node] = packed[bounds[i]: bounds[i + 1]].tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(out.keys(), pa.int64()), pa.array(out.values(), pa.binary())], names=["node", "grams"])
 
