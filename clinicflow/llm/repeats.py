@@ -18,7 +18,7 @@ them travels, and a passage that a third of all documents share stays small.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -227,11 +227,13 @@ def _repeated_strings(rows: DataFrame, shared: DataFrame, buckets: int) -> DataF
     return dealt.groupBy("bucket").applyInPandas(meet, "doc long, at binary, starts binary")
 
 
-def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", as_text: bool = False) -> DataFrame:
+def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", as_text: bool = False,
+                   carry: Sequence[str] = ()) -> DataFrame:
     """Cut every byte that lies in a 50-byte string which a document with a smaller id also has.
 
     Returns the documents with ``n_bytes``, ``n_removed``, ``n_spans`` (maximal cut runs) and ``kept``, the
     other bytes joined; with ``as_text`` it is a string without characters that were cut in part.
+    Columns named in ``carry`` are returned as well; ids must then be unique and not null.
     Strings are judged on the whole input, not on what is left of it.  A null text counts as
     empty.  Rows that share an id count as one document; those without an id stay whole.
     """
@@ -266,5 +268,8 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     hits = found.groupBy("doc").agg(F.collect_list(F.struct("at", "starts")).alias("hits"))
     kind = "string" if as_text else "binary"
     nameless = rows.filter("doc is null").withColumn("hits", F.lit(None).cast(hits.schema["hits"].dataType))
-    return named.join(hits, "doc", "left").select("doc", "text", "hits").union(nameless).mapInArrow(
-        cut, f"doc long, n_bytes long, n_removed long, n_spans long, kept {kind}").withColumnRenamed("doc", doc_id)
+    kept = named.join(hits, "doc", "left").select("doc", "text", "hits").union(nameless).mapInArrow(
+        cut, f"doc long, n_bytes long, n_removed long, n_spans long, kept {kind}")
+    if carry:
+        kept = kept.join(documents.select(F.col(doc_id).cast("long").alias("doc"), *carry), "doc")
+    return kept.withColumnRenamed("doc", doc_id)
