@@ -30,6 +30,8 @@ NEGATIONS = {"not", "never", "no", "isn", "aren", "don", "nunca", "jamás", "nic
 REPORTS = {"said", "says", "called", "wrote", "quoted", "reported", "dijo", "llamó", "sagte", "nannte", "schrieb", "dit", "écrit", "appelé"}
 THREATS = {"kill", "hurt", "stab", "shoot", "strangle", "matar", "mataré", "töten", "umbringen", "tuer", "tuerai"}
 
+CLOSED_WEIGHT = 6.0  # of a listed word, as of a stem that is 400 times likelier in toxic texts
+
 KINDS = ("insult", "insult_at_target", "insult_negated", "insult_reported", "threat_at_target", "threat_negated_or_reported")
 # What a match of each kind is worth before any label is seen; the labels shift it as far as they speak.
 PRIOR = np.array([-4.0, 3.0, 3.5, 1.5, 1.5, 3.0, 0.5])
@@ -53,7 +55,7 @@ class Grammar:
                 return "insult", self.stems[word[:n]]
         for name, words in (("threat", THREATS), ("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)):
             if word in words:
-                return name, 1.0
+                return name, CLOSED_WEIGHT
         return None
 
     def matches(self, symbols: Sequence[tuple[str, float]]) -> Iterator[tuple[int, float]]:
