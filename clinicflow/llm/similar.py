@@ -20,13 +20,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.llm import textblocks as tb
 from clinicflow.session import checkpoint_dir
 
 CELLS = 1 << 20  # counters of the frequency sketch: 8 MB, however large the corpus
+LEAST = 8  # n-grams of their prefixes that similar sets share, unless they are smaller
 BITS = 1 << 26
 CHUNKS = 32
 SHORT = np.uint64((1 << 48) - 1)  # sets travel as 48-bit numbers
@@ -91,18 +92,20 @@ def _sketch(facts: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
-def prefix(grams: np.ndarray, counts: np.ndarray, percent: int, cost: int = 200) -> tuple[np.ndarray, int]:
+def prefix(grams: np.ndarray, counts: np.ndarray, percent: int, cost: int = 20_000) -> tuple[np.ndarray, int]:
     """A set's prefix, rarest n-grams first, and how many of them a similar set has to share.
 
-    ``counts`` estimates how many sets have each n-gram.  While the prefix would meet over ``cost``
-    others, one more n-gram is required, up to 4; each step up allows for four times that cost.
+    ``counts`` estimates how many sets have each n-gram.  At least ``LEAST`` have to be shared, and
+    while the prefix would meet over ``cost`` others, 4 more are required, up to 5 times ``LEAST``;
+    each step up allows for four times that cost.
     """
     order = np.lexsort((grams, counts))
     needed = -(-percent * len(grams) // 100)
     base = len(grams) - needed
-    expected, share = int((counts[order[:base + 1]] - 1).clip(0).sum()), 1
-    while share < min(4, needed) and expected > cost:
-        share, cost = share + 1, 4 * cost
+    expected, share = int((counts[order[:base + 1]] - 1).clip(0).sum()), LEAST
+    while share < 5 * LEAST and expected > cost:
+        share, cost = share + 4, 4 * cost
+    share = min(share, needed)
     return grams[order[:base + share]], share
 
 
@@ -234,7 +237,10 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_
     sketch = _sketch(facts)
     facts = facts.filter("chunk is null").select("doc_id", "size", "node")
     buckets = int(max(64, sketch.sum() >> 24))
-    shared = _shared_prefixes(texts, sketch, words, percent, buckets).checkpoint()
+    # The smallest set that may be similar to one of this size requires so many shared n-grams.
+    required = F.expr(f"least({LEAST}, ceil({percent} * ceil({percent} * size / 100) / 100))")
+    shared = _shared_prefixes(texts, sketch, words, percent, buckets).withColumn(
+        "_n", F.count("*").over(Window.partitionBy("node"))).filter(F.col("_n") >= required).drop("_n").checkpoint()
     sets = _sets(texts, shared.select("node").distinct(), words).checkpoint()
 
     alike = F.expr(f"100 * least(size, size_b) >= {percent} * greatest(size, size_b) and label != label_b")
