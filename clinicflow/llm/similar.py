@@ -8,7 +8,7 @@ compared in full.
 
 Equal sets are one node from the start.  Among the nodes that share an n-gram not
 all pairs are compared: each is first compared with one of them, chosen anew
-three times, and only pairs that are still in different groups are then looked
+twice, and only pairs that are still in different groups are then looked
 at one by one.  Groups therefore come out whole, while a large group of near
 copies costs about as many comparisons as it has members.
 """
@@ -224,7 +224,7 @@ def group_links(links: DataFrame) -> DataFrame:
             return labels
 
 
-def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text", rounds: int = 3) -> DataFrame:
+def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text", rounds: int = 2) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id reachable by links) of every document.
 
     Two documents are linked when ``100 * |A and B| >= percent * |A or B|`` for their sets of
@@ -244,8 +244,8 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_
     sets = _sets(texts, shared.select("node").distinct(), words).checkpoint()
 
     alike = F.expr(f"100 * least(size, size_b) >= {percent} * greatest(size, size_b) and label != label_b")
-    links = tested = None
-    labels = shared.select("node", F.col("node").alias("label")).distinct()
+    tested = None
+    labels = shared.select("node", F.col("node").alias("label")).distinct().checkpoint()
     for r in range(rounds + 1):
         now = shared.join(labels, "node")
         mixed = now.groupBy("gram").agg(F.min("label").alias("_low"), F.max("label").alias("_high"),
@@ -263,9 +263,12 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_
         pairs = pairs.checkpoint()
         found = _linked(pairs, sets, percent).checkpoint()
         tested = pairs if tested is None else tested.union(pairs)
-        links = found if links is None else links.union(found)
-        groups = group_links(links)
-        labels = shared.select("node").distinct().join(groups, "node", "left").select("node", F.coalesce("label", "node").alias("label")).checkpoint()
+        # Links join whole groups: only the groups they connect are looked at again.
+        ends = [labels.select(F.col("node").alias(c), F.col("label").alias(f"label_{c}")) for c in ("a", "b")]
+        joined = found.join(ends[0], "a").join(ends[1], "b").select(F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct().checkpoint()
+        if not joined.isEmpty():
+            groups = group_links(joined).select(F.col("node").alias("label"), F.col("label").alias("_new"))
+            labels = labels.join(groups, "label", "left").select("node", F.coalesce("_new", "label").alias("label")).checkpoint()
 
     first = facts.filter("size > 0").groupBy("node").agg(F.min("doc_id").alias("_first")).join(labels, "node", "left").withColumn(
         "label", F.coalesce("label", "node")).checkpoint()
