@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clinicflow.functions.dates import lenient_date
 from clinicflow.functions.status import status_class
 from clinicflow.functions.times import is_valid_time, with_zoned_time
+from clinicflow.operators.hot_keys import left_join_hot
 from clinicflow.operators.merge import read_latest, upsert_latest
 from clinicflow.operators.versions import latest_versions
 from clinicflow.schema import LINKS, TABLES
@@ -75,13 +76,16 @@ def conform_appointments(wh: Warehouse, valid_path: str | None = None,
                          rejected_path: str | None = None) -> DataFrame:
     """Each appointment row with whether its types fit and, if not, the first bad column.
 
-    With both paths given, the fitting and the rejected rows are also written
-    there (see :func:`write_conformed`).
+    The fitting and the rejected rows are written to folders of their own (below the shared
+    checkpoint folder unless given), and the result is read from there.
     """
-    if valid_path and rejected_path:
-        write_conformed(wh, "appointment", valid_path, rejected_path)
-    return flag_types(wh.appointment, "appointment").select(
-        "appointment_id", "recorded_at", "valid", "bad_column")
+    base = scratch_path(wh.spark, "conformed")
+    valid_path, rejected_path = valid_path or f"{base}/valid", rejected_path or f"{base}/rejected"
+    write_conformed(wh, "appointment", valid_path, rejected_path)
+    fitting = wh.spark.read.parquet(valid_path).select(
+        "appointment_id", "recorded_at", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("bad_column"))
+    return fitting.unionByName(wh.spark.read.parquet(rejected_path).select(
+        "appointment_id", "recorded_at", F.lit(False).alias("valid"), "bad_column"))
 
 
 def write_conformed(wh: Warehouse, table: str, valid_path: str, rejected_path: str) -> None:
@@ -250,8 +254,7 @@ def appointment_current_state(wh: Warehouse, state_path: str | None = None,
     """
     path = state_path or scratch_path(wh.spark, "appointment_current")
     upsert_latest(wh.appointment, path, "appointment_id", "recorded_at",
-                  staging=scratch_path(wh.spark, "staging"), buckets=buckets,
-                  columns=APPOINTMENT_COLUMNS)
+                  buckets=buckets, columns=APPOINTMENT_COLUMNS)
     return read_latest(wh.spark, path, APPOINTMENT_COLUMNS)
 
 
@@ -263,11 +266,10 @@ def _single_flag(col: str) -> Column:
 def appointment_enriched(wh: Warehouse, path: str | None = None) -> DataFrame:
     """Current appointments with dates, specialty, doctor, facility, reason and insured flag resolved.
 
-    With ``path``, the result is also written there partitioned by scheduled
-    year and month, replacing only the partitions it holds.
+    The result is written to ``path`` (a new folder below the shared checkpoint folder unless
+    given) partitioned by scheduled year and month, replacing only the partitions it holds, and
+    is read from there.
     """
-    if path:
-        write_partitions(appointment_enriched(wh), path, ["scheduled_year", "scheduled_month"])
     a = wh.current_appointments(["appointment_id", "patient_id", "doctor_specialty_id", "facility_id",
                                  "scheduled_date_id", "reason_id", "prescription_id", "status"])
     cal = wh.dim("calendar_day").select(
@@ -281,22 +283,29 @@ def appointment_enriched(wh: Warehouse, path: str | None = None) -> DataFrame:
     insured = wh.patient.groupBy("patient_id").agg(_single_flag("insured").alias("insured"))
     j = (a.join(cal, "scheduled_date_id", "left").join(ds, "doctor_specialty_id", "left")
          .join(sp, "specialty_id", "left").join(fac, "facility_id", "left")
-         .join(rsn, "reason_id", "left").join(insured, "patient_id", "left"))
-    return j.select(
+         .join(rsn, "reason_id", "left"))
+    j = left_join_hot(j, insured, "patient_id")
+    out = j.select(
         "appointment_id", "patient_id", "status", status_class("status").alias("status_class"),
         "scheduled_on", "scheduled_year", "scheduled_month", "specialty_id", "specialty",
         "doctor_id", "facility_id", "facility", "reason", "prescription_id", "insured")
+    return _stored(out, path or scratch_path(wh.spark, "appointment_enriched"), ["scheduled_year", "scheduled_month"])
+
+
+def _stored(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Write ``df`` to ``path``, one task for each partition's rows, and read the folder back."""
+    write_partitions(df.repartition(*partition_by), path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 @query
 def prescription_line_enriched(wh: Warehouse, path: str | None = None) -> DataFrame:
     """Distinct prescription lines with the prescription's date and the medication resolved.
 
-    With ``path``, the result is also written there partitioned by prescription
-    year and month, replacing only the partitions it holds.
+    The result is written to ``path`` (a new folder below the shared checkpoint folder unless
+    given) partitioned by prescription year and month, replacing only the partitions it holds,
+    and is read from there.
     """
-    if path:
-        write_partitions(prescription_line_enriched(wh), path, ["prescribed_year", "prescribed_month"])
     cal = wh.dim("calendar_day").select(
         F.col("date_id").alias("prescribed_date_id"),
         lenient_date(F.col("year"), F.col("month"), F.col("day")).alias("prescribed_on"),
@@ -305,9 +314,10 @@ def prescription_line_enriched(wh: Warehouse, path: str | None = None) -> DataFr
     meds = wh.dim("medication")
     j = wh.prescription_line.distinct().join(rx, "prescription_id", "left").join(
         meds, "medication_id", "left")
-    return j.select("line_id", "prescription_id", "medication_id", "price", "prescribed_on",
-                    "prescribed_year", "prescribed_month", "medication", "current_price",
-                    (F.col("current_price") - F.col("price")).alias("price_gap"))
+    out = j.select("line_id", "prescription_id", "medication_id", "price", "prescribed_on",
+                   "prescribed_year", "prescribed_month", "medication", "current_price",
+                   (F.col("current_price") - F.col("price")).alias("price_gap"))
+    return _stored(out, path or scratch_path(wh.spark, "prescription_line_enriched"), ["prescribed_year", "prescribed_month"])
 
 
 def write_appointment_enriched(wh: Warehouse, path: str) -> None:

@@ -110,28 +110,26 @@ def _monthly_demand(wh: Warehouse) -> DataFrame:
 
 
 @query
-def demand_forecast(wh: Warehouse, year: int = 2024, history_years: int = 4) -> DataFrame:
+def demand_forecast(wh: Warehouse, year: int = 2024, decay: float = 0.7) -> DataFrame:
     """Forecast each month of ``year`` per specialty from the same month of earlier years.
 
-    The forecast is a recency-weighted mean of the same calendar month over the
-    last ``history_years`` years, each year first scaled to the forecast year by
-    the yearly growth of total demand estimated from those years.  Averaging
+    The forecast is a mean of the same calendar month over all earlier years, each weighing
+    ``decay`` times as much as the next and first scaled to the forecast year by the yearly
+    growth of total demand: the median ratio of one year to the year before.  Averaging
     several years damps the noise of a single month; the growth term removes
     the trend bias of a plain same-month-last-year forecast.
     """
-    monthly = _monthly_demand(wh).filter(F.col("year") < year)
-    first = year - history_years
-    hist = monthly.filter(F.col("year") >= first)
+    hist = _monthly_demand(wh).filter(F.col("year") < year)
     yearly = hist.groupBy("year").agg(F.sum("demand").alias("total"))
-    growth = yearly.agg(
-        F.pow(F.max_by("total", "year") / F.min_by("total", "year"),
-              F.lit(1.0) / F.greatest(F.max("year") - F.min("year"), F.lit(1))).alias("g"))
-    active = (monthly.filter(F.col("year") == year - 1).select("specialty_id").distinct())
+    before = yearly.select((F.col("year") + 1).alias("year"), F.col("total").alias("_before"))
+    growth = yearly.join(before, "year").agg(
+        F.coalesce(F.median(F.col("total") / F.col("_before")), F.lit(1.0)).alias("g"))
+    active = (hist.filter(F.col("year") == year - 1).select("specialty_id").distinct())
     months = wh.spark.range(1, 13).select(F.col("id").cast("int").alias("month"))
-    years = wh.spark.range(first, year).select(F.col("id").cast("int").alias("year"))
+    years = yearly.select("year")
     grid = densify(hist.select("specialty_id", "year", "month", "demand"),
                    [active, years, months], ["specialty_id", "year", "month"], {"demand": 0})
-    weight = (F.col("year") - F.lit(first) + 1).cast("double")
+    weight = F.pow(F.lit(decay), F.lit(year) - F.col("year"))
     scaled = grid.crossJoin(F.broadcast(growth)).withColumn(
         "adj", F.col("demand") * F.pow(F.col("g"), F.lit(year) - F.col("year")))
     return (scaled.groupBy("specialty_id", "month")

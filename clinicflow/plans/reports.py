@@ -38,14 +38,9 @@ def _asc(*cols):
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def _sorted_small(df: DataFrame, *order) -> DataFrame:
-    """Sort a result whose size is bounded by the dimensions (names, months, bands).
-
-    Such a result fits one partition, where a local sort gives the total order
-    without the sampling pass a global range-partitioned sort needs.  Reports
-    that grow with the facts use ``orderBy`` instead.
-    """
-    return df.coalesce(1).sortWithinPartitions(*order)
+def _sorted(df: DataFrame, *order) -> DataFrame:
+    """Sort a result after its last aggregation, which stays spread over all tasks."""
+    return df.orderBy(*order)
 
 
 def _specialty_names(wh: Warehouse) -> DataFrame:
@@ -83,7 +78,7 @@ def no_shows_by_coverage(wh: Warehouse, ordered: bool = True) -> DataFrame:
               .groupBy("specialty", "insured").agg(F.sum("n").alias("no_shows")))
     out = share_of_total(counts, "no_shows", within=["specialty"], name="pct_of_specialty")
     out = out.select("specialty", "insured", "no_shows", "pct_of_specialty")
-    return _sorted_small(out, *_asc("specialty", "insured")) if ordered else out
+    return _sorted(out, *_asc("specialty", "insured")) if ordered else out
 
 
 @query
@@ -103,7 +98,7 @@ def monthly_demand(wh: Warehouse, ordered: bool = True) -> DataFrame:
     grid = densify(counts, [months, names], ["month", "specialty"], {"demand": 0})
     out = previous_period(grid, "demand", by=["specialty"], order=["month"])
     out = out.select("month", "specialty", "demand", "prev_demand")
-    return _sorted_small(out, *_asc("specialty", "month")) if ordered else out
+    return _sorted(out, *_asc("specialty", "month")) if ordered else out
 
 
 @query
@@ -130,7 +125,7 @@ def attendance_by_wait(wh: Warehouse, ordered: bool = True) -> DataFrame:
     banded = a.select(wait_band(F.datediff("sch_date", "req_date")).alias("wait_band"), "status")
     out = conditional_rate(banded, ["wait_band"], F.col("status") == ATTENDED,
                            total="appointments", matched="attended", rate="attendance_pct")
-    return _sorted_small(out, *_asc("wait_band")) if ordered else out
+    return _sorted(out, *_asc("wait_band")) if ordered else out
 
 
 @query
@@ -152,7 +147,7 @@ def specialty_workload(wh: Warehouse, ordered: bool = True) -> DataFrame:
     out = out.select("specialty", "appointments", "attended", "doctors", "appointments_per_doctor")
     if not ordered:
         return out
-    return _sorted_small(out, F.col("appointments_per_doctor").desc_nulls_first(), *_asc("specialty"))
+    return _sorted(out, F.col("appointments_per_doctor").desc_nulls_first(), *_asc("specialty"))
 
 
 @query
@@ -201,7 +196,7 @@ def specialty_prescribing(wh: Warehouse, ordered: bool = True) -> DataFrame:
     out = out.select("specialty", "medications", "spend", "pct_of_spend")
     if not ordered:
         return out
-    return _sorted_small(out, F.col("medications").desc_nulls_first(), *_asc("specialty"))
+    return _sorted(out, F.col("medications").desc_nulls_first(), *_asc("specialty"))
 
 
 @query
@@ -255,7 +250,7 @@ def monthly_cost_recovery(wh: Warehouse, ordered: bool = True) -> DataFrame:
         total_diff.alias("total_diff"),
         percent(total_diff, F.col("total_cost")).alias("total_diff_pct"))
     if ordered:
-        out = _sorted_small(out, *_asc("year", "month"))
+        out = _sorted(out, *_asc("year", "month"))
     return out.drop("year", "month")
 
 
@@ -279,7 +274,7 @@ def specialty_spend_ytd(wh: Warehouse, ordered: bool = True) -> DataFrame:
         F.sum(F.col("n") * F.col("spend")).alias("spend"))
     out = period_to_date(monthly, "spend", by=["specialty", "year"], order=["month"])
     out = out.select("specialty", "year", "month", "spend", "ytd_spend")
-    return _sorted_small(out, *_asc("specialty", "year", "month")) if ordered else out
+    return _sorted(out, *_asc("specialty", "year", "month")) if ordered else out
 
 
 @query
@@ -292,7 +287,7 @@ def cancellation_reasons(wh: Warehouse, ordered: bool = True) -> DataFrame:
     out = share_of_total(counts, "cancellations", name="pct").select("reason", "cancellations", "pct")
     if not ordered:
         return out
-    return _sorted_small(out, F.col("cancellations").desc_nulls_first(), *_asc("reason"))
+    return _sorted(out, F.col("cancellations").desc_nulls_first(), *_asc("reason"))
 
 
 @query
@@ -310,7 +305,7 @@ def monthly_cancellations(wh: Warehouse, ordered: bool = True) -> DataFrame:
     out = attach_totals(out, ["cancellations"], within=["year"], prefix="year_total_")
     out = out.select("month", "year", "cancellations", "pct_of_all",
                      F.col("year_total_cancellations").alias("year_total"))
-    return _sorted_small(out, *_asc("year", "month")) if ordered else out
+    return _sorted(out, *_asc("year", "month")) if ordered else out
 
 
 @query
@@ -321,7 +316,7 @@ def facility_attendance(wh: Warehouse, ordered: bool = True) -> DataFrame:
            .groupBy("facility").agg(F.count(F.lit(1)).alias("attended")))
     if not ordered:
         return out
-    return _sorted_small(out, F.col("attended").desc_nulls_first(), *_asc("facility"))
+    return _sorted(out, F.col("attended").desc_nulls_first(), *_asc("facility"))
 
 
 REPORTS = (

@@ -35,13 +35,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming progress write below it, so it must
-    be on storage that every executor and a restarted driver can reach.  When
-    the session names none, a ``_checkpoints`` folder below the session's
-    ``spark.sql.warehouse.dir`` (the cluster's table storage) is set and used.
+    be on storage that every executor and a restarted driver can reach.  A session that names none can't run such jobs.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        spark.sparkContext.setCheckpointDir(f"{base}/_checkpoints")
-        path = spark.sparkContext.getCheckpointDir()
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -27,7 +27,11 @@ APPOINTMENT_COLUMNS = tuple(TABLES["appointment"].column_names)
 PAYMENT_COLUMNS = tuple(TABLES["payment"].column_names)
 
 
-def feed_stream(spark: SparkSession, source: str, table: str, max_files: int | None = None) -> DataFrame:
+# A backlog is taken in batches of so many files, so that no micro-batch holds all of it.
+MAX_FILES = 1000
+
+
+def feed_stream(spark: SparkSession, source: str, table: str, max_files: int = MAX_FILES) -> DataFrame:
     """A file stream of ``table`` rows landing at ``source`` (a folder or a glob).
 
     When files are already present their stored schema is checked against the
@@ -36,8 +40,7 @@ def feed_stream(spark: SparkSession, source: str, table: str, max_files: int | N
     if try_read(spark, source) is not None:
         read_declared(spark, source, table)
     reader = spark.readStream.schema(TABLES[table].struct).format("parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(source)
 
 
@@ -48,24 +51,21 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
 
 
 def ingest_appointments(spark: SparkSession, source: str, state_path: str, checkpoint: str,
-                        buckets: int = 64, max_files: int | None = None, available_now: bool = True):
+                        buckets: int = 64, max_files: int = MAX_FILES, available_now: bool = True):
     """Keep the current-state table at ``state_path`` up to date from the appointment feed.
 
     Returns the started streaming query; with ``available_now`` it stops once
     every file present has been merged.
     """
-    staging_root = f"{checkpoint}/_staging"
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert_latest(batch, state_path, "appointment_id", "recorded_at",
-                      staging=f"{staging_root}/{batch_id}", buckets=buckets,
-                      columns=APPOINTMENT_COLUMNS)
+                      buckets=buckets, columns=APPOINTMENT_COLUMNS)
 
     return _run(feed_stream(spark, source, "appointment", max_files), apply, checkpoint, available_now)
 
 
 def ingest_payments(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                    buckets: int = 64, max_files: int | None = None, available_now: bool = True):
+                    buckets: int = 64, max_files: int = MAX_FILES, available_now: bool = True):
     """Append each payment of the feed exactly once to the table at ``table_path``.
 
     Payment ids already stored (from earlier batches or runs) are skipped, so a
@@ -74,20 +74,20 @@ def ingest_payments(spark: SparkSession, source: str, table_path: str, checkpoin
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = (batch.dropDuplicates(["payment_id"]).filter(F.col("payment_id").isNotNull())
+        cached = (batch.dropDuplicates(["payment_id"]).filter(F.col("payment_id").isNotNull())
                  .withColumn(BUCKET, bucket_of("payment_id", buckets))).persist()
         try:
-            touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+            touched = [r[0] for r in cached.select(BUCKET).distinct().collect()]
             if not touched:
                 return
-            stored = try_read(batch.sparkSession, table_path)
+            fresh, stored = cached, try_read(batch.sparkSession, table_path)
             if stored is not None:
                 known = stored.filter(F.col(BUCKET).isin(touched)).select("payment_id")
                 fresh = fresh.join(known, "payment_id", "left_anti")
-            (fresh.select(*PAYMENT_COLUMNS, BUCKET).write.mode("append")
+            (fresh.select(*PAYMENT_COLUMNS, BUCKET).repartition(BUCKET).write.mode("append")
              .partitionBy(BUCKET).parquet(table_path))
         finally:
-            fresh.unpersist()
+            cached.unpersist()
 
     return _run(feed_stream(spark, source, "payment", max_files), apply, checkpoint, available_now)
 
@@ -103,7 +103,7 @@ def _class_counts(rows: DataFrame, calendar: DataFrame, sign: int) -> DataFrame:
 
 def daily_status_counts(spark: SparkSession, source: str, calendar: DataFrame, state_path: str,
                         counts_path: str, checkpoint: str, buckets: int = 64,
-                        max_files: int | None = None, available_now: bool = True):
+                        max_files: int = MAX_FILES, available_now: bool = True):
     """Maintain current appointments per scheduled day and outcome class from the feed.
 
     Each micro-batch merges into the current-state table and turns the change
@@ -112,7 +112,9 @@ def daily_status_counts(spark: SparkSession, source: str, calendar: DataFrame, s
     snapshot per batch id; a replayed batch finds its snapshot and only redoes
     the idempotent state merge, so nothing is counted twice.
     """
-    staging_root = f"{checkpoint}/_staging"
+    known = try_read(spark, f"{checkpoint}/metadata", fmt="text") is not None
+    if not known and try_read(spark, counts_path) is not None:
+        raise ValueError(f"{counts_path} holds counts of a stream whose progress isn't at {checkpoint}")
     if calendar.count() <= BROADCAST_ROW_LIMIT:
         calendar = F.broadcast(calendar)
 
@@ -133,27 +135,27 @@ def daily_status_counts(spark: SparkSession, source: str, calendar: DataFrame, s
         if done is None:
             incoming = latest_versions(batch, "appointment_id", "recorded_at", APPOINTMENT_COLUMNS)
             ids = incoming.select("appointment_id", bucket_of("appointment_id", buckets).alias(BUCKET))
-            stored = try_read(s, state_path)
+            touched = [r[0] for r in ids.select(BUCKET).distinct().collect()]
+            stored = read_latest(s, state_path, APPOINTMENT_COLUMNS, touched)
             if stored is not None:
-                touched = [r[0] for r in ids.select(BUCKET).distinct().collect()]
-                old = (stored.filter(F.col(BUCKET).isin(touched))
-                       .join(ids.select("appointment_id"), "appointment_id", "left_semi")
-                       .select(*APPOINTMENT_COLUMNS))
+                old = stored.join(ids.select("appointment_id"), "appointment_id", "left_semi").select(*APPOINTMENT_COLUMNS)
             else:
                 old = incoming.limit(0)
             new = latest_versions(old.unionByName(incoming), "appointment_id", "recorded_at",
                                   APPOINTMENT_COLUMNS)
             delta = _class_counts(new, calendar, 1).unionByName(_class_counts(old, calendar, -1))
             previous = try_read(s, snapshot(batch_id - 1)) if batch_id > 0 else None
+            if batch_id > 0 and previous is None:
+                raise ValueError(f"the counts before batch {batch_id} are missing from {counts_path}")
             parts = [delta] if previous is None else [delta, previous]
             total = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
             (total.groupBy("scheduled_on", "status_class")
              .agg(F.sum("appointments").alias("appointments"))
              .filter(F.col("appointments") > 0)
+             .coalesce(1)  # a single file is there whole or not at all
              .write.mode("overwrite").parquet(snapshot(batch_id)))
         upsert_latest(batch, state_path, "appointment_id", "recorded_at",
-                      staging=f"{staging_root}/{batch_id}", buckets=buckets,
-                      columns=APPOINTMENT_COLUMNS)
+                      buckets=buckets, columns=APPOINTMENT_COLUMNS)
 
     return _run(feed_stream(spark, source, "appointment", max_files), apply, checkpoint, available_now)
 

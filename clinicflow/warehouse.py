@@ -24,8 +24,6 @@ BROADCAST_ROW_LIMIT = 2_000_000
 class Warehouse:
     """Lazy access to the tables stored as ``<root>/<table>.<fmt>``."""
 
-    _open: dict[tuple[str, str, str], "Warehouse"] = {}
-
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
                  broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
                  tables: dict[str, DataFrame] | None = None):
@@ -39,12 +37,8 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "Warehouse":
-        """One shared instance per session and folder, so size checks run once."""
-        key = (spark.sparkContext.applicationId, root.rstrip("/"), fmt)
-        cached = cls._open.get(key)
-        if cached is None or cached.spark is not spark:
-            cached = cls._open[key] = cls(spark, root, fmt)
-        return cached
+        """The tables as they are now: files that were added since the last call are seen."""
+        return cls(spark, root, fmt)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, tables: dict[str, DataFrame]) -> "Warehouse":
@@ -87,11 +81,15 @@ class Warehouse:
 
     def current_appointments(self, columns: Iterable[str] | None = None) -> DataFrame:
         """Each booking in its current state: the version with the latest recorded_at."""
+        from clinicflow.operators.merge import read_latest
         from clinicflow.operators.versions import latest_versions
 
         cols = list(columns) if columns else TABLES["appointment"].column_names
         if self.current_state_path:
-            return self.spark.read.parquet(self.current_state_path).select(*cols)
+            stored = read_latest(self.spark, self.current_state_path, cols)
+            if stored is None:
+                raise ValueError(f"no current state is stored at {self.current_state_path}")
+            return stored
         return latest_versions(self.table("appointment"), "appointment_id", "recorded_at", cols)
 
 

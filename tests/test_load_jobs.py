@@ -134,13 +134,34 @@ def test_current_state_merge_is_idempotent_and_keeps_newest(spark, scratch_dir):
     first = spark.createDataFrame([row(1, "Pendiente", 0), row(2, "Pendiente", 0)], schema)
     newer = spark.createDataFrame([row(1, "Atendido", 5)], schema)
     older = spark.createDataFrame([row(2, "Cancelado", -3)], schema)
-    for i, batch in enumerate([first, newer, older, newer, first]):
-        upsert_latest(batch, path, "appointment_id", "recorded_at", os.path.join(scratch_dir, f"stage{i}"),
-                      buckets=4, columns=cols)
+    for batch in (first, newer, older, newer, first):
+        upsert_latest(batch, path, "appointment_id", "recorded_at", buckets=4, columns=cols)
     got = {r["appointment_id"]: r["status"] for r in read_latest(spark, path, cols).collect()}
     assert got == {1: "Atendido", 2: "Pendiente"}
 
 
+def test_a_merge_that_dies_before_the_switch_loses_nothing(spark, scratch_dir, monkeypatch):
+    from clinicflow.operators import merge
+
+    path = os.path.join(scratch_dir, "state")
+    rows = spark.range(200).selectExpr("id", "id % 7 as at", "'old' as status")
+    newer = spark.range(50).selectExpr("id", "100L as at", "'new' as status")
+    upsert_latest(rows, path, "id", "at", buckets=4)
+
+    def die(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(merge, "_publish", die)
+        try:
+            upsert_latest(newer, path, "id", "at", buckets=4)
+        except RuntimeError:
+            pass
+    assert read_latest(spark, path, ["status"]).filter("status = 'old'").count() == 200
+    upsert_latest(newer, path, "id", "at", buckets=4)
+    assert {r[0]: r[1] for r in read_latest(spark, path, ["status"]).groupBy("status").count().collect()} == {"old": 150, "new": 50}
+
+
 def test_enriched_writes_replace_only_their_partitions(spark, data_root, scratch_dir):
     wh = Warehouse.open(spark, os.path.join(data_root, "sf0.01"))
     path = os.path.join(scratch_dir, "lines")

@@ -6,12 +6,12 @@ from clinicflow.session import RECOMMENDED_CONF, checkpoint_dir
 from clinicflow.warehouse import Warehouse
 
 
-def test_open_returns_one_handle_per_session_and_folder(spark, data_root):
-    root = os.path.join(data_root, "sf0.001")
-    a = Warehouse.open(spark, root)
-    assert Warehouse.open(spark, root + "/") is a
-    assert Warehouse.open(spark, os.path.join(data_root, "odd")) is not a
-    assert a.rows("specialty") == a.specialty.count()
+def test_open_sees_rows_added_since_the_last_call(spark, scratch_dir):
+    path = f"{scratch_dir}/specialty.parquet"
+    rows = spark.range(5).selectExpr("id as specialty_id", "'x' as specialty")
+    for expected in (5, 10):
+        rows.write.mode("append").parquet(path)
+        assert Warehouse.open(spark, scratch_dir).specialty.count() == expected
 
 
 def test_checkpoint_folder_comes_from_the_session(spark):
