@@ -16,6 +16,7 @@ copies costs about as many comparisons as it has members.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -39,16 +40,18 @@ def shingles(buf: np.ndarray, off: np.ndarray, n: int) -> tuple[np.ndarray, np.n
     A text of fewer than ``n`` words has its whole sequence as the only one; one without words has none.
     """
     words, bounds = tb.word_hashes(tb.LOWER[buf], off)
-    grams, at = tb.ngrams(words, bounds, n)
-    text = np.searchsorted(bounds, at, "right") - 1
-    few = np.flatnonzero((np.diff(bounds) > 0) & (np.diff(bounds) < n))
-    whole = [tb.ngrams(w := words[bounds[i]: bounds[i + 1]], np.array([0, len(w)]), len(w))[0] ^ np.uint64(len(w)) for i in few]
-    grams, text = np.concatenate([grams, *whole]), np.concatenate([text, few])
-    order = np.lexsort((grams, text))
-    grams, text = grams[order], text[order]
+    length = np.diff(bounds)
+    grams, _ = tb.ngrams(words, bounds, n)
+    few = np.flatnonzero((length > 0) & (length < n))
+    whole = [tb.ngrams(words[bounds[i]: bounds[i + 1]], np.array([0, length[i]]), length[i])[0][0] ^ np.uint64(length[i]) for i in few]
+    grams = np.insert(grams, np.cumsum((length - n + 1).clip(0))[few], np.array(whole, np.uint64))
+    ends = np.concatenate([[0], np.cumsum((length - n + 1).clip(1) * (length > 0))])
+    for a, b in pairwise(ends.tolist()):
+        grams[a:b].sort()
     new = np.ones(len(grams), bool)
-    new[1:] = (grams[1:] != grams[:-1]) | (text[1:] != text[:-1])
-    return grams[new], np.searchsorted(text[new], np.arange(len(off)))
+    new[1:] = grams[1:] != grams[:-1]
+    new[ends[ends < len(grams)]] = True
+    return grams[new], np.concatenate([[0], np.cumsum(new)])[ends]
 
 
 def _nodes(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -73,7 +76,7 @@ def _facts(texts: DataFrame, n: int) -> DataFrame:
                                               pa.nulls(rows, pa.int64()), pa.nulls(rows, pa.binary())], names=["doc_id", "size", "node", "chunk", "counts"])
         none = pa.nulls(CHUNKS, pa.int64())
         yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(CHUNKS), pa.int64()),
-                                          pa.array([c.astype(np.uint32).tobytes() for c in np.split(cells, CHUNKS)], pa.binary())],
+                                          pa.array([pa.compress(c.astype(np.uint32).tobytes(), "zstd", asbytes=True) for c in np.split(cells, CHUNKS)], pa.binary())],
                                          names=["doc_id", "size", "node", "chunk", "counts"])
 
     return texts.mapInArrow(run, "doc_id long, size long, node long, chunk long, counts binary")
@@ -82,7 +85,7 @@ def _facts(texts: DataFrame, n: int) -> DataFrame:
 def _sketch(facts: DataFrame) -> np.ndarray:
     """How often the n-grams of each cell occur in all texts together."""
     def add(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.uint32).astype(np.int64) for c in pdf["counts"])
+        total = sum(np.frombuffer(pa.decompress(c, CELLS // CHUNKS * 4, "zstd"), np.uint32).astype(np.int64) for c in pdf["counts"])
         return pd.DataFrame({"chunk": pdf["chunk"].iloc[:1], "total": [total.tobytes()]})
 
     parts = facts.filter("chunk is not null").groupBy("chunk").applyInPandas(add, "chunk long, total binary").collect()
@@ -92,45 +95,60 @@ def _sketch(facts: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
-def prefix(grams: np.ndarray, counts: np.ndarray, percent: int, cost: int = 20_000) -> tuple[np.ndarray, int]:
+def ranked(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The n-grams as numbers that sort by how many sets have them: 16 bits of the count (as a float), 48 of the n-gram."""
+    often = counts.astype(np.float32).view(np.uint32) >> np.uint32(16)
+    return (often.astype(np.uint64) << np.uint64(48)) | (grams & SHORT)
+
+
+def prefix(own: np.ndarray, percent: int, cost: int = 20_000) -> tuple[np.ndarray, int]:
     """A set's prefix, rarest n-grams first, and how many of them a similar set has to share.
 
-    ``counts`` estimates how many sets have each n-gram.  At least ``LEAST`` have to be shared, and
+    ``own`` holds the set as sorted ``ranked`` numbers.  At least ``LEAST`` have to be shared, and
     while the prefix would meet over ``cost`` others, 4 more are required, up to 5 times ``LEAST``;
     each step up allows for four times that cost.
     """
-    order = np.lexsort((grams, counts))
-    needed = -(-percent * len(grams) // 100)
-    base = len(grams) - needed
-    expected, share = int((counts[order[:base + 1]] - 1).clip(0).sum()), LEAST
+    needed = -(-percent * len(own) // 100)
+    base = len(own) - needed
+    counts = (own[:base + 1] >> np.uint64(48) << np.uint64(16)).astype(np.uint32).view(np.float32)
+    expected, share = float((counts - 1).sum()), LEAST
     while share < 5 * LEAST and expected > cost:
         share, cost = share + 4, 4 * cost
     share = min(share, needed)
-    return grams[order[:base + share]], share
+    return own[:base + share], share
 
 
 def _shared_prefixes(texts: DataFrame, sketch: np.ndarray, n: int, percent: int, buckets: int) -> DataFrame:
-    """``gram``, ``node``, ``size`` and ``share`` of every prefix n-gram that at least two nodes have."""
-    table = texts.sparkSession.sparkContext.broadcast(sketch.astype(np.uint32))
+    """``gram``, ``node``, ``size`` and ``share`` of every prefix n-gram that at least two nodes have.
+
+    N-grams go to one of ``buckets`` tasks each, but very frequent ones, which others share anyway,
+    are dealt by node over as many tasks again.
+    """
+    mean = int(sketch.sum()) // CELLS  # what other n-grams add to a cell
+    hot = max(1 << 14, 8 * mean)
+    table = texts.sparkSession.sparkContext.broadcast((sketch - mean).clip(1).astype(np.float32))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = table.value
+        counts, seen = table.value, set()
         for batch in batches:
-            out, seen = [], set()
+            out = []
             for _, buf, off in tb.slices(batch.column(1)):
                 grams, bounds = shingles(buf, off, n)
-                often = counts[(grams % np.uint64(CELLS)).astype(np.int64)].astype(np.int64)
-                for i, node in enumerate(_nodes(grams, bounds).tolist()):
-                    a, b = bounds[i], bounds[i + 1]
+                nodes = _nodes(grams, bounds).tolist()
+                grams = ranked(grams, counts[(grams % np.uint64(CELLS)).astype(np.int64)])
+                for node, (a, b) in zip(nodes, pairwise(bounds.tolist()), strict=True):
                     if a < b and node not in seen:
                         seen.add(node)
-                        own, share = prefix(grams[a:b], often[a:b], percent)
+                        grams[a:b].sort()
+                        own, share = prefix(grams[a:b], percent)
                         out.append((own, node, b - a, share))
             if not out:
                 continue
             gram = np.concatenate([o[0] for o in out])
             node, size, share = (np.repeat(np.array([o[k] for o in out], t), [len(o[0]) for o in out]) for k, t in ((1, np.int64), (2, np.int32), (3, np.int8)))
-            bucket = (gram % np.uint64(buckets)).astype(np.int64)
+            often = (gram >> np.uint64(48) << np.uint64(16)).astype(np.uint32).view(np.float32) > hot
+            bucket = ((gram & SHORT) % np.uint64(buckets)).astype(np.int64)
+            bucket[often] = buckets + (bucket[often] + node[often]) % buckets
             order = np.argsort(bucket, kind="stable")
             found, start = np.unique(bucket[order], return_index=True)
             parts = np.split(order, start[1:])
@@ -139,21 +157,25 @@ def _shared_prefixes(texts: DataFrame, sketch: np.ndarray, n: int, percent: int,
 
     def meet(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = pd.DataFrame({c: np.frombuffer(b"".join(pdf[c]), t) for c, t in (("gram", np.int64), ("node", np.int64), ("size", np.int32), ("share", np.int8))})
-        rows = rows[rows["gram"].duplicated(keep=False)].drop_duplicates(["gram", "node"])
-        return rows[rows["gram"].duplicated(keep=False)].astype({"size": "int64", "share": "int64"})
+        if pdf["bucket"].iloc[0] < buckets:
+            rows = rows[rows["gram"].duplicated(keep=False)]
+        rows = rows.drop_duplicates(["gram", "node"])
+        if pdf["bucket"].iloc[0] < buckets:
+            rows = rows[rows["gram"].duplicated(keep=False)]
+        return rows.astype({"size": "int64", "share": "int64"})
 
     dealt = texts.mapInArrow(deal, "bucket long, gram binary, node binary, size binary, share binary")
     return dealt.groupBy("bucket").applyInPandas(meet, "gram long, node long, size long, share long")
 
 
-def _marks(nodes: DataFrame) -> np.ndarray:
-    """8 MB of bits, however many nodes there are, with one set for each: most others can then be told by theirs."""
+def _marks(ids: DataFrame) -> np.ndarray:
+    """8 MB of bits, however many ids there are, with one set for each ``doc_id``: most others can then be told by theirs."""
     def mark(pdf: pd.DataFrame) -> pd.DataFrame:
         bits = np.zeros(BITS // CHUNKS, bool)
         bits[pdf["place"].to_numpy() // CHUNKS] = True
         return pd.DataFrame({"chunk": pdf["chunk"].iloc[:1], "bits": [np.packbits(bits).tobytes()]})
 
-    places = nodes.select(F.pmod("node", F.lit(BITS)).alias("place")).distinct().withColumn("chunk", F.col("place") % CHUNKS)
+    places = ids.select(F.pmod(F.coalesce("doc_id", F.lit(0)), F.lit(BITS)).alias("place")).distinct().withColumn("chunk", F.col("place") % CHUNKS)
     out = np.zeros((CHUNKS, BITS // CHUNKS // 8), np.uint8)
     for r in places.groupBy("chunk").applyInPandas(mark, "chunk long, bits binary").collect():
         out[r["chunk"]] = np.frombuffer(r["bits"], np.uint8)
@@ -161,26 +183,22 @@ def _marks(nodes: DataFrame) -> np.ndarray:
 
 
 def _sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``node`` and ``grams`` (sorted 48-bit numbers in 6 bytes each) of the wanted nodes."""
+    """``node`` and ``grams`` (sorted 48-bit numbers in 6 bytes each) of the wanted nodes, each with one ``doc_id`` that has it."""
     marks = texts.sparkSession.sparkContext.broadcast(_marks(wanted))
 
-    def marked(nodes: np.ndarray) -> np.ndarray:
-        place = nodes % BITS
-        return (marks.value[place % CHUNKS, place // CHUNKS // 8] >> (7 - place // CHUNKS % 8)) & 1 == 1
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column(0).fill_null(0).to_numpy() % BITS
+            marked = (marks.value[place % CHUNKS, place // CHUNKS // 8] >> (7 - place // CHUNKS % 8)) & 1 == 1
             out: dict[int, bytes] = {}
-            for _, buf, off in tb.slices(batch.column(1)):
+            for _, buf, off in tb.slices(batch.column(1).filter(pa.array(marked))):
                 grams, bounds = shingles(buf, off, n)
                 packed = (grams & SHORT).view(np.uint8).reshape(-1, 8)[:, :6]
-                nodes = _nodes(grams, bounds)
-                for i in np.flatnonzero(marked(nodes)):
-                    if (node := int(nodes[i])) not in out:
-                        out[node] = packed[bounds[i]: bounds[i + 1]].tobytes()
+                for node, (a, b) in zip(_nodes(grams, bounds).tolist(), pairwise(bounds.tolist()), strict=True):
+                    out[node] = packed[a:b].tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(out.keys(), pa.int64()), pa.array(out.values(), pa.binary())], names=["node", "grams"])
 
-    return texts.mapInArrow(run, "node long, grams binary").join(wanted, "node").dropDuplicates(["node"])
+    return texts.mapInArrow(run, "node long, grams binary").join(wanted.select("node"), "node").dropDuplicates(["node"])
 
 
 def _unpack(grams: bytes) -> np.ndarray:
@@ -241,11 +259,12 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_
     required = F.expr(f"least({LEAST}, ceil({percent} * ceil({percent} * size / 100) / 100))")
     shared = _shared_prefixes(texts, sketch, words, percent, buckets).withColumn(
         "_n", F.count("*").over(Window.partitionBy("node"))).filter(F.col("_n") >= required).drop("_n").checkpoint()
-    sets = _sets(texts, shared.select("node").distinct(), words).checkpoint()
+    wanted = facts.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    sets = _sets(texts, wanted, words).checkpoint()
 
     alike = F.expr(f"100 * least(size, size_b) >= {percent} * greatest(size, size_b) and label != label_b")
     tested = None
-    labels = shared.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    labels = wanted.select("node", F.col("node").alias("label"))
     for r in range(rounds + 1):
         now = shared.join(labels, "node")
         mixed = now.groupBy("gram").agg(F.min("label").alias("_low"), F.max("label").alias("_high"),
@@ -261,7 +280,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
-        found = _linked(pairs, sets, percent).checkpoint()
+        found = _linked(pairs, sets, percent)
         tested = pairs if tested is None else tested.union(pairs)
         # Links join whole groups: only the groups they connect are looked at again.
         ends = [labels.select(F.col("node").alias(c), F.col("label").alias(f"label_{c}")) for c in ("a", "b")]
