@@ -242,6 +242,20 @@ def group_links(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _merged(labels: DataFrame, links: DataFrame, salt: int) -> DataFrame:
+    """``labels`` (``node``, ``label``) after groups take over the label of one they are linked to.
+
+    Equal labels always mean the same group; a group may keep several until its links are followed to the end.
+    """
+    ends = [labels.select(F.col("node").alias(c), F.col("label").alias(f"label_{c}")) for c in ("a", "b")]
+    joined = links.join(ends[0], "a").join(ends[1], "b").select(F.explode(F.array(
+        F.struct(F.col("label_a").alias("label"), F.col("label_b").alias("to")), F.struct(F.col("label_b").alias("label"), F.col("label_a").alias("to")),
+        F.struct(F.col("label_a").alias("label"), F.col("label_a").alias("to")), F.struct(F.col("label_b").alias("label"), F.col("label_b").alias("to")))).alias("x"))
+    moves = joined.select("x.*").groupBy("label").agg(F.min_by("to", F.xxhash64("to", F.lit(salt))).alias("to")).checkpoint()
+    moves = moves.join(moves.select(F.col("label").alias("to"), F.col("to").alias("_new")), "to").select("label", "_new")
+    return labels.join(moves, "label", "left").select("node", F.coalesce("_new", "label").alias("label"))
+
+
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text", rounds: int = 2) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id reachable by links) of every document.
 
@@ -263,7 +277,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_
     sets = _sets(texts, wanted, words).checkpoint()
 
     alike = F.expr(f"100 * least(size, size_b) >= {percent} * greatest(size, size_b) and label != label_b")
-    tested = None
+    tested = links = None
     labels = wanted.select("node", F.col("node").alias("label"))
     for r in range(rounds + 1):
         now = shared.join(labels, "node")
@@ -280,14 +294,12 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
-        found = _linked(pairs, sets, percent)
+        found = _linked(pairs, sets, percent).checkpoint()
         tested = pairs if tested is None else tested.union(pairs)
-        # Links join whole groups: only the groups they connect are looked at again.
-        ends = [labels.select(F.col("node").alias(c), F.col("label").alias(f"label_{c}")) for c in ("a", "b")]
-        joined = found.join(ends[0], "a").join(ends[1], "b").select(F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct().checkpoint()
-        if not joined.isEmpty():
-            groups = group_links(joined).select(F.col("node").alias("label"), F.col("label").alias("_new"))
-            labels = labels.join(groups, "label", "left").select("node", F.coalesce("_new", "label").alias("label")).checkpoint()
+        links = found if links is None else links.union(found)
+        if r < rounds:
+            labels = _merged(labels, found, r).checkpoint()
+    labels = group_links(links)
 
     first = facts.filter("size > 0").groupBy("node").agg(F.min("doc_id").alias("_first")).join(labels, "node", "left").withColumn(
         "label", F.coalesce("label", "node")).checkpoint()
