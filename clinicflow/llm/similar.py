@@ -6,11 +6,11 @@ first, two sets that are similar enough share one of the first few, and share
 would meet many others gets a longer one, and so has to share more before it is
 compared in full.
 
-Equal sets are one node from the start.  Among the nodes that share an n-gram not
-all pairs are compared: each is first compared with one of them, chosen anew
-twice, and only pairs that are still in different groups are then looked
-at one by one.  Groups therefore come out whole, while a large group of near
-copies costs about as many comparisons as it has members.
+Equal sets are one node from the start.  Most links are found early: nodes whose
+signatures agree in a whole band are compared with one of them each, so a
+large group of near copies costs about as many comparisons as it has members.
+The prefixes then only have to settle pairs that are still in different groups,
+which makes the result exact.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ LEAST = 8  # n-grams of their prefixes that similar sets share, unless they are
 BITS = 1 << 26
 CHUNKS = 32
 SHORT = np.uint64((1 << 48) - 1)  # sets travel as 48-bit numbers
+BANDS = 64  # of the signatures, for each round
 
 
 def shingles(buf: np.ndarray, off: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -242,18 +243,55 @@ def group_links(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _merged(labels: DataFrame, links: DataFrame, salt: int) -> DataFrame:
-    """``labels`` (``node``, ``label``) after groups take over the label of one they are linked to.
+def _signatures(sets: DataFrame, rounds: int) -> DataFrame:
+    """``node``, ``bits`` (four numbers, a bit for the least hash in each of 256 cells) and ``keys`` (``BANDS`` for each round).
 
-    Equal labels always mean the same group; a group may keep several until its links are followed to the end.
+    A key names the least hashes in some of 64 cells: 12 in the first round, 16 more in each later one, since
+    those who are still apart then have many neighbours that are almost similar enough.
     """
-    ends = [labels.select(F.col("node").alias(c), F.col("label").alias(f"label_{c}")) for c in ("a", "b")]
-    joined = links.join(ends[0], "a").join(ends[1], "b").select(F.explode(F.array(
-        F.struct(F.col("label_a").alias("label"), F.col("label_b").alias("to")), F.struct(F.col("label_b").alias("label"), F.col("label_a").alias("to")),
-        F.struct(F.col("label_a").alias("label"), F.col("label_a").alias("to")), F.struct(F.col("label_b").alias("label"), F.col("label_b").alias("to")))).alias("x"))
-    moves = joined.select("x.*").groupBy("label").agg(F.min_by("to", F.xxhash64("to", F.lit(salt))).alias("to")).checkpoint()
-    moves = moves.join(moves.select(F.col("label").alias("to"), F.col("to").alias("_new")), "to").select("label", "_new")
-    return labels.join(moves, "label", "left").select("node", F.coalesce("_new", "label").alias("label"))
+    rng = np.random.default_rng(7)
+    cells = rng.integers(0, 64, (rounds * BANDS, 12 + 16 * (rounds - 1)))
+    factors = rng.integers(1, 1 << 62, cells.shape).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+    factors[np.arange(cells.shape[1]) >= 12 + 16 * (np.arange(len(cells)) // BANDS)[:, None]] = 0
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits, keys = [], []
+            for grams in batch.column(1).to_pylist():
+                hashes = np.sort(tb.mix(_unpack(grams)))
+                least = np.full(256, ~np.uint64(0))
+                cell, at = np.unique(hashes >> np.uint64(56), return_index=True)
+                least[cell] = hashes[at]
+                bits.append(np.packbits((least & np.uint64(1)).astype(bool)).view(np.int64))
+                keys.append(tb.mix((least.reshape(64, 4).min(axis=1)[cells] * factors).sum(axis=1, dtype=np.uint64)).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
+                                             names=["node", "bits", "keys"])
+
+    return sets.select("node", "grams").mapInArrow(run, "node long, bits array<long>, keys array<long>")
+
+
+def _likely_pairs(signatures: DataFrame, labels: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of different groups that agree in a band and look similar enough: at most one a node and band."""
+    rows = signatures.select("node", F.explode(F.slice("keys", turn * BANDS + 1, BANDS)).alias("key"))
+    hubs = rows.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", "key"), "node")).alias("_hub"), F.count("*").alias("_n")).filter(
+        "_n > 1").select("key", F.col("_hub.node").alias("hub"))
+    pairs = rows.join(hubs, "key").filter("node != hub").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(signatures.join(labels, "node").select(F.col("node").alias(end), F.col("bits").alias(f"bits_{end}"), F.col("label").alias(f"label_{end}")), end)
+    differ = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(4)), F.lit(0))
+    # Half of the cells with different hashes have different bits; a few more are let through.
+    return pairs.filter((F.col("label_a") != F.col("label_b")) & (differ <= (100 - percent) * 256 // 200 + 4)).select("a", "b")
+
+
+def _open_pairs(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """All pairs (``a``, ``b``) of different groups whose prefixes share as many n-grams as similar sets do."""
+    now = shared.join(labels, "node")
+    mixed = now.groupBy("gram").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).filter("_low != _high").select("gram")
+    left = now.join(mixed, "gram")
+    right = left.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "share", "label")])
+    alike = F.expr(f"100 * least(size, size_b) >= {percent} * greatest(size, size_b) and label != label_b and node < node_b")
+    return left.join(right, "gram").filter(alike).groupBy(F.col("node").alias("a"), F.col("node_b").alias("b")).agg(
+        F.count("*").alias("_n"), F.first(F.least("share", "share_b")).alias("_share")).filter("_n >= _share").select("a", "b")
 
 
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text", rounds: int = 2) -> DataFrame:
@@ -276,30 +314,16 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_
     wanted = facts.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).checkpoint()
     sets = _sets(texts, wanted, words).checkpoint()
 
-    alike = F.expr(f"100 * least(size, size_b) >= {percent} * greatest(size, size_b) and label != label_b")
-    tested = links = None
-    labels = wanted.select("node", F.col("node").alias("label"))
-    for r in range(rounds + 1):
-        now = shared.join(labels, "node")
-        mixed = now.groupBy("gram").agg(F.min("label").alias("_low"), F.max("label").alias("_high"),
-                                        F.min_by(F.struct("node", "size", "label"), F.xxhash64("node", F.lit(r))).alias("hub")).filter("_low != _high")
-        if r < rounds:
-            pairs = now.join(mixed.select("gram", F.col("hub.node").alias("node_b"), F.col("hub.size").alias("size_b"), F.col("hub.label").alias("label_b")), "gram")
-            pairs = pairs.filter(alike).select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
-        else:
-            left = now.join(mixed.select("gram"), "gram")
-            right = left.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "share", "label")])
-            pairs = left.join(right, "gram").filter(alike & F.expr("node < node_b")).groupBy(F.col("node").alias("a"), F.col("node_b").alias("b")).agg(
-                F.count("*").alias("_n"), F.first(F.least("share", "share_b")).alias("_share")).filter("_n >= _share").select("a", "b")
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        found = _linked(pairs, sets, percent).checkpoint()
-        tested = pairs if tested is None else tested.union(pairs)
+    signatures = _signatures(sets, rounds).checkpoint()
+    alone = wanted.select("node", F.col("node").alias("label"))
+    labels, links = alone, None
+    for turn in range(rounds + 1):
+        pairs = _likely_pairs(signatures, labels, turn, percent) if turn < rounds else _open_pairs(shared, labels, percent)
+        found = _linked(pairs.checkpoint(), sets, percent).checkpoint()
         links = found if links is None else links.union(found)
-        if r < rounds:
-            labels = _merged(labels, found, r).checkpoint()
-    labels = group_links(links)
+        grouped = group_links(links)
+        labels = alone.join(grouped.withColumnRenamed("label", "_group"), "node", "left").select(
+            "node", F.coalesce("_group", "label").alias("label")).checkpoint()
 
     first = facts.filter("size > 0").groupBy("node").agg(F.min("doc_id").alias("_first")).join(labels, "node", "left").withColumn(
         "label", F.coalesce("label", "node")).checkpoint()
