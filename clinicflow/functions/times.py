@@ -12,40 +12,17 @@ TIME_PATTERN = r"^\d{2}:\d{2}:\d{2}(\.\d{1,6})?[+-]\d{2}(:\d{2})?$"
 WHITESPACE = " \t\n\r\f\u000b"
 
 
-def parse_zoned_time(text) -> Column:
-    """Struct ``(valid, hour, micros_of_day, utc_offset_seconds)``; numbers NULL unless valid.
+# How the clean warehouse stores a time.
+STORED_TIME = "struct<micros_of_day:bigint,utc_offset_seconds:int>"
 
-    ``micros_of_day`` is the local time as written; the offset is separate.
-    A NULL input gives a NULL struct.  One pattern check validates the shape;
-    the fields are then read by position and from the runs of digits, which
-    keeps the expression to a single regular-expression match and one
-    extraction per value.
-    """
-    raw = F.col(text) if isinstance(text, str) else text
-    t = F.trim(raw, F.lit(WHITESPACE))
-    shaped = t.rlike(TIME_PATTERN)
-    hh = F.substring(t, 1, 2).cast("int")
-    mm = F.substring(t, 4, 2).cast("int")
-    ss = F.substring(t, 7, 2).cast("int")
-    digits = F.regexp_extract_all(t, F.lit(r"(\d+)"), 1)
-    has_frac = F.substring(t, 9, 1) == F.lit(".")
-    frac = F.when(has_frac, F.try_element_at(digits, F.lit(4)))
-    first_offset = F.when(has_frac, F.lit(5)).otherwise(F.lit(4))
-    off_h = F.try_element_at(digits, first_offset).cast("int")
-    off_m = F.coalesce(F.try_element_at(digits, first_offset + 1).cast("int"), F.lit(0))
-    sign_at = F.when(has_frac, F.length(frac) + 10).otherwise(F.lit(9))
-    sign = F.when(F.substr(t, sign_at, F.lit(1)) == "-", F.lit(-1)).otherwise(F.lit(1))
-    valid = shaped & (hh <= 23) & (mm <= 59) & (ss <= 59)
-    micros = (((hh * 60 + mm) * 60 + ss).cast("long") * 1_000_000
-              + F.coalesce(F.rpad(frac, 6, "0").cast("long"), F.lit(0)))
-    offset = sign * (off_h * 3600 + off_m * 60)
-    checked = F.when(shaped, valid).otherwise(F.lit(False))
-    return F.when(raw.isNull(), F.lit(None)).otherwise(F.struct(
-        checked.alias("valid"),
-        F.when(checked, hh).alias("hour"),
-        F.when(checked, micros).alias("micros_of_day"),
-        F.when(checked, offset).cast("int").alias("utc_offset_seconds"),
-    ))
+
+def zoned_time_text(time: Column) -> Column:
+    """A stored time as text again, such as ``08:30:00.000000-03:00`` (NULL stays NULL)."""
+    micros, offset = time["micros_of_day"], time["utc_offset_seconds"]
+    second, minutes = F.floor(micros / 1_000_000), F.floor(F.abs(offset) / 60)
+    text = F.format_string("%02d:%02d:%02d.%06d%s%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60,
+                           micros % 1_000_000, F.when(offset < 0, "-").otherwise("+"), F.floor(minutes / 60), minutes % 60)
+    return F.when(micros.isNotNull(), text)
 
 
 def is_valid_time(text) -> Column:
@@ -58,8 +35,10 @@ def is_valid_time(text) -> Column:
 
 
 def with_zoned_time(df, column: str, name: str):
-    """Add ``name`` = the parsed struct of ``column`` (as :func:`parse_zoned_time`).
+    """Add ``name`` = struct ``(valid, hour, micros_of_day, utc_offset_seconds)`` of ``column``.
 
+    ``micros_of_day`` is the local time as written; the offset is separate.
+    The numbers are NULL unless the text is valid; NULL text gives a NULL struct.
     The trimmed text and its digit runs are computed in projections of their
     own, so every field of the struct reads them instead of re-running the
     pattern; on large feeds this is several times cheaper than the single

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.dates import valid_dates
 from clinicflow.functions.ratios import percent
+from clinicflow.operators.hot_keys import left_join_hot
 from clinicflow.operators.ranking import top_n
 from clinicflow.schema import PLACEHOLDER_PATIENT
 from clinicflow.warehouse import Warehouse, query
@@ -184,7 +185,7 @@ def price_outlier_lines(wh: Warehouse, factor: float = 3.0) -> DataFrame:
     """
     lines = _lines(wh).filter(F.col("medication_id").isNotNull() & F.col("price").isNotNull())
     medians = lines.groupBy("medication_id").agg(F.median("price").alias("median_price"))
-    j = lines.join(medians, "medication_id")
+    j = left_join_hot(lines, medians, "medication_id")
     far = (F.col("price") > F.col("median_price") * factor) | (F.col("price") < F.col("median_price") / factor)
     return j.filter(far).select("line_id", "prescription_id", "medication_id", "price", "median_price")
 

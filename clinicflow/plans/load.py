@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from clinicflow.operators.merge import read_latest, upsert_latest
 from clinicflow.operators.versions import latest_versions
 from clinicflow.schema import LINKS, TABLES
 from clinicflow.sources.storage import scratch_path, write_partitions
+from clinicflow.sources.tables import table_path
 from clinicflow.warehouse import BROADCAST_ROW_LIMIT, Warehouse, query
 
 # Columns holding zoned time-of-day text, per table.
@@ -133,7 +135,7 @@ LOAD_ORDER = tuple(t for wave in LOAD_WAVES for t in wave)
 
 def _parent_keys(spark: SparkSession, target: str, table: str, column: str,
                  rows: dict[str, int]) -> DataFrame:
-    keys = spark.read.parquet(f"{target}/{table}").select(F.col(column).alias("_pk"))
+    keys = spark.read.parquet(table_path(target, table)).select(F.col(column).alias("_pk"))
     if TABLES[table].fact or rows[table] > BROADCAST_ROW_LIMIT:
         return keys
     return F.broadcast(keys)
@@ -186,28 +188,29 @@ def load_warehouse(wh: Warehouse, target: str) -> DataFrame:
     ``orphan``.  Appointment times are stored as micros of day and offset.
     Unknown scheduled or attended dates are listed as warnings, not removed.
     Rerunning replaces the previous output.  Returns one summary row per table.
+    ``Warehouse.open(spark, target)`` opens the clean tables, for the reports too.
 
-    Each table's rows are tagged in one pass and written once to a staging
-    folder below ``target``; the clean table and the quarantine are then cut
-    from those files, so the joins behind the tags run only once.
+    Each table's rows are tagged once and kept on the executors' disks until the
+    clean table and the quarantine are written.
     """
     spark = wh.spark
     results: dict[str, tuple] = {}
     written: dict[str, int] = {}
 
     def one(table: str) -> tuple:
-        stage = f"{target}/_staging/{table}"
-        _tagged(wh, table, target, written).write.mode("overwrite").parquet(stage)
-        staged = spark.read.parquet(stage)
-        clean = normalize_times(staged.filter(F.col(FAULT).isNull()).drop(FAULT),
-                                TIME_COLUMNS.get(table, ()))
-        clean.write.mode("overwrite").parquet(f"{target}/{table}")
-        (staged.filter(F.col(FAULT).isNotNull()).withColumn("table", F.lit(table))
-         .write.mode("overwrite").parquet(f"{target}/_quarantine/{table}"))
-        counts = staged.agg(F.count_if(F.col(FAULT).isNull()).alias("ok"),
-                            F.count_if(F.col(FAULT).isNotNull()).alias("held")).first()
-        read = wh.rows(table)
-        return table, read, counts["ok"], read - counts["ok"] - counts["held"], counts["held"]
+        held_back = f"{target}/_quarantine/{table}"
+        tagged = _tagged(wh, table, target, written).persist(StorageLevel.DISK_ONLY)
+        try:
+            clean = normalize_times(tagged.filter(F.col(FAULT).isNull()).drop(FAULT),
+                                    TIME_COLUMNS.get(table, ()))
+            clean.write.mode("overwrite").parquet(table_path(target, table))
+            (tagged.filter(F.col(FAULT).isNotNull()).withColumn("table", F.lit(table))
+             .write.mode("overwrite").parquet(held_back))
+        finally:
+            tagged.unpersist()
+        read, ok = wh.rows(table), spark.read.parquet(table_path(target, table)).count()
+        held = spark.read.parquet(held_back).count()
+        return table, read, ok, read - ok - held, held
 
     # Tables of one wave only depend on earlier waves, so their jobs run side by side.
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -223,8 +226,8 @@ def load_warehouse(wh: Warehouse, target: str) -> DataFrame:
 
 
 def _write_date_warnings(spark: SparkSession, target: str, calendar_rows: int) -> None:
-    appts = spark.read.parquet(f"{target}/appointment")
-    cal = spark.read.parquet(f"{target}/calendar_day").select(F.col("date_id").alias("_d"))
+    appts = spark.read.parquet(table_path(target, "appointment"))
+    cal = spark.read.parquet(table_path(target, "calendar_day")).select(F.col("date_id").alias("_d"))
     if calendar_rows <= BROADCAST_ROW_LIMIT:
         cal = F.broadcast(cal)
     frames = []

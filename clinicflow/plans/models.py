@@ -22,6 +22,7 @@ from clinicflow.functions.dates import valid_dates
 from clinicflow.functions.status import status_word
 from clinicflow.functions.times import with_zoned_time
 from clinicflow.operators.grid import densify
+from clinicflow.operators.hot_keys import left_join_hot
 from clinicflow.schema import PLACEHOLDER_PATIENT
 from clinicflow.warehouse import Warehouse, query
 
@@ -50,7 +51,7 @@ def booking_features(wh: Warehouse) -> DataFrame:
         F.min("birth_date_id").alias("birth_date_id"))
     born = dates.select(F.col("date_id").alias("birth_date_id"), F.col("date").alias("born_on"))
     reg = reg.join(born, "birth_date_id", "left").drop("birth_date_id")
-    a = with_zoned_time(a.join(reg, "patient_id", "left"), "scheduled_time", "_time")
+    a = with_zoned_time(left_join_hot(a, reg, "patient_id"), "scheduled_time", "_time")
     wait = F.datediff("sch_on", "req_on")
     age = F.floor(F.datediff("sch_on", "born_on") / F.lit(365.25))
     return a.select(

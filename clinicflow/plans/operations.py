@@ -56,10 +56,12 @@ def attendance_cube(wh: Warehouse) -> DataFrame:
                                  "scheduled_date_id", "status"])
     cal = wh.dim("calendar_day").select(F.col("date_id").alias("scheduled_date_id"), "year")
     a = _with_specialty(a, wh, "left").join(cal, "scheduled_date_id", "left")
-    return (a.cube("specialty_id", "facility_id", "year")
+    # The cube repeats its input for every subtotal, so it is built from counts, not from bookings.
+    counts = a.groupBy("specialty_id", "facility_id", "year").agg(
+        F.count(F.lit(1)).alias("_booked"), F.count_if(is_class("atendido")).alias("_attended"))
+    return (counts.cube("specialty_id", "facility_id", "year")
             .agg(F.grouping_id().cast("int").alias("level"),
-                 F.count(F.lit(1)).alias("appointments"),
-                 F.count_if(is_class("atendido")).alias("attended"))
+                 F.sum("_booked").alias("appointments"), F.sum("_attended").alias("attended"))
             .select("level", "specialty_id", "facility_id", "year", "appointments", "attended"))
 
 

@@ -3,7 +3,8 @@
 The file's own schema is compared with the declaration before any row is
 read, so a renamed, missing, extra or retyped column fails the load instead of
 turning into silent NULLs.  Files written under the relational export's column
-names are accepted and renamed.
+names are accepted and renamed, and times that the clean warehouse stores as
+numbers are read as text again.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinicflow.functions.times import STORED_TIME, zoned_time_text
 from clinicflow.schema import TABLES, TableSpec
 
 
@@ -23,6 +25,10 @@ def table_path(root: str, table: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{table}.{fmt}"
 
 
+def _is_stored_time(stored: T.DataType, declared: T.DataType) -> bool:
+    return declared == T.StringType() and stored.simpleString() == STORED_TIME
+
+
 def _check(spec: TableSpec, stored: T.StructType) -> list[tuple[str, str]]:
     """Pairs of (stored name, declared name), or SchemaMismatch."""
     declared = dict(spec.columns)
@@ -31,7 +37,7 @@ def _check(spec: TableSpec, stored: T.StructType) -> list[tuple[str, str]]:
         ours = spec.aliases.get(f.name, f.name)
         if ours not in declared:
             problems.append(f"unexpected column {f.name!r}")
-        elif f.dataType != declared[ours]:
+        elif f.dataType != declared[ours] and not _is_stored_time(f.dataType, declared[ours]):
             problems.append(f"{f.name!r} is {f.dataType.simpleString()}, "
                             f"declared {declared[ours].simpleString()}")
         else:
@@ -51,11 +57,11 @@ def read_declared(spark: SparkSession, path: str, table: str, fmt: str = "parque
     stored = spark.read.format(fmt).load(path).schema
     pairs = dict(_check(spec, stored))
     by_ours = {ours: stored_name for stored_name, ours in pairs.items()}
-    read_schema = T.StructType(
-        [T.StructField(by_ours[c], t, True) for c, t in spec.columns])
+    read_schema = T.StructType([T.StructField(by_ours[c], stored[by_ours[c]].dataType, True) for c in spec.column_names])
     reader = spark.readStream if stream else spark.read
     df = reader.schema(read_schema).format(fmt).load(path)
-    return df.select([F.col(by_ours[c]).alias(c) for c in spec.column_names])
+    return df.select([(zoned_time_text(F.col(by_ours[c])) if _is_stored_time(df.schema[by_ours[c]].dataType, t)
+                       else F.col(by_ours[c])).alias(c) for c, t in spec.columns])
 
 
 def load_table(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame:

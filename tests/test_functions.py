@@ -8,7 +8,7 @@ from clinicflow.functions.dates import is_valid_date, lenient_date
 from clinicflow.functions.ratios import percent, safe_ratio
 from clinicflow.functions.status import status_class
 from clinicflow.functions.text import normalize_name
-from clinicflow.functions.times import parse_zoned_time
+from clinicflow.functions.times import with_zoned_time
 from clinicflow.operators.periods import period_to_date
 
 
@@ -60,7 +60,7 @@ def test_zoned_time_parsing(spark):
     texts = ["08:30:00-03", "23:59:59.5+05:30", None, " 10:05:07.5+00:00 ", "8.30", "24:10:00-03",
              "sin dato", "", "10:47:12.250000-03", "12:00:60-03", "12:60:00+00"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = [r[0] for r in df.select(parse_zoned_time("t")).collect()]
+    got = [r[0] for r in with_zoned_time(df, "t", "parsed").select("parsed").collect()]
     assert (got[0]["micros_of_day"], got[0]["utc_offset_seconds"]) == (30600000000, -10800)
     assert (got[1]["micros_of_day"], got[1]["utc_offset_seconds"]) == (86399500000, 19800)
     assert got[2] is None

@@ -111,15 +111,56 @@ def test_warehouse_load_balances_and_is_clean(spark, data_root, scratch_dir):
     assert set(summary) == set(TABLES)
     for t, r in summary.items():
         assert r["rows_read"] == r["rows_written"] + r["rows_collapsed"] + r["rows_quarantined"], t
-        clean = spark.read.parquet(f"{target}/{t}")
+        clean = spark.read.parquet(f"{target}/{t}.parquet")
         key = TABLES[t].key
         assert clean.groupBy(key).count().filter("count > 1").count() == 0, t
-    appt = spark.read.parquet(f"{target}/appointment")
+    appt = spark.read.parquet(f"{target}/appointment.parquet")
     assert dict(appt.dtypes)["scheduled_time"].startswith("struct")
     # A second run replaces the first.
     again = {r["table"]: r["rows_written"] for r in load.load_warehouse(wh, target).collect()}
     assert again == {t: r["rows_written"] for t, r in summary.items()}
-    assert spark.read.parquet(f"{target}/appointment").count() == summary["appointment"]["rows_written"]
+    assert spark.read.parquet(f"{target}/appointment.parquet").count() == summary["appointment"]["rows_written"]
+
+
+def test_clean_warehouse_names_each_fault_and_feeds_the_reports(spark, scratch_dir):
+    from clinicflow.plans.reports import REPORTS
+
+    # Rows made up for the test, some with one fault each.
+    at = dt.datetime(2024, 1, 1)
+    good = (1, 1, 1, 1, 10, 11, 10, None, 1, "Atendido", "08:30:00-03", "08:40:00.5+05:30", at)
+    rows = {
+        "locality": [(1, "Norte", "1000")],
+        "calendar_day": [(10, 1, 1, 2024), (11, 2, 1, 2024)],
+        "specialty": [(1, "CARDIOLOGIA")],
+        "cancellation_reason": [(1, "Lluvia")],
+        "medication": [(1, "A", 100), (2, "B", 5), (2, "C", 5)],
+        "facility": [(1, 1, "Hospital")],
+        "doctor_specialty": [(1, 1, 1)],
+        "patient": [(1, 1, "Ana", "Paz", 10, True)],
+        "prescription": [(1, 10)],
+        "prescription_line": [(1, 1, 1, 90), (2, 1, 2, 5)],
+        "payment": [(1, 1, 11, 50)],
+        "appointment": [good, (2, *good[1:4], 999, *good[5:]), (3, *good[1:10], "99:00:00-03", *good[11:]), (4, 77, *good[2:])],
+    }
+    raw = Warehouse.from_frames(spark, {t: spark.createDataFrame(r, TABLES[t].struct) for t, r in rows.items()})
+    target = os.path.join(scratch_dir, "clean")
+    load.load_warehouse(raw, target)
+
+    held = {}
+    for t in TABLES:
+        for r in spark.read.parquet(f"{target}/_quarantine/{t}").collect():
+            held.setdefault((r["table"], r["quarantine_reason"]), []).append(r[0])
+    assert held == {("medication", "key_conflict"): [2, 2], ("prescription_line", "orphan"): [2],
+                    ("appointment", "bad_value"): [3], ("appointment", "orphan"): [4]}
+    assert [tuple(r) for r in spark.read.parquet(f"{target}/_warnings/unknown_dates").collect()] == [(2, "scheduled_date_id", 999)]
+    assert not os.path.exists(f"{target}/_staging")
+
+    clean = Warehouse.open(spark, target)
+    first = clean.appointment.filter("appointment_id = 1").first()
+    assert (first["scheduled_time"], first["attended_time"]) == ("08:30:00.000000-03:00", "08:40:00.500000+05:30")
+    for report in REPORTS:
+        report(clean).collect()
+    assert clean.appointment.count() == 2
 
 
 def test_current_state_merge_is_idempotent_and_keeps_newest(spark, scratch_dir):
