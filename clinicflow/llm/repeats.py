@@ -140,7 +140,7 @@ def _shared_samples(rows: DataFrame, buckets: int) -> DataFrame:
         keep = np.flatnonzero(shared | (low != high))
         return pd.DataFrame([(d, key[r].tobytes()) for d, r in _by_document(doc, keep)], columns=["doc", "grams"])
 
-    dealt = rows.mapInArrow(deal, "bucket long, key binary, doc binary, shared binary")
+    dealt = rows.select("doc", "text").mapInArrow(deal, "bucket long, key binary, doc binary, shared binary")
     return dealt.groupBy("bucket").applyInPandas(meet, "doc long, grams binary")
 
 
@@ -222,7 +222,7 @@ def _repeated_strings(rows: DataFrame, shared: DataFrame, buckets: int) -> DataF
                             columns=["doc", "at", "starts"])
 
     grams = shared.groupBy("doc").agg(F.collect_list("grams").alias("grams"))
-    dealt = rows.join(grams, "doc").select("doc", "text", "grams").mapInArrow(
+    dealt = rows.join(grams, "doc").select("doc", "text", "grams", *rows.columns[2:]).mapInArrow(
         deal, "bucket long, doc binary, at binary, starts binary, settled binary, around binary")
     return dealt.groupBy("bucket").applyInPandas(meet, "doc long, at binary, starts binary")
 
@@ -233,11 +233,13 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
 
     Returns the documents with ``n_bytes``, ``n_removed``, ``n_spans`` (maximal cut runs) and ``kept``, the
     other bytes joined; with ``as_text`` it is a string without characters that were cut in part.
-    Columns named in ``carry`` are returned as well; ids must then be unique and not null.
+    Columns named in ``carry`` are returned as well.
     Strings are judged on the whole input, not on what is left of it.  A null text counts as
     empty.  Rows that share an id count as one document; those without an id stay whole.
     """
-    rows = documents.select(F.col(doc_id).cast("long").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
+    more = [F.struct(*carry).alias("more")] if carry else []
+    rows = documents.select(F.col(doc_id).cast("long").alias("doc"), F.coalesce(text, F.lit("")).alias("text"), *more)
+    extra = rows.columns[2:]
     # Both joins with the texts take the same rows, so Spark deals these out only once.
     named = rows.filter("doc is not null")
     total = named.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
@@ -263,13 +265,14 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
                 out.append((len(raw), int(gone.sum()), runs, kept.decode("utf-8", "ignore") if as_text else kept))
             columns = list(zip(*out, strict=True)) or [[]] * 4
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string() if as_text else pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds)], names=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds), *batch.columns[3:]],
+                                             names=["doc", "n_bytes", "n_removed", "n_spans", "kept", *extra])
 
     hits = found.groupBy("doc").agg(F.collect_list(F.struct("at", "starts")).alias("hits"))
     kind = "string" if as_text else "binary"
     nameless = rows.filter("doc is null").withColumn("hits", F.lit(None).cast(hits.schema["hits"].dataType))
-    kept = named.join(hits, "doc", "left").select("doc", "text", "hits").union(nameless).mapInArrow(
-        cut, f"doc long, n_bytes long, n_removed long, n_spans long, kept {kind}")
-    if carry:
-        kept = kept.join(documents.select(F.col(doc_id).cast("long").alias("doc"), *carry), "doc")
-    return kept.withColumnRenamed("doc", doc_id)
+    columns = ["doc", "text", "hits", *extra]
+    carried = "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in extra)
+    kept = named.join(hits, "doc", "left").select(columns).union(nameless.select(columns)).mapInArrow(
+        cut, f"doc long, n_bytes long, n_removed long, n_spans long, kept {kind}{carried}")
+    return kept.select(F.col("doc").alias(doc_id), "n_bytes", "n_removed", "n_spans", "kept", *[F.col("more")[c].alias(c) for c in carry])

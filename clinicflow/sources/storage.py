@@ -45,3 +45,19 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str
     (df.write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).save(path))
+
+
+def number_rows(stored: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: each row's place, from 0, in a table as read from its files.
+
+    Files count in the order of their names, so the numbers are the same on every read and follow
+    the order in which a sorted table was written.
+    """
+    meta = stored.metadataColumn("_metadata")
+    placed = stored.withColumns({"_file": meta["file_path"], "_index": meta["row_index"]})
+    start, starts = 0, []
+    for file, n in sorted(map(tuple, placed.groupBy("_file").agg(F.max("_index") + 1).collect())):
+        starts.append((file, start))
+        start += n
+    files = stored.sparkSession.createDataFrame(starts, "_file string, _start long")
+    return placed.join(F.broadcast(files), "_file").withColumn(out, F.col("_start") + F.col("_index")).drop("_file", "_index", "_start")

@@ -16,32 +16,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm import mixing, outliers, packing, repeats, similar
-from clinicflow.sources.storage import scratch_path
+from clinicflow.sources.storage import number_rows, scratch_path
 
 
 def drop_outliers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    rejected = outliers.judge_quality(docs).filter("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(docs, "_row")
+    rejected = outliers.judge_quality(rows, doc_id="_row").filter("not kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(rejected, "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group that shares four fifths of its five-word shingles."""
-    others = similar.similar_groups(docs).filter("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group that shares four fifths of its five-word shingles.
+
+    Of rows that share this id one stays; a row without an id stays only if its whole group has none.
+    """
+    rows = number_rows(docs, "_row")
+    groups = similar.similar_groups(rows, doc_id="_row").select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that earlier ones have; those with nothing left go."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    kept = repeats.remove_repeats(docs, as_text=True, carry=others).filter("kept != ''")
+    """Documents without the passages that earlier ones have; those with nothing left go.
+
+    Documents without an id come after all others, in stored order.
+    """
+    last, nameless = docs.agg(F.max("doc_id"), F.count_if(F.col("doc_id").isNull())).first()
+    rows = docs.withColumn("_order", F.col("doc_id"))
+    if nameless:
+        after = F.try_add(F.lit(last or 0).cast("long"), F.col("_row") + 1)
+        rows = number_rows(docs, "_row").withColumn("_order", F.coalesce("doc_id", after))
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    kept = repeats.remove_repeats(rows, doc_id="_order", as_text=True, carry=others).filter("kept != ''")
     return kept.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, stored in the order in which the sources keep to their target weights."""
-    slots = mixing.mix_sources(docs).select("doc_id", "slot")
-    return docs.join(slots, "doc_id").repartitionByRange("slot", "doc_id").sortWithinPartitions("slot", "doc_id").select(docs.columns)
+    rows = number_rows(docs, "_row")
+    slots = mixing.mix_sources(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), "slot")
+    return rows.join(slots, "_row").repartitionByRange("slot", "_row").sortWithinPartitions("slot", "_row").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
