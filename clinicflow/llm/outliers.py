@@ -109,8 +109,9 @@ def robust_distance(rows: DataFrame, groups: Sequence[str], spread: dict[str, fl
     ``spread`` names the statistics (doubles, not null) and the least standard deviation of each.
     Concentration starts from medians and quartile ranges; every step keeps the ``support`` share
     of a group nearest to the last estimate and takes mean and covariance anew, over all rows.
-    Groups of under ``least`` rows are judged with the others that share ``groups[0]``, and when
-    those are too few too, with all rows; with under ``least`` rows in all, the distance is 0.
+    Groups of under ``least`` rows are compared with all rows that share ``groups[0]``, large groups'
+    included, and when those are too few too, with all rows; with under ``least`` rows in all, the
+    distance is 0.
     A null in a group column is a value like any other.
     """
     checkpoint_dir(rows.sparkSession)
@@ -121,10 +122,18 @@ def robust_distance(rows: DataFrame, groups: Sequence[str], spread: dict[str, fl
 
     sizes = rows.groupBy(fine.alias("_fine"), coarse.alias("_coarse")).agg(F.count("*").alias("_n")).checkpoint()
     wide = sizes.groupBy("_coarse").agg(F.sum("_n").alias("_wide"))
-    pick = sizes.join(wide, "_coarse").select("_fine", F.when(F.col("_n") >= least, F.col("_fine"))
-                                             .when(F.col("_wide") >= least, F.col("_coarse"))
-                                             .otherwise("").alias("_group"))
-    rows = rows.withColumn("_fine", fine).join(pick, "_fine").drop("_fine").checkpoint()
+    judged = sizes.join(wide, "_coarse").select("_fine", "_coarse", F.when(F.col("_n") >= least, F.col("_fine"))
+                                                .when(F.col("_wide") >= least, F.col("_coarse"))
+                                                .otherwise("").alias("_group")).checkpoint()
+    # An estimate is made from every row that it covers, also from those that are judged by their own group.
+    levels = judged.select("_fine", F.explode(F.array_distinct(F.array("_fine", "_coarse", F.lit("")))).alias("_group"))
+    covers = levels.join(judged.select("_group").distinct(), "_group").checkpoint()
+    rows = rows.withColumn("_fine", fine).checkpoint()
+
+    def beside(estimate: DataFrame) -> DataFrame:
+        """Every row once for each estimate that covers it; rows meet them by their own group, so a wide one is no hot key."""
+        found = covers.join(estimate, "_group").groupBy("_fine").agg(F.collect_list(F.struct(*estimate.columns)).alias("_all"))
+        return rows.join(found, "_fine").select(*stats, F.inline("_all"))
 
     def estimates(batches):
         for pdf in batches:
@@ -141,19 +150,20 @@ def robust_distance(rows: DataFrame, groups: Sequence[str], spread: dict[str, fl
 
     quartile = [F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(f"_{i}") for i, c in enumerate(stats)]
     scale = [F.greatest((F.col(f"_{i}")[2] - F.col(f"_{i}")[0]) / 1.349, F.lit(s)) for i, s in enumerate(spread.values())]
-    now = rows.groupBy("_group").agg(F.count("*").alias("n"), *quartile).filter(F.col("n") >= least).select(
+    members = rows.join(covers.groupBy("_fine").agg(F.collect_list("_group").alias("_all")), "_fine").select(*stats, F.explode("_all").alias("_group"))
+    now = members.groupBy("_group").agg(F.count("*").alias("n"), *quartile).filter(F.col("n") >= least).select(
         "_group", F.array(*[F.col(f"_{i}")[1] for i in range(p)]).alias("centre"),
         F.array(*[1 / scale[i] if i == j else F.lit(0.0) for i in range(p) for j in range(p)]).alias("whiten")).checkpoint()
     for _ in range(steps):
-        near = rows.join(now, "_group").select("_group", *stats, _distance(stats).alias("_d"))
-        limit = near.groupBy("_group").agg(F.percentile_approx("_d", support).alias("_limit"))
-        bulk = near.join(limit, "_group").filter("_d <= _limit")
+        limit = beside(now).groupBy("_group").agg(F.percentile_approx(_distance(stats), support).alias("_limit"))
+        bulk = beside(now.join(limit, "_group")).filter(_distance(stats) <= F.col("_limit"))
         now = bulk.groupBy("_group").agg(
             F.count("*").alias("n"), F.array(*[F.sum(c) for c in stats]).alias("sums"),
             F.array(*[F.sum(F.col(a) * F.col(b)) for a in stats for b in stats]).alias("squares"),
         ).mapInPandas(estimates, "_group string, centre array<double>, whiten array<double>").checkpoint()
-    return rows.join(now, "_group", "left").withColumn("distance2", F.coalesce(_distance(stats), F.lit(0.0))).drop(
-        "_group", "centre", "whiten")
+    own = judged.join(now, "_group").select("_fine", "centre", "whiten")
+    return rows.join(own, "_fine", "left").withColumn("distance2", F.coalesce(_distance(stats), F.lit(0.0))).drop(
+        "_fine", "centre", "whiten")
 
 
 def judge_quality(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",

@@ -82,6 +82,16 @@ def test_outliers_are_found_in_their_own_group(spark):
     assert limit == pytest.approx(13.8155, abs=1e-3)
 
 
+def test_small_groups_are_compared_with_large_ones(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, "en", "large" if i < 1000 else "small", float(x)) for i, x in enumerate(rng.normal(size=1100))]
+    rows += [(-1, "en", "small", 50.0), (-2, "de", "rare", 50.0), (-3, None, None, 50.0)]
+    df = spark.createDataFrame(rows, "id long, lang string, source string, x double")
+    found = {r["id"]: r["distance2"] for r in outliers.robust_distance(df, ("lang", "source"), {"x": 0.01}).collect()}
+    assert len(found) == len(rows) and min(found[-1], found[-2], found[-3]) > 1000
+    assert np.mean([found[i] > 10.83 for i in range(1000, 1100)]) < 0.05 and max(found[i] for i in range(1000, 1100)) > 0
+
+
 def test_quality_of_few_or_no_documents(documents, nothing, rows):
     found = by_id(outliers.judge_quality(documents))
     assert len(found) == len(rows) and not found[0]["kept"] and found[0]["base_failed"]
