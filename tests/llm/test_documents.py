@@ -192,17 +192,23 @@ def test_repeats_match_a_search_for_every_string(documents, nothing, rows):
     assert len(texts) == len(rows) and {r["bucket"] for r in texts} == {"b"}
 
 
-def test_frame_keeps_every_source_within_one_block():
-    parts = mixing.whole_parts({"a": 5.0, "b": 3.0, "c": 1.5, "d": 0.1}, 500)
-    order, length = mixing.frame_order(parts), sum(parts.values())
-    for name, part in parts.items():
-        assert order.count(name) == part
-        ahead = np.cumsum([s == name for s in order]) - np.arange(1, length + 1) * part / length
-        assert abs(ahead).max() < 1
+@pytest.mark.parametrize("weights", [
+    {"a": 5.0, "b": 3.0, "c": 1.5, "d": 0.1}, {"a": 2**0.5, "b": 1.0, "c": 0.0317}, {"a": 900.0, **{f"s{i}": 0.7 for i in range(3000)}}])
+def test_mix_keeps_every_source_within_one_block(weights):
+    total, length = sum(weights.values()), 100_000
+    schedule = mixing.Schedule({k: int(length * w / total) + 2 for k, w in weights.items()}, weights)
+    source = np.repeat(np.arange(len(weights)), [round(schedule.flows[i][1][-1]) for i in range(len(weights))])
+    block = np.concatenate([np.arange(n) for n in np.bincount(source)])
+    slots = schedule.slots(source, block)
+    assert (np.sort(slots) == np.arange(len(slots))).all()
+    share = np.array([weights[k] for k in schedule.sources])[source] / total
+    early = slots < length * 0.9  # all sources last until then
+    # Just before a block a source is furthest behind, just after it furthest ahead.
+    assert (slots * share - block)[early].max() < 1 and (block + 1 - (slots + 1) * share)[early].max() < 1
 
 
 def test_mix_places_every_document(documents, nothing, rows):
-    found = mixing.mix_sources(documents, {"s": 3.0}, block=500, frame=10).toPandas()
+    found = mixing.mix_sources(documents, {"s": 3.0}, block=500).toPandas()
     assert sorted(found["doc_id"]) == sorted(r[0] for r in rows)
     assert found.groupby("slot")["source"].nunique(dropna=False).max() == 1
     assert found.groupby(["source", "block"], dropna=False)["slot"].nunique().max() == 1
