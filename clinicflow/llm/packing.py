@@ -170,11 +170,52 @@ def pack_pieces(pieces: DataFrame, window: int = 2048, unit: int = 8) -> DataFra
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).drop("_bin", "_one", "_number", "_slot")
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, window: int = 2048, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def pack_in_order(pieces: DataFrame, window: int = 2048, unit: int = 8, stretch: int = 8192) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces so that the sequences follow the documents' order.
+
+    ``doc_id`` numbers the documents in that order.  Every ``stretch`` of numbers fills sequences of
+    its own, which count by the mean place of their pieces, after those of the stretch before.
+    """
+    checkpoint_dir(pieces.sparkSession)
+    units = window // unit
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["doc_id", "start"], ignore_index=True)
+        size = -(-pdf["length"].to_numpy() // unit)
+        slots, base = [], 0  # by size, time in the stretch, sequence and slot
+        for turn, (sizes, times) in enumerate(plan_windows(np.bincount(size, minlength=units + 1)[1:])):
+            # The repeats of a combination are spread over the stretch, each one's first by a golden section.
+            when = (np.arange(times) + turn * 0.6180339887 % 1) / times
+            slots += [np.stack([np.full(times, n), when, base + np.arange(times), np.full(times, k)]) for k, n in enumerate(sizes)]
+            base += times
+        wanted = np.concatenate(slots, axis=1)
+        wanted = wanted[:, np.lexsort(wanted[::-1])].astype(np.int64)
+        sequence, slot = np.zeros((2, len(pdf)), np.int64)
+        rows = np.argsort(size, kind="stable")
+        sequence[rows], slot[rows] = wanted[2], wanted[3]
+        place = np.bincount(sequence, np.arange(len(pdf))) / np.bincount(sequence)
+        pdf["sequence_id"] = np.argsort(np.argsort(place, kind="stable"))[sequence]
+        pdf = pdf.iloc[np.lexsort((slot, pdf["sequence_id"]))]
+        return pdf.assign(offset=pdf.groupby("sequence_id")["length"].cumsum() - pdf["length"])
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema) + ", _stretch long"
+    packed = pieces.withColumn("_stretch", F.floor(F.col("doc_id") / stretch)).groupBy("_stretch").applyInPandas(
+        run, f"{kinds}, sequence_id long, offset long").checkpoint()
+    start, starts = 0, []
+    for key, n in sorted(map(tuple, packed.groupBy("_stretch").agg(F.max("sequence_id") + 1).collect())):
+        starts.append((key, start))
+        start += n
+    first = pieces.sparkSession.createDataFrame(starts, "_stretch long, _first long")
+    return packed.join(F.broadcast(first), "_stretch").withColumn("sequence_id", F.col("sequence_id") + F.col("_first")).drop("_stretch", "_first")
+
+
+def pack_documents(documents: DataFrame, tokenizer_path: str, window: int = 2048, doc_id: str = "doc_id", text: str = "text",
+                   in_order: bool = False) -> DataFrame:
     """Every document's pieces with their place in the packed sequences.
 
     An empty table gives no rows.  Ids of documents must be unique; ties in length are broken by
-    a hash of the id.
+    a hash of the id.  With ``in_order`` ids are numbers from 0 on, and the sequences follow them.
     """
     checkpoint_dir(documents.sparkSession)
-    return pack_pieces(window_pieces(documents, tokenizer_path, window, doc_id=doc_id, text=text).checkpoint(), window)
+    pieces = window_pieces(documents, tokenizer_path, window, doc_id=doc_id, text=text).checkpoint()
+    return pack_in_order(pieces, window) if in_order else pack_pieces(pieces, window)

@@ -61,8 +61,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every piece of every document with its place in sequences of 2,048 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Every piece of every document with its place in sequences of 2,048 tokens, which follow the stored order."""
+    rows = number_rows(docs, "_row")
+    packed = packing.pack_documents(rows, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), doc_id="_row", in_order=True)
+    columns = ["doc_id", *packed.columns[1:]]
+    return packed.withColumnRenamed("doc_id", "_row").join(rows.select("_row", "doc_id"), "_row").select(columns)
 
 
 STAGES = [

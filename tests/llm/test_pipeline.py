@@ -5,6 +5,8 @@ import random
 import pytest
 
 import corpus_pipeline
+from clinicflow.llm import packing
+from clinicflow.sources.storage import number_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -48,3 +50,24 @@ def test_passages_are_cut_from_documents_without_an_id(spark, stored):
     passage = made_up_text(rng)
     docs = stored([(7, passage, "en", "s", 0), (None, f"own words {passage}", "en", "s", 0)])
     assert {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()} == {7: passage, None: "own words "}
+
+
+def test_sequences_follow_the_stored_order(spark, stored):
+    rng = random.Random(6)
+    docs = stored([(rng.randrange(10**9), made_up_text(rng, rng.randint(5, 300)), "en", "s", 0) for _ in range(300)] + [(None, "a", None, None, 1)] * 2)
+    place = {r["doc_id"]: r["place"] for r in number_rows(docs, "place").collect()}
+    found = corpus_pipeline.pack(spark, docs, "").toPandas()
+    assert len(found) >= 302 and found["doc_id"].isna().sum() == 2
+    known = found.dropna(subset="doc_id")
+    assert known["doc_id"].map(place).corr(known["sequence_id"]) > 0.5
+
+
+def test_stretches_are_packed_one_after_another(spark):
+    rng = random.Random(7)
+    pieces = spark.createDataFrame([(i, 0, rng.randint(1, 64)) for i in range(500)], "doc_id long, start long, length long")
+    found = packing.pack_in_order(pieces, window=64, stretch=100).toPandas()
+    assert sorted(found["doc_id"]) == list(range(500)) and set(found["sequence_id"]) == set(range(found["sequence_id"].max() + 1))
+    ranges = found.groupby(found["doc_id"] // 100)["sequence_id"].agg(["min", "max"])
+    assert (ranges["min"].to_numpy()[1:] == ranges["max"].to_numpy()[:-1] + 1).all()
+    for _, sequence in found.sort_values("offset").groupby("sequence_id"):
+        assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum()[:-1]] and sequence["length"].sum() <= 64
