@@ -66,6 +66,8 @@ def samples(buf: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _split(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
     """(bucket, indices) of the keys, dealt by their value."""
+    if not len(keys):  # short texts have no samples
+        return
     bucket = (keys % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     found, start = np.unique(bucket[order], return_index=True)
@@ -184,10 +186,11 @@ def _seen_before(around: np.ndarray, starts: np.ndarray, doc: np.ndarray) -> np.
 
 
 def _repeated_strings(rows: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
-    """``doc``, ``at`` and ``starts``: by sample, which 50-byte strings around it a smaller document has."""
+    """``doc``, ``at`` (with the text's version above 32 bits) and ``starts``: by sample, which 50-byte strings around it a smaller document has."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, grams, parts = batch.column(0).to_numpy(), batch.column(2).to_pylist(), []
+            versions = batch.column(3).to_numpy() << 32  # a text has under 2**32 bytes
             for row, buf, off in tb.slices(batch.column(1)):
                 at, key = samples(buf, off)
                 text = np.searchsorted(off, at, "right") - 1
@@ -196,7 +199,7 @@ def _repeated_strings(rows: DataFrame, shared: DataFrame, buckets: int) -> DataF
                 keep = np.isin(_short(key, buckets) | (text << 32), wanted)
                 at, key, text = at[keep], key[keep], text[keep]
                 around, before, after = _surroundings(buf, off, at)
-                parts.append((key, ids[row + text], at - off[text], _starts(before, after), around))
+                parts.append((key, ids[row + text], at - off[text] + versions[row + text], _starts(before, after), around))
                 if len(parts) == 4:  # some megabytes of text at a time
                     yield settle(parts)
                     parts = []
@@ -222,7 +225,7 @@ def _repeated_strings(rows: DataFrame, shared: DataFrame, buckets: int) -> DataF
                             columns=["doc", "at", "starts"])
 
     grams = shared.groupBy("doc").agg(F.collect_list("grams").alias("grams"))
-    dealt = rows.join(grams, "doc").select("doc", "text", "grams", *rows.columns[2:]).mapInArrow(
+    dealt = rows.join(grams, "doc").select("doc", "text", "grams", "version", *[c for c in rows.columns[2:] if c != "version"]).mapInArrow(
         deal, "bucket long, doc binary, at binary, starts binary, settled binary, around binary")
     return dealt.groupBy("bucket").applyInPandas(meet, "doc long, at binary, starts binary")
 
@@ -235,13 +238,20 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     other bytes joined; with ``as_text`` it is a string without characters that were cut in part.
     Columns named in ``carry`` are returned as well.
     Strings are judged on the whole input, not on what is left of it.  A null text counts as
-    empty.  Rows that share an id count as one document; those without an id stay whole.
+    empty.  Rows that share an id are cut each by its own text, but none is earlier than the others; those
+    without an id stay whole.
     """
     more = [F.struct(*carry).alias("more")] if carry else []
     rows = documents.select(F.col(doc_id).cast("long").alias("doc"), F.coalesce(text, F.lit("")).alias("text"), *more)
     extra = rows.columns[2:]
     # Both joins with the texts take the same rows, so Spark deals these out only once.
-    named = rows.filter("doc is not null")
+    named = rows.filter("doc is not null").withColumn("version", F.lit(0).cast("long"))
+    # Places in texts that share an id are told apart by the text's number among them.
+    kind_of_text = F.xxhash64("text")
+    if not named.groupBy("doc").agg((F.min(kind_of_text) != F.max(kind_of_text)).alias("differ")).filter("differ").isEmpty():
+        texts = named.groupBy("doc").agg(F.array_sort(F.collect_set(kind_of_text)).alias("texts")).filter("size(texts) > 1")
+        named = named.join(texts, "doc", "left").withColumn(
+            "version", F.coalesce(F.array_position("texts", kind_of_text), F.lit(0)).cast("long")).drop("texts")
     total = named.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(64, total >> 26)
     found = _repeated_strings(named, _shared_samples(named, buckets), buckets)
@@ -249,11 +259,13 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for raw, hits in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            for raw, hits, version in zip(batch.column(1).cast(pa.binary()).to_pylist(), *(c.to_pylist() for c in batch.columns[2:4]), strict=True):
                 if not hits:
                     out.append((len(raw), 0, 0, raw.decode() if as_text else raw))
                     continue
                 at, starts = (np.frombuffer(b"".join(h[c] for h in hits), t) for c, t in (("at", np.int64), ("starts", np.uint64)))
+                own = at >> 32 == version
+                at, starts = at[own] & 0xFFFFFFFF, starts[own]
                 edge = np.zeros(len(raw) + 1, np.int64)
                 for n in range(REACH + 1):
                     begin = at[(starts >> np.uint64(n)) & np.uint64(1) == 1] - n
@@ -265,13 +277,13 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
                 out.append((len(raw), int(gone.sum()), runs, kept.decode("utf-8", "ignore") if as_text else kept))
             columns = list(zip(*out, strict=True)) or [[]] * 4
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string() if as_text else pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds), *batch.columns[3:]],
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns, kinds), *batch.columns[4:]],
                                              names=["doc", "n_bytes", "n_removed", "n_spans", "kept", *extra])
 
     hits = found.groupBy("doc").agg(F.collect_list(F.struct("at", "starts")).alias("hits"))
     kind = "string" if as_text else "binary"
-    nameless = rows.filter("doc is null").withColumn("hits", F.lit(None).cast(hits.schema["hits"].dataType))
-    columns = ["doc", "text", "hits", *extra]
+    nameless = rows.filter("doc is null").withColumns({"hits": F.lit(None).cast(hits.schema["hits"].dataType), "version": F.lit(0).cast("long")})
+    columns = ["doc", "text", "hits", "version", *extra]
     carried = "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in extra)
     kept = named.join(hits, "doc", "left").select(columns).union(nameless.select(columns)).mapInArrow(
         cut, f"doc long, n_bytes long, n_removed long, n_spans long, kept {kind}{carried}")

@@ -192,6 +192,14 @@ def test_repeats_match_a_search_for_every_string(documents, nothing, rows):
     assert len(texts) == len(rows) and {r["bucket"] for r in texts} == {"b"}
 
 
+def test_texts_that_share_an_id_are_cut_each_by_its_own_places(spark):
+    rng = random.Random(8)
+    passage, other = ("".join(rng.choice("abcdefgh") for _ in range(n)) for n in (200, 300))
+    texts = [(1, passage), (2, "x" * 9 + other + passage), (2, other), (2, "short"), (2, passage + "!")]
+    found = repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string"), as_text=True).collect()
+    assert sorted(r["kept"] for r in found) == sorted([passage, "x" * 9 + other, other, "short", "!"])
+
+
 @pytest.mark.parametrize("weights", [
     {"a": 5.0, "b": 3.0, "c": 1.5, "d": 0.1}, {"a": 2**0.5, "b": 1.0, "c": 0.0317}, {"a": 900.0, **{f"s{i}": 0.7 for i in range(3000)}}])
 def test_mix_keeps_every_source_within_one_block(weights):
