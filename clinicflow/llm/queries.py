@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm import mixing, neighbours, outliers, packing, page_text, repeats, similar, token_counts, toxicity
+from clinicflow.llm import (
+    infill, language_model, manifest, mixing, neighbours, outliers, packing, page_text, repeats, similar, token_counts, toxicity)
 from clinicflow.llm.sample_pages import labelled_pages
 
 
@@ -66,3 +68,35 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: 85 percent of four-word shingles in common."""
     return similar.similar_groups(_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut into prefix, middle and suffix, as digests of the new text and of the one restored from it."""
+    out = infill.fill_in_middle(_table(spark, folder, "documents"))
+    again = infill.restored(F.col("output"), F.col("form"))
+    return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(again, 256).alias("restored_sha256"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a trigram model of six sevenths of them."""
+    train = F.crc32(F.col("doc_id").cast("string")) % 7 != 2
+    scored = language_model.score_texts(_table(spark, folder, "documents").withColumn("_train", train), "_train")
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle tree over all, and whether its proof holds.
+
+    A third of the documents are checked with their capitals lowered, to show that a change is found.
+    """
+    def leaf(text: Column) -> Column:
+        return manifest.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = _table(spark, folder, "documents").select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), F.when(changed, leaf(lowered)).alias("changed"))
+    rows = manifest.add_witnesses(leaves, "lang", "doc_id", "leaf")
+    lefts, rights = F.col("lefts"), F.col("rights")
+    rows = rows.withColumn("folded_root", manifest.folded(F.coalesce("changed", "leaf"), lefts, rights))
+    return rows.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(lefts, rights).alias("proof_sha256"),
+                       "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
