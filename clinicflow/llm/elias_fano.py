@@ -52,8 +52,8 @@ class Ascending:
         self.low_bits = low = min(MOST_LOW_BITS, max(0, (top // max(n, 1)).bit_length() - 1))
         self.steps = top >> low
         packed = []
-        for i in range(0, n, 1 << 20):  # a multiple of 8 numbers fills whole bytes
-            part = np.ascontiguousarray(values[i: i + (1 << 20)]).astype(">u8").view(np.uint8).reshape(-1, 8)
+        for i in range(0, n, 1 << 16):  # a multiple of 8 numbers fills whole bytes
+            part = np.ascontiguousarray(values[i: i + (1 << 16)]).astype(">u8").view(np.uint8).reshape(-1, 8)
             packed.append(np.packbits(np.unpackbits(part, axis=1)[:, 64 - low:]))
         self._low = file.keep(np.concatenate([*packed, np.zeros(8, np.uint8)]))
         marks = np.zeros(-(-(n + self.steps + 1) // 64) * 64, np.uint8)

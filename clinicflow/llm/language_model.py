@@ -37,9 +37,11 @@ from clinicflow.sources.storage import scratch_path
 BIGRAM, UNIGRAM = 0.003, 10.0
 START, END = 1, 2  # stand before the first word and after the last one
 CONTEXT = (1 << 31) - 1  # a word is told apart from others in its place before a given one by these bits of its hash
-CHUNK_TOKENS = 1 << 22  # n-grams are gathered over so many tokens before they are dealt out
+CHUNK_TOKENS = 1 << 21  # n-grams are gathered over so many tokens before they are dealt out
 FREQUENT = 1e-5  # share of all tokens from which a word is dealt out by its context: at most 100,000 words
 
+SCORES = {"row": "long", "id": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+
 
 @dataclass
 class Totals:
@@ -102,7 +104,7 @@ def count_words(documents: DataFrame, text: str, train: str) -> DataFrame:
 
 
 def _begins(sizes: np.ndarray) -> np.ndarray:
-    return np.cumsum(sizes) - sizes
+    return np.cumsum(sizes, dtype=np.int64) - sizes
 
 
 def _nest(columns: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -122,36 +124,40 @@ def _small(values: np.ndarray) -> np.ndarray:
 
 def _deal(word: np.ndarray, text: np.ndarray, rows: np.ndarray, ids: np.ndarray, shares: int, totals: Totals) -> Iterator[tuple[int, bytes]]:
     """The n-grams of a chunk of texts, packed for each share of the model."""
-    one, two = np.full(len(word), START), np.full(len(word), START)
+    one, two = np.full(len(word), START, np.int32), np.full(len(word), START, np.int32)
     for k, before in ((1, one), (2, two)):
         before[k:] = np.where(text[k:] == text[:-k], word[:-k] & CONTEXT, START)
     frequent, _ = totals.find_frequent(word)
-    share = (tb.mix(word ^ np.where(frequent, one << 31, 0)) % np.uint64(shares)).astype(np.int64)
-    order = np.lexsort((one << 31 | two, word, share))
-    bounds = np.searchsorted(share[order], np.arange(shares + 1))
+    share = _small(tb.mix(word ^ np.where(frequent, one.astype(np.int64) << 31, 0)) % np.uint64(shares))
+    by_share = np.argsort(share, kind="stable")
+    bounds = np.append(0, np.cumsum(np.bincount(share, minlength=shares)))
+    first = share[by_share[0]]
     for k in np.flatnonzero(np.diff(bounds)):
-        part = order[bounds[k]: bounds[k + 1]]
+        part = by_share[bounds[k]: bounds[k + 1]]
+        part = part[np.lexsort((two[part], one[part], word[part]))]
         here, place = np.unique(text[part], return_inverse=True)
         (words, ones), (firsts, twos), (seconds, uses) = _nest([word[part], one[part], two[part]])
-        packed = [words, _small(ones), firsts.astype(np.int32), _small(twos), seconds.astype(np.int32), _small(uses), _small(place), rows[here], ids[here]]
-        yield int(k), pickle.dumps(packed, protocol=5)
+        ngrams = [words, _small(ones), firsts, _small(twos), seconds, _small(uses), _small(place)]
+        texts = {"rows": rows, "ids": ids} if k == first else {}  # which texts these are needs to be told only once
+        yield int(k), pickle.dumps((ngrams, _small(here), (rows[here] & 1).astype(np.uint8), texts), protocol=5)
 
 
 def _trigrams(documents: DataFrame, shares: int, totals: Totals) -> DataFrame:
-    """Each chunk's n-grams for each share of the model, from columns text, row and id."""
+    """Each chunk's n-grams for each share of the model, from columns text, row and id; a chunk is named by its first row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, count = [], 0, 0
 
         def flush() -> Iterator[pa.RecordBatch]:
             for share, packed in _deal(*map(np.concatenate, zip(*held, strict=True)), shares, totals):
-                yield pa.RecordBatch.from_arrays([pa.array([share], pa.int32()), pa.array([packed], pa.binary())], names=["share", "packed"])
+                columns = [pa.array([share], pa.int32()), pa.array([held[0][2][0]], pa.int64()), pa.array([packed], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["share", "chunk", "packed"])
 
         for batch in batches:
             rows, ids = (batch.column(i).to_numpy() for i in (1, 2))
             for row, words, bounds in _tokens(batch.column(0)):
                 n = len(bounds) - 1
-                held.append((words, np.repeat(np.arange(count, count + n), np.diff(bounds)), rows[row: row + n], ids[row: row + n]))
+                held.append((words, np.repeat(np.arange(count, count + n, dtype=np.int32), np.diff(bounds)), rows[row: row + n], ids[row: row + n]))
                 size, count = size + len(words), count + n
                 if size >= CHUNK_TOKENS:
                     yield from flush()
@@ -159,33 +165,34 @@ def _trigrams(documents: DataFrame, shares: int, totals: Totals) -> DataFrame:
         if held:
             yield from flush()
 
-    return documents.mapInArrow(run, "share int, packed binary")
+    return documents.mapInArrow(run, "share int, chunk long, packed binary")
 
 
 class Trie:
     """The n-grams that end in one share of the words, with the smoothed parts of their probabilities."""
 
-    def __init__(self, words: np.ndarray, ones: np.ndarray, twos: np.ndarray, counts: np.ndarray, totals: Totals):
-        """From distinct (word, one before, two before), in order, with their counts in the training texts."""
+    def __init__(self, levels: list[np.ndarray], totals: Totals):
+        """From the distinct words, how many words stand before each, those words, how many stand
+        before each pair, those words, and how often each triple occurs in the training texts."""
+        words, firsts, ones, seconds, twos, counts = levels
         file, self.totals = MappedFile(), totals
         self.scale = UNIGRAM / (totals.tokens + totals.distinct + 1)
         self.least = np.log10(self.scale)
         self.step = (np.log10(2 * totals.tokens + 2 * UNIGRAM) - self.least) / 65535
 
-        (words, firsts), (ones, seconds), (twos, _) = _nest([words, ones, twos])
-        of_two = np.add.reduceat(counts, _begins(seconds)) if len(counts) else counts
+        of_two = np.add.reduceat(counts, _begins(seconds), dtype=np.int64) if len(counts) else counts
         of_one = self._with_frequent(words, np.add.reduceat(of_two, _begins(firsts)) if len(counts) else counts)
-        above = self.scale * (np.repeat(of_one, firsts) + 1) + BIGRAM * of_two
-        below = BIGRAM * np.repeat(of_one, firsts) + UNIGRAM + of_two
         self.words, self.counts = Ascending(words, file), file.keep(of_one)
+        self.below = self._codes(BIGRAM * np.repeat(of_one, firsts) + UNIGRAM + of_two, file)
+        above = self.scale * (np.repeat(of_one, firsts) + 1) + BIGRAM * of_two
         self.above = [self._codes(above, file), self._codes(np.repeat(above, seconds) + counts, file)]
-        self.below = self._codes(below, file)
+        del of_two, above
         self.pointers, self.children = [], []
         for values, children in ((ones, firsts), (twos, seconds)):
             ends = np.cumsum(children)
-            base = np.cumsum(values[ends - 1] + 1)  # above it, the next node's children begin
+            base = np.cumsum(values[ends - 1] + np.int64(1))  # above it, the next node's children begin
             self.pointers.append(Ascending(np.append(0, ends), file))
-            self.children.append(Ascending(values + np.repeat(np.append(0, base)[:-1], children), file))
+            self.children.append(Ascending(np.repeat(np.append(0, base)[:-1], children) + values, file))
 
     def _with_frequent(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Frequent words are spread over the shares, so their counts come from the totals."""
@@ -225,42 +232,55 @@ class Trie:
 
 
 def _learn(chunks: list[bytes], totals: Totals) -> Trie:
-    """The trie of all training n-grams in these chunks."""
-    parts = []
+    """The trie of all training n-grams in these chunks, merged over one range of words at a time."""
+    parts, merged = [], []
     for chunk in chunks:
-        words, ones, firsts, twos, seconds, uses, place, rows, _ = pickle.loads(chunk)
-        counts = np.add.reduceat((rows & 1)[place], _begins(uses.astype(np.int64)))
+        (words, ones, firsts, twos, seconds, uses, place), _, train, _ = pickle.loads(chunk)
+        counts = np.add.reduceat(train[place], _begins(uses), dtype=np.int64)
         keep = counts > 0
-        parts.append([np.repeat(np.repeat(words, ones), twos)[keep], (np.repeat(firsts.astype(np.int64), twos) << 31 | seconds)[keep], counts[keep]])
-    words, before, counts = map(np.concatenate, zip(*parts, strict=True))
+        parts.append([np.repeat(np.repeat(words, ones), twos)[keep], np.repeat(firsts, twos)[keep], seconds[keep], counts[keep].astype(np.int32)])
+    for start in range(0, 1 << 63, 1 << 59):
+        ranges = [slice(np.searchsorted(p[0], start), np.searchsorted(p[0], start + (1 << 59) - 1, "right")) for p in parts]
+        *columns, counts = (np.concatenate([c[r] for c, r in zip(cs, ranges, strict=True)]) for cs in zip(*parts, strict=True))
+        order = np.lexsort(columns[::-1])
+        levels = _nest([c[order] for c in columns])
+        uses = levels.pop()
+        counts = np.add.reduceat(counts[order], _begins(uses[1])) if len(order) else counts
+        merged.append([*(x for level in levels for x in level), uses[0], counts])
     del parts
-    order = np.lexsort((before, words))
-    words, before, counts = words[order], before[order], counts[order]
-    new = np.ones(len(words), bool)
-    new[1:] = (words[1:] != words[:-1]) | (before[1:] != before[:-1])
-    first = np.flatnonzero(new)
-    counts = np.add.reduceat(counts, first) if len(first) else counts
-    return Trie(words[first], before[first] >> 31, before[first] & CONTEXT, counts, totals)
+    columns = [np.concatenate(c) for c in zip(*merged, strict=True)]
+    return Trie(columns, totals)
 
 
-def _answers(chunks: list[bytes], totals: Totals) -> Iterator[dict[str, np.ndarray]]:
-    """What one share of the model adds to the scores of every text."""
+def _answers(chunks: list[bytes], totals: Totals) -> Iterator[bytes]:
+    """What one share of the model adds to the scores of each chunk's texts."""
     trie = _learn(chunks, totals)
     opening = np.log10((1 + BIGRAM) * totals.texts + UNIGRAM)
     all_words = np.log10(totals.tokens + totals.distinct + 1)
     for chunk in chunks:
-        words, ones, firsts, twos, seconds, uses, place, rows, ids = pickle.loads(chunk)
+        (words, ones, firsts, twos, seconds, uses, place), here, _, texts = pickle.loads(chunk)
         counts, above, below = trie.look_up(words, ones, firsts, twos, seconds)
         # Each word is followed by another, the end of a text by none; instead it settles the context before the first word.
         below[np.repeat(words == END, ones)] = opening
-        of_word = np.add.reduceat(np.add.reduceat(uses.astype(np.int64), _begins(twos.astype(np.int64))), _begins(ones.astype(np.int64)))
+        of_word = np.add.reduceat(np.add.reduceat(uses, _begins(twos), dtype=np.int64), _begins(ones))
         score = np.repeat(above - np.repeat(below, twos), uses)
         base, known = (np.repeat(x, of_word) for x in (np.log10(counts + 1) - all_words, counts > 0))
-        sums = {"n_tokens": np.ones(len(place)), "n_known": known, "base_score": base, "score": score}
-        yield {"row": rows, "id": ids} | {k: np.bincount(place, v, len(rows)) for k, v in sums.items()}
+        whole = [_small(np.bincount(x, minlength=len(here))) for x in (place, place[known])]
+        yield pickle.dumps((here, [*whole, np.bincount(place, base), np.bincount(place, score)], texts), protocol=5)
+
+
+def _add_up(answers: pa.Table) -> pa.Table:
+    """One row for each text of a chunk, from the answers of all shares of the model."""
+    answers = [pickle.loads(a) for a in answers["packed"].to_pylist()]
+    texts = next(texts for *_, texts in answers if texts)
+    sums = np.zeros((4, len(texts["rows"])))
+    for here, parts, _ in answers:
+        for total, part in zip(sums, parts, strict=True):
+            total[here] += part
+    return pa.table([texts["rows"], texts["ids"], *(s.astype(np.int64) for s in sums[:2]), *sums[2:]], names=list(SCORES))
 
 
-def score_texts(documents: DataFrame, train: str, doc_id: str = "doc_id", text: str = "text", share_tokens: int = 1 << 23) -> DataFrame:
+def score_texts(documents: DataFrame, train: str, doc_id: str = "doc_id", text: str = "text", share_tokens: int = 1 << 22) -> DataFrame:
     """Log10 probability of every whole text under a model of those whose column ``train`` is true.
 
     Words are lower-cased (A to Z) runs without white space; every text has one end after them, so a
@@ -287,15 +307,11 @@ def score_texts(documents: DataFrame, train: str, doc_id: str = "doc_id", text:
     # A row's number, with two bits that say whether it has no id and whether it is for training.
     row = F.monotonically_increasing_id() * 4 + F.col("id").isNull().cast("long") * 2 + F.col("train").cast("long")
     dealt = _trigrams(columns.select("text", row.alias("row"), F.coalesce("id", F.lit(0)).alias("id")), max(1, -(-uses // share_tokens)), totals)
-    out = "row long, id long, n_tokens double, n_known double, base_score double, score double"
 
     def answer(chunks: pa.Table) -> pa.Table:
-        parts = [pa.table(p) for p in _answers(chunks["packed"].to_pylist(), totals)]
-        return pa.concat_tables(parts)
+        return pa.table({"chunk": chunks["chunk"], "packed": pa.array(_answers(chunks["packed"].to_pylist(), totals), pa.binary())})
 
-    sums = dealt.groupBy("share").applyInArrow(answer, out).groupBy("row", "id").agg(
-        *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
-    return sums.select(
+    answers = dealt.groupBy("share").applyInArrow(answer, "chunk long, packed binary")
+    return answers.groupBy("chunk").applyInArrow(_add_up, ", ".join(f"{c} {t}" for c, t in SCORES.items())).select(
         F.when(F.col("row").bitwiseAND(2) == 0, F.col("id")).alias("doc_id"), (F.col("row") % 2 == 1).alias("train"),
-        F.col("n_tokens").cast("long").alias("n_tokens"), F.col("n_known").cast("long").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+        "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
