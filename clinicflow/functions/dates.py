@@ -54,3 +54,20 @@ def valid_dates(calendar: DataFrame, name: str = "date") -> DataFrame:
     y, m, d = F.col("year"), F.col("month"), F.col("day")
     return (calendar.filter(is_valid_date(y, m, d))
             .select("date_id", F.make_date(y, m, d).alias(name)))
+
+
+def utc_day(moment) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    micros = F.unix_micros(F.col(moment) if isinstance(moment, str) else moment)
+    return F.date_from_unix_date(F.floor(micros / 86_400_000_000).cast("int"))
+
+
+def month_number(day) -> Column:
+    """Months counted on from year 0, so that neighbouring months differ by one."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def first_of_month(number) -> Column:
+    """The first day of a month given by :func:`month_number`."""
+    n = F.col(number) if isinstance(number, str) else number
+    return F.make_date(F.floor(n / 12).cast("int"), (n % 12 + 1).cast("int"), F.lit(1))

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from clinicflow.operators.merge import read_latest, upsert_latest
 from clinicflow.operators.versions import latest_versions
 from clinicflow.schema import TABLES
 from clinicflow.sources.tables import load_table
@@ -38,7 +39,7 @@ def test_appointment_stream_survives_restart_and_late_versions(spark, data_root,
     q = ingest.ingest_appointments(spark, src, state, ck, buckets=8, max_files=2)
     q.awaitTermination()
     expected = latest_versions(feed.unionByName(late.limit(500)), "appointment_id", "recorded_at", COLS)
-    got = spark.read.parquet(state).select(*COLS)
+    got = read_latest(spark, state, COLS)
     assert _rows(got, COLS) == _rows(expected, COLS)
 
 
@@ -73,3 +74,14 @@ def test_daily_counts_match_batch_recount(spark, data_root, scratch_dir):
     expected = ingest._class_counts(current, cal, 1)
     assert _rows(got, ["scheduled_on", "status_class", "appointments"]) == \
         _rows(expected, ["scheduled_on", "status_class", "appointments"])
+
+
+def test_a_table_keeps_its_buckets(spark, scratch_dir):
+    """Another number of buckets in a later merge leaves no older version of a booking behind."""
+    path = os.path.join(scratch_dir, "state")
+    first = spark.range(20).select("id", F.lit(1).alias("at"), F.lit("old").alias("v"))
+    upsert_latest(first, path, "id", "at", buckets=4)
+    upsert_latest(first.filter("id < 7 OR id = 19").withColumns({"at": F.lit(2), "v": F.lit("new")}), path, "id", "at", buckets=16)
+    found = {r["id"]: r["v"] for r in read_latest(spark, path, ["id", "v"]).collect()}
+    assert read_latest(spark, path, ["id"]).count() == 20
+    assert found == {i: "new" if i < 7 or i == 19 else "old" for i in range(20)}
