@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.dates import valid_dates
 from clinicflow.functions.ratios import percent
+from clinicflow.functions.text import normalize_name
 from clinicflow.operators.hot_keys import left_join_hot
 from clinicflow.operators.ranking import top_n
 from clinicflow.schema import PLACEHOLDER_PATIENT
@@ -190,8 +191,34 @@ def price_outlier_lines(wh: Warehouse, factor: float = 3.0) -> DataFrame:
     return j.filter(far).select("line_id", "prescription_id", "medication_id", "price", "median_price")
 
 
+# A medication's name up to its strength, the strength's number and its unit, as in "ibuprofeno 2,5 mg tabletas".
+STRENGTH = r"^(.*?)(\d+(?:[.,]\d+)?) ?(mg|mcg|g|ml|%)(?!\p{L})"
+
+
+@query
+def medication_substitution_savings(wh: Warehouse) -> DataFrame:
+    """What prescribing the cheapest medication of the same name and strength would have saved, at current prices.
+
+    Medications are alternatives if their names agree up to the first strength, whatever their form
+    or pack.  Lines are counted per medication before they meet the catalogue.
+    """
+    name = normalize_name("medication")
+    catalogue = wh.medication.filter("current_price IS NOT NULL").select("medication_id", "current_price", name.alias("name"))
+    stem, number, unit = (F.regexp_extract("name", STRENGTH, i) for i in (1, 2, 3))
+    kinds = catalogue.select("medication_id", "current_price", F.trim(stem).alias("stem"), F.concat(F.translate(number, ",", "."), unit).alias("strength"))
+    kinds = kinds.filter("stem != '' AND strength != ''")
+    best = kinds.groupBy("stem", "strength").agg(F.min(F.struct("current_price", "medication_id")).alias("best"))
+    dearer = kinds.join(best, ["stem", "strength"]).filter(F.col("best.current_price") < F.col("current_price"))
+    lines = _lines(wh).groupBy("medication_id").agg(F.count(F.lit(1)).alias("lines"))
+    return lines.join(dearer, "medication_id").select(
+        "medication_id", F.col("best.medication_id").alias("substitute_id"), "lines",
+        (F.col("lines") * F.col("current_price")).alias("spend"),
+        (F.col("lines") * (F.col("current_price") - F.col("best.current_price"))).alias("saving"))
+
+
 FINANCE = (
     top_medications_by_spend, medication_price_drift, unpaid_prescriptions,
     over_refunded_prescriptions, payment_delay_bands, prescription_cost_summary,
     specialty_cost_recovery, top_patients_by_spend, price_outlier_lines,
+    medication_substitution_savings,
 )

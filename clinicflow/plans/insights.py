@@ -126,5 +126,24 @@ def facility_specialty_mix(wh: Warehouse) -> DataFrame:
     return share_of_total(counts, "appointments", within=["facility_id"], name="pct_of_facility")
 
 
+@query
+def waitlist_backlog_by_specialty(wh: Warehouse) -> DataFrame:
+    """Bookings still waiting for a visit, per specialty and week of request.
+
+    Waiting means no outcome yet (pending, or no status) and no attended date, even if the scheduled
+    day has passed.  ``unscheduled`` counts those without a scheduled date.  Unknown specialties and
+    request dates form groups of their own.
+    """
+    a = wh.current_appointments(["appointment_id", "doctor_specialty_id", "requested_date_id",
+                                 "scheduled_date_id", "attended_date_id", "status"])
+    a = a.filter(F.col("attended_date_id").isNull() & (F.col("status").isNull() | is_class("pendiente")))
+    ds = wh.dim("doctor_specialty").select("doctor_specialty_id", "specialty_id")
+    dates = valid_dates(wh.dim("calendar_day")).withColumnRenamed("date_id", "requested_date_id")
+    return (a.join(ds, "doctor_specialty_id", "left").join(dates, "requested_date_id", "left")
+            .groupBy("specialty_id", F.trunc("date", "week").alias("request_week"))
+            .agg(F.count(F.lit(1)).alias("waiting"),
+                 F.count_if(F.col("scheduled_date_id").isNull()).alias("unscheduled")))
+
+
 INSIGHTS = (doctor_monthly_load, refund_lag_by_facility, repeat_no_show_patients,
-            specialty_wait_trend, facility_specialty_mix)
+            specialty_wait_trend, facility_specialty_mix, waitlist_backlog_by_specialty)

@@ -1,6 +1,6 @@
-"""Predictive jobs: no-show risk at booking time and monthly demand forecasts.
+"""Predictive jobs: no-show risk at booking time, reimbursement of prescriptions and monthly demand forecasts.
 
-Both learn only from information available before the period they score:
+All learn only from information available before the period they score:
 the risk model from bookings scheduled before the cut-off date, using fields
 known when the booking is made; the forecast from months before the forecast
 year.  Training and scoring run as distributed Spark jobs (Spark ML for the
@@ -10,12 +10,13 @@ classifier, aggregations for the forecast).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.dates import valid_dates
@@ -86,18 +87,92 @@ def no_show_risk_model(wh: Warehouse, cutoff: dt.date = dt.date(2024, 1, 1),
     feats = booking_features(wh).checkpoint()
     train = feats.filter(F.col("sch_on") < F.lit(cutoff))
     score = feats.filter(F.year("sch_on") == score_year)
-    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL],
+    scored = _fit_and_score(train, score, CATEGORICAL, NUMERIC)
+    return scored.select("appointment_id",
+                         vector_to_array("probability")[1].alias("p_no_show"))
+
+
+def _fit_and_score(train: DataFrame, score: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """``score`` with the probabilities of a regularised logistic regression learned from ``train``."""
+    indexer = StringIndexer(inputCols=list(categorical), outputCols=[f"{c}_ix" for c in categorical],
                             handleInvalid="keep")
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
-                            outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + list(NUMERIC),
+    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
+                            outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + list(numeric),
                                 outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001,
                             elasticNetParam=0.0)
-    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
-    scored = model.transform(score)
-    return scored.select("appointment_id",
-                         vector_to_array("probability")[1].alias("p_no_show"))
+    return Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train).transform(score)
+
+
+RX_CATEGORICAL = ("specialty", "facility", "month", "insured_flag")
+RX_NUMERIC = ("lines", "cost_log", "identified", "earlier_log", "earlier_paid_share")
+
+
+def _track_record(written: DataFrame, paid: DataFrame) -> DataFrame:
+    """``written`` with the patient's prescriptions of earlier days, and how many of them a payment had reached by then.
+
+    A payment adds to the record on its own day, so what is paid later never shows in an earlier row.
+    """
+    first = paid.groupBy("prescription_id").agg(F.min("paid_on").alias("paid_on"))
+    events = written.select("patient_id", "prescription_id", "written_on").join(first, "prescription_id", "left")
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    entry = F.struct(F.col("written_on").alias("day"), one.alias("earlier"), none.alias("earlier_paid"))
+    settled = F.struct(F.greatest("written_on", "paid_on").alias("day"), none.alias("earlier"), one.alias("earlier_paid"))
+    daily = events.select("patient_id", F.inline(F.when(F.col("paid_on").isNull(), F.array(entry)).otherwise(F.array(entry, settled)))).groupBy(
+        "patient_id", "day").agg(F.sum("earlier").alias("earlier"), F.sum("earlier_paid").alias("earlier_paid"))
+    before = Window.partitionBy("patient_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = daily.select("patient_id", F.col("day").alias("written_on"), *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("earlier", "earlier_paid")])
+    return written.join(known, ["patient_id", "written_on"], "left")
+
+
+def prescription_features(wh: Warehouse) -> DataFrame:
+    """Prescriptions with lines and a valid date: whether any payment reimburses them, and what was known when they were written.
+
+    A prescription takes patient, specialty and facility from the first booking that carries it.
+    """
+    dates = valid_dates(wh.dim("calendar_day"))
+    lines = wh.prescription_line.distinct().groupBy("prescription_id").agg(
+        F.count(F.lit(1)).cast("double").alias("lines"), F.log1p(F.greatest(F.coalesce(F.sum("price"), F.lit(0)), F.lit(0))).alias("cost_log"))
+    carrier = wh.current_appointments(["appointment_id", "prescription_id", "patient_id", "doctor_specialty_id", "facility_id"])
+    carrier = carrier.filter("prescription_id IS NOT NULL").groupBy("prescription_id").agg(
+        F.min(F.struct("appointment_id", "patient_id", "doctor_specialty_id", "facility_id")).alias("_by")).select("prescription_id", "_by.*")
+    rx = (wh.prescription.join(dates.toDF("prescribed_date_id", "written_on"), "prescribed_date_id")
+          .join(lines, "prescription_id").join(carrier, "prescription_id", "left")
+          .join(wh.dim("doctor_specialty").select("doctor_specialty_id", "specialty_id"), "doctor_specialty_id", "left"))
+    payments = wh.payment.filter("prescription_id IS NOT NULL")
+    rx = rx.join(payments.select("prescription_id", F.lit(1.0).alias("label")).distinct(), "prescription_id", "left")
+
+    # The placeholder patient has no record of their own, and would put a tenth of all rows into one task.
+    is_known = F.coalesce(F.col("patient_id") != PLACEHOLDER_PATIENT, F.lit(False))
+    insured = F.col("insured").cast("int")
+    registered = wh.patient.groupBy("patient_id").agg(F.when(F.min(insured) == F.max(insured), F.min(insured)).alias("insured"))
+    paid = payments.join(dates.toDF("paid_date_id", "paid_on"), "paid_date_id").select("prescription_id", "paid_on")
+    known = _track_record(rx.filter(is_known), paid).join(registered, "patient_id", "left")
+    both = known.unionByName(rx.filter(~is_known), allowMissingColumns=True)
+
+    def name(c: str) -> Column:
+        return F.coalesce(F.col(c).cast("string"), F.lit("none"))
+
+    earlier, earlier_paid = (F.coalesce(c, F.lit(0)) for c in ("earlier", "earlier_paid"))
+    return both.select(
+        "prescription_id", "written_on", F.coalesce("label", F.lit(0.0)).alias("label"), "lines", "cost_log",
+        name("specialty_id").alias("specialty"), name("facility_id").alias("facility"), name("insured").alias("insured_flag"),
+        F.month("written_on").cast("string").alias("month"), is_known.cast("double").alias("identified"),
+        F.log1p(earlier).alias("earlier_log"), ((earlier_paid + 1) / (earlier + 2)).alias("earlier_paid_share"))
+
+
+@query
+def reimbursement_likelihood(wh: Warehouse, score_year: int = 2024) -> DataFrame:
+    """Probability that each prescription of ``score_year`` gets reimbursed, from what was known when it was written.
+
+    Learned from all earlier prescriptions.  The patient's record counts only payments that had
+    arrived before the prescription's day.
+    """
+    rows = prescription_features(wh).checkpoint()
+    train, score = rows.filter(F.year("written_on") < score_year), rows.filter(F.year("written_on") == score_year)
+    scored = _fit_and_score(train, score, RX_CATEGORICAL, RX_NUMERIC)
+    return scored.select("prescription_id", vector_to_array("probability")[1].alias("p_reimbursed"))
 
 
 def _monthly_demand(wh: Warehouse) -> DataFrame:
@@ -139,4 +214,4 @@ def demand_forecast(wh: Warehouse, year: int = 2024, decay: float = 0.7) -> Data
                     F.greatest(F.col("forecast"), F.lit(0.0)).alias("forecast")))
 
 
-MODELS = (no_show_risk_model, demand_forecast)
+MODELS = (no_show_risk_model, demand_forecast, reimbursement_likelihood)

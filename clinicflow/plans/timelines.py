@@ -11,6 +11,7 @@ from clinicflow.functions.bands import band
 from clinicflow.functions.dates import first_of_month, month_number, utc_day, valid_dates
 from clinicflow.functions.status import is_class
 from clinicflow.functions.times import with_zoned_time
+from clinicflow.operators.grid import densify
 from clinicflow.operators.sweep import changes_of, levels_over_time
 from clinicflow.schema import PLACEHOLDER_PATIENT
 from clinicflow.sources.storage import scratch_path
@@ -137,4 +138,33 @@ def double_booked_doctors(wh: Warehouse) -> DataFrame:
         F.count_distinct("facility_id").alias("facilities")).filter(F.size("appointment_ids") > 1)
 
 
-TIMELINES = (receivables_ageing, restated_monthly_outcomes, next_specialty_flow, double_booked_doctors)
+@query
+def unusual_facility_months(wh: Warehouse, limit: float = 3.0) -> DataFrame:
+    """Months in which a facility's bookings depart from its own trend and season.
+
+    The trend is the median of the 13 months around each month, the season the median of what
+    remains in the same calendar month of all years.  Medians are not moved by the very months that
+    are looked for.  ``unusual`` marks counts further from their sum than ``limit`` times the usual
+    distance.  Months without bookings count as 0, from the first to the last month of all facilities.
+    """
+    bookings = wh.current_appointments(["appointment_id", "facility_id", "scheduled_date_id"])
+    bookings = _dated(bookings.filter(F.col("facility_id").isNotNull()), wh, "scheduled_date_id", "day")
+    known = wh.dim("facility").select("facility_id")
+    counts = bookings.join(known, "facility_id", "left_semi").groupBy("facility_id", F.trunc("day", "month").alias("month")).agg(F.count("*").alias("appointments"))
+    span = counts.agg(F.min("month").alias("first"), F.max("month").alias("last")).filter("first IS NOT NULL")
+    months = span.select(F.explode(F.expr("sequence(first, last, INTERVAL 1 MONTH)")).alias("month"))
+    series = densify(counts, [counts.select("facility_id").distinct(), months], ["facility_id", "month"], {"appointments": 0})
+
+    own = Window.partitionBy("facility_id")
+    around = F.expr("percentile(appointments, 0.5) OVER (PARTITION BY facility_id ORDER BY month ROWS BETWEEN 6 PRECEDING AND 6 FOLLOWING)")
+    series = series.withColumn("trend", around)
+    season = F.median(F.col("appointments") - F.col("trend")).over(Window.partitionBy("facility_id", F.month("month")))
+    series = series.withColumn("expected", F.greatest(F.col("trend") + season, F.lit(0.0)))
+    distance = F.abs(F.col("appointments") - F.col("expected"))
+    series = series.withColumn("spread", 1.4826 * F.median(distance).over(own))
+    unusual = distance > limit * F.greatest("spread", F.sqrt("expected"), F.lit(1.0))
+    return series.select("facility_id", "month", "appointments", "expected", "spread", unusual.alias("unusual"))
+
+
+TIMELINES = (receivables_ageing, restated_monthly_outcomes, next_specialty_flow, double_booked_doctors,
+             unusual_facility_months)
