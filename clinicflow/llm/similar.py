@@ -9,8 +9,9 @@ compared in full.
 Equal sets are one node from the start.  Most links are found early: nodes whose
 signatures agree in a whole band are compared with one of them each, so a
 large group of near copies costs about as many comparisons as it has members.
-The prefixes then only have to settle pairs that are still in different groups,
-which makes the result exact.
+The prefixes then only have to settle what is still in different groups, which makes
+the result exact: a set is held against a whole group at once, if it shares enough
+of the prefixes of all its members.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.llm import textblocks as tb
@@ -283,18 +284,65 @@ def _likely_pairs(signatures: DataFrame, labels: DataFrame, turn: int, percent:
     return pairs.filter((F.col("label_a") != F.col("label_b")) & (differ <= (100 - percent) * 256 // 200 + 4)).select("a", "b")
 
 
-def _open_pairs(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """All pairs (``a``, ``b``) of different groups whose prefixes share as many n-grams as similar sets do."""
-    now = shared.join(labels, "node")
-    mixed = now.groupBy("gram").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).filter("_low != _high").select("gram")
-    left = now.join(mixed, "gram")
-    right = left.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "share", "label")])
-    alike = F.expr(f"100 * least(size, size_b) >= {percent} * greatest(size, size_b) and label != label_b and node < node_b")
-    return left.join(right, "gram").filter(alike).groupBy(F.col("node").alias("a"), F.col("node_b").alias("b")).agg(
-        F.count("*").alias("_n"), F.first(F.least("share", "share_b")).alias("_share")).filter("_n >= _share").select("a", "b")
+def _open_ends(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``label`` of every group, other than the node's own, that may have a set similar to the node's.
+
+    A set that is similar to one in a group shares as many prefix n-grams with the group as a whole
+    as it does with that one.  So each n-gram brings nodes together with groups, not with every
+    member; of two groups, the smaller one's nodes look at the larger one.
+    """
+    sizes = labels.groupBy("label").agg(F.count("*").alias("members"))
+    now = shared.join(labels.join(sizes, "label"), "node")
+    groups = now.groupBy("gram", "label", "members").agg(F.min("size").alias("low"), F.max("size").alias("high"), F.min("share").alias("least"))
+    mixed = groups.groupBy("gram").agg(F.count("*").alias("_n")).filter("_n > 1").select("gram")
+    groups = groups.join(mixed, "gram").select("gram", *[F.col(c).alias(f"{c}_b") for c in ("label", "members", "low", "high", "least")])
+    may = F.expr(f"struct(members, label) < struct(members_b, label_b) and 100 * size >= {percent} * low_b and 100 * high_b >= {percent} * size")
+    return now.join(groups, "gram").filter(may).groupBy("node", F.col("label_b").alias("label")).agg(
+        F.count("*").alias("_n"), F.min(F.least("share", "least_b")).alias("_share")).filter("_n >= _share").select("node", "label")
 
 
-def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text", rounds: int = 2) -> DataFrame:
+def _linked_to_groups(ends: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, block: int = 512) -> DataFrame:
+    """For each ``node`` and ``label`` a link (``a``, ``b``) to a set of that group, if one is similar enough.
+
+    Members and visitors of a group meet in blocks: each set is sent once for each block of the
+    other side, not once for each pair.
+    """
+    def parts(n: str) -> Column:
+        return F.ceil(F.col(n) / block).cast("int")
+
+    visited = ends.groupBy("label").agg(F.count("*").alias("visitors")).join(labels.groupBy("label").agg(F.count("*").alias("members")), "label").select(
+        "label", parts("members").alias("rows"), parts("visitors").alias("columns"))
+
+    def placed(nodes: DataFrame, own: str, other: str, member: bool) -> DataFrame:
+        mine = F.pmod(F.xxhash64("node"), F.col(own)).cast("int").alias(own[:-1])
+        return nodes.join(visited, "label").select("node", "label", mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[:-1]), F.lit(member).alias("member"))
+
+    def meet(both: pa.Table) -> pa.Table:
+        members, visitors = (both.filter(pa.array(x)) for x in (lambda m: (m, ~m))(both["member"].to_numpy()))
+        own = [_unpack(g) for g in members["grams"].to_pylist()]
+        links: tuple[list[int], list[int]] = ([], [])
+        if own and len(visitors):
+            size = np.array([len(g) for g in own])
+            grams, owner = np.concatenate(own), np.repeat(np.arange(len(own)), size)
+            order = np.argsort(grams, kind="stable")
+            grams, owner = grams[order], owner[order]
+            for node, packed in zip(visitors["node"].to_pylist(), visitors["grams"].to_pylist(), strict=True):
+                wanted = _unpack(packed)
+                first, end = np.searchsorted(grams, wanted), np.searchsorted(grams, wanted, "right")
+                times = end - first
+                at = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+                same = np.bincount(owner[at], minlength=len(own))
+                near = np.flatnonzero(100 * same >= percent * (size + len(wanted) - same))
+                if len(near):
+                    links[0].append(node)
+                    links[1].append(members["node"][int(near[0])].as_py())
+        return pa.table({"a": pa.array(links[0], pa.int64()), "b": pa.array(links[1], pa.int64())})
+
+    everyone = placed(labels, "rows", "columns", True).unionByName(placed(ends, "columns", "rows", False))
+    return everyone.join(sets, "node").groupBy("label", "row", "column").applyInArrow(meet, "a long, b long")
+
+
+def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text", rounds: int = 1) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id reachable by links) of every document.
 
     Two documents are linked when ``100 * |A and B| >= percent * |A or B|`` for their sets of
@@ -318,8 +366,10 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_
     alone = wanted.select("node", F.col("node").alias("label"))
     labels, links = alone, None
     for turn in range(rounds + 1):
-        pairs = _likely_pairs(signatures, labels, turn, percent) if turn < rounds else _open_pairs(shared, labels, percent)
-        found = _linked(pairs.checkpoint(), sets, percent).checkpoint()
+        if turn < rounds:
+            found = _linked(_likely_pairs(signatures, labels, turn, percent).checkpoint(), sets, percent).checkpoint()
+        else:
+            found = _linked_to_groups(_open_ends(shared, labels, percent).checkpoint(), labels, sets, percent).checkpoint()
         links = found if links is None else links.union(found)
         grouped = group_links(links)
         labels = alone.join(grouped.withColumnRenamed("label", "_group"), "node", "left").select(
