@@ -9,8 +9,9 @@ compared in full.
 Equal sets are one node from the start.  Most links are found early: nodes whose
 signatures agree in a whole band are compared with one of them each, so a
 large group of near copies costs about as many comparisons as it has members.
-The prefixes then only have to settle what is still in different groups, which makes
-the result exact: a set is held against a whole group at once, if it shares enough
+Groups that are nearly similar form a region, inside which all sets meet in blocks.
+The prefixes then only have to settle what lies in different regions, which makes
+the result exact: a set is held against a whole region at once, if it shares enough
 of the prefixes of all its members.
 """
 
@@ -34,6 +35,7 @@ BITS = 1 << 26
 CHUNKS = 32
 SHORT = np.uint64((1 << 48) - 1)  # sets travel as 48-bit numbers
 BANDS = 64  # of the signatures, for each round
+NEAR = 20  # percent by which sets of one region may fall short of being linked
 
 
 def shingles(buf: np.ndarray, off: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -210,20 +212,21 @@ def _unpack(grams: bytes) -> np.ndarray:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough."""
+    """The pairs (``a``, ``b``) whose sets are similar enough, and with ``linked`` false those that fall short by up to ``NEAR`` percent."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            near, linked = [], []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
                 x, y = x.as_py(), y.as_py()
                 both = np.sort(np.concatenate([_unpack(x), _unpack(y)]))
                 same = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * same >= percent * (len(both) - same))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+                near.append(100 * same >= (percent - NEAR) * (len(both) - same))
+                linked.append(100 * same >= percent * (len(both) - same))
+            yield batch.select([0, 1]).append_column("linked", pa.array(linked, pa.bool_())).filter(pa.array(near, pa.bool_()))
 
     with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
     return with_a.join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b").select("a", "b", "x", "y").mapInArrow(
-        compare, "a long, b long")
+        compare, "a long, b long, linked boolean")
 
 
 def group_links(links: DataFrame) -> DataFrame:
@@ -285,11 +288,11 @@ def _likely_pairs(signatures: DataFrame, labels: DataFrame, turn: int, percent:
 
 
 def _open_ends(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``label`` of every group, other than the node's own, that may have a set similar to the node's.
+    """``node`` and ``label`` of every region, other than the node's own, that may have a set similar to the node's.
 
-    A set that is similar to one in a group shares as many prefix n-grams with the group as a whole
-    as it does with that one.  So each n-gram brings nodes together with groups, not with every
-    member; of two groups, the smaller one's nodes look at the larger one.
+    A set that is similar to one in a region shares as many prefix n-grams with the region as a whole
+    as it does with that one.  So each n-gram brings nodes together with regions, not with every
+    member; of two regions, the smaller one's nodes look at the larger one.
     """
     sizes = labels.groupBy("label").agg(F.count("*").alias("members"))
     now = shared.join(labels.join(sizes, "label"), "node")
@@ -301,10 +304,10 @@ def _open_ends(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
         F.count("*").alias("_n"), F.min(F.least("share", "least_b")).alias("_share")).filter("_n >= _share").select("node", "label")
 
 
-def _linked_to_groups(ends: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, block: int = 512) -> DataFrame:
-    """For each ``node`` and ``label`` a link (``a``, ``b``) to a set of that group, if one is similar enough.
+def _linked_to_regions(ends: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, block: int = 512) -> DataFrame:
+    """Links (``a``, ``b``) from each ``node`` to similar sets in the region ``label``, one for each group there but its own.
 
-    Members and visitors of a group meet in blocks: each set is sent once for each block of the
+    ``sets`` come with their ``group``.  Members and visitors of a group meet in blocks: each set is sent once for each block of the
     other side, not once for each pair.
     """
     def parts(n: str) -> Column:
@@ -321,21 +324,22 @@ def _linked_to_groups(ends: DataFrame, labels: DataFrame, sets: DataFrame, perce
         members, visitors = (both.filter(pa.array(x)) for x in (lambda m: (m, ~m))(both["member"].to_numpy()))
         own = [_unpack(g) for g in members["grams"].to_pylist()]
         links: tuple[list[int], list[int]] = ([], [])
+        nodes, group = (members[c].to_numpy() for c in ("node", "group"))
         if own and len(visitors):
             size = np.array([len(g) for g in own])
             grams, owner = np.concatenate(own), np.repeat(np.arange(len(own)), size)
             order = np.argsort(grams, kind="stable")
             grams, owner = grams[order], owner[order]
-            for node, packed in zip(visitors["node"].to_pylist(), visitors["grams"].to_pylist(), strict=True):
+            for node, own_group, packed in zip(*(visitors[c].to_pylist() for c in ("node", "group", "grams")), strict=True):
                 wanted = _unpack(packed)
                 first, end = np.searchsorted(grams, wanted), np.searchsorted(grams, wanted, "right")
                 times = end - first
                 at = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
                 same = np.bincount(owner[at], minlength=len(own))
-                near = np.flatnonzero(100 * same >= percent * (size + len(wanted) - same))
-                if len(near):
+                near = np.flatnonzero((100 * same >= percent * (size + len(wanted) - same)) & (group != own_group))
+                for i in near[np.unique(group[near], return_index=True)[1]]:
                     links[0].append(node)
-                    links[1].append(members["node"][int(near[0])].as_py())
+                    links[1].append(nodes[i])
         return pa.table({"a": pa.array(links[0], pa.int64()), "b": pa.array(links[1], pa.int64())})
 
     everyone = placed(labels, "rows", "columns", True).unionByName(placed(ends, "columns", "rows", False))
@@ -364,17 +368,25 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_
 
     signatures = _signatures(sets, rounds).checkpoint()
     alone = wanted.select("node", F.col("node").alias("label"))
-    labels, links = alone, None
-    for turn in range(rounds + 1):
-        if turn < rounds:
-            found = _linked(_likely_pairs(signatures, labels, turn, percent).checkpoint(), sets, percent).checkpoint()
-        else:
-            found = _linked_to_groups(_open_ends(shared, labels, percent).checkpoint(), labels, sets, percent).checkpoint()
-        links = found if links is None else links.union(found)
-        grouped = group_links(links)
-        labels = alone.join(grouped.withColumnRenamed("label", "_group"), "node", "left").select(
+
+    def grouped(links: DataFrame) -> DataFrame:
+        return alone.join(group_links(links.select("a", "b")).withColumnRenamed("label", "_group"), "node", "left").select(
             "node", F.coalesce("_group", "label").alias("label")).checkpoint()
 
+    labels, found = alone, None
+    for turn in range(rounds):
+        more = _linked(_likely_pairs(signatures, labels, turn, percent).checkpoint(), sets, percent).checkpoint()
+        found = more if found is None else found.union(more)
+        labels = grouped(found.filter("linked"))
+    # Regions also join groups that are nearly similar.  Inside one, all sets of different groups are
+    # compared in blocks; the prefixes only have to bring together what lies in different regions.
+    regions = grouped(found)
+    groups = labels.withColumnRenamed("label", "group")
+    mixed = regions.join(groups, "node").groupBy("label").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).filter("_low != _high").select("label")
+    ends = _open_ends(shared, regions, percent).union(regions.join(mixed, "label").select("node", "label")).checkpoint()
+    last = _linked_to_regions(ends, regions, sets.join(groups, "node"), percent).checkpoint()
+    labels = grouped(found.filter("linked").select("a", "b").union(last))
+
     first = facts.filter("size > 0").groupBy("node").agg(F.min("doc_id").alias("_first")).join(labels, "node", "left").withColumn(
         "label", F.coalesce("label", "node")).checkpoint()
     least = first.groupBy("label").agg(F.min("_first").alias("component_id"))
