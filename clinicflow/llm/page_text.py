@@ -22,7 +22,11 @@ from pyspark.sql import functions as F
 # Comments, elements without readable text, tags with quoted attributes, other markup, text.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">]++)*+)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
+_CLOSED = re.compile(r"</[a-z]+\s*>\Z", re.I)
+# The same groups for what follows the last tag.
+_REST = re.compile(
+    r"<!--.*|<(script|style|noscript|template|svg|iframe|textarea|select)\b.*|(?!)()()()|([^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PART = re.compile(r"[^\W\d_]+")
 
@@ -42,6 +46,20 @@ class Block:
     links: float
 
 
+def _tokens(page: str) -> Iterator[re.Match]:
+    """Markup and text in order.
+
+    No tag can end after the last ``>``, so what follows is read without looking for one from every ``<`` to the end.
+    """
+    last, end = page.rfind(">") + 1, 0
+    for m in _TOKEN.finditer(page, 0, last):
+        end = m.end()
+        if end == last and (m[0].startswith("<!--") and not m[0].endswith("-->") or m[1] and not _CLOSED.search(m[0])):
+            return  # a comment or script that never ends
+        yield m
+    yield from _REST.finditer(page, last)
+
+
 def page_blocks(page: str) -> list[Block]:
     """The page's leaf blocks in order, with character references decoded and white space made single."""
     out: list[Block] = []
@@ -58,7 +76,7 @@ def page_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for m in _TOKEN.finditer(page):
+    for m in _tokens(page):
         if m[5]:
             parts.append(m[5])
             if any(t == "a" for t, _ in stack[-3:]):

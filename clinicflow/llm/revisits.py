@@ -57,10 +57,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``body``.  Outcomes: ``resolved``; ``no_response`` without an earlier full response, URL or time;
     ``changed`` if an entity tag or, for want of one, a modification date differs from the
     response's.  Only resolved rows have a body.  Of responses fetched at the same moment the one
-    with the largest ``record_id`` counts.  A revisit without validators is taken at its word.
+    with the largest ``record_id`` counts, and of headers whose names differ only in case the last one.
+    A revisit without validators is taken at its word.
     """
     checkpoint_dir(records.sparkSession)
-    lower = F.map_from_entries(F.array_distinct(F.transform(F.map_entries("headers"), lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))))
+    entries = F.map_entries("headers")
+    names = F.array_distinct(F.transform(F.map_keys("headers"), F.lower))
+    lower = F.map_from_arrays(names, F.transform(names, lambda n: F.element_at(F.filter(entries, lambda e: F.lower(e["key"]) == n), -1)["value"]))
     rows = records.withColumn("_url", canonical_url(F.col("url")))
     timed = rows.filter("_url is not null and fetched_at is not null and status in (200, 304)")
     points = timed.groupBy("_url", F.unix_micros("fetched_at").alias("_at")).agg(

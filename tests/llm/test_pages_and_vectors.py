@@ -1,8 +1,10 @@
 """Page text, revisits of pages and nearest vectors, on small made-up rows."""
 
 import datetime
+import time
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from clinicflow.llm import neighbours, page_text, revisits
 from clinicflow.llm.sample_pages import labelled_pages
@@ -86,3 +88,22 @@ def test_neighbours_match_brute_force(spark):
         assert own["vec_id"].tolist() == order and np.allclose(own["score"], distance[order], atol=0)
     assert len(neighbours.nearest_neighbours(df.limit(3), df.filter("vec_id = 0")).collect()) == 2
     assert neighbours.nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_broken_pages_are_read_in_one_go():
+    start = time.monotonic()
+    for page in ("<a " * 330_000, "<a '" * 250_001 + ">", '<a "' * 250_001, "<!" * 500_000):
+        page_text.page_blocks(page)
+    assert time.monotonic() - start < 60
+    assert [b.text for b in page_text.page_blocks("<p>one</p><!-- a > b")] == ["one"]
+    assert [b.text for b in page_text.page_blocks("<p>one</p><script>a > b")] == ["one"]
+    assert [b.text for b in page_text.page_blocks("<p>one <b")] == ["one <b"]
+
+
+def test_headers_that_differ_only_in_case_count_once(spark):
+    df = spark.createDataFrame(
+        [(1, "http://a.org", at(0), 200, "page"), (2, "http://a.org", at(9), 304, None)],
+        "record_id long, url string, fetched_at timestamp, status int, body string")
+    df = df.withColumn("headers", F.create_map(F.lit("ETag"), F.lit("old"), F.lit("etag"), F.lit("x"), F.lit("Server"), F.lit("s")))
+    row = revisits.resolve_revisits(df).first()
+    assert row["outcome"] == "resolved" and row["headers"]["etag"] == "x"

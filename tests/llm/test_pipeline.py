@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from clinicflow.llm import packing
 from clinicflow.sources.storage import number_rows
@@ -71,3 +73,15 @@ def test_stretches_are_packed_one_after_another(spark):
     assert (ranges["min"].to_numpy()[1:] == ranges["max"].to_numpy()[:-1] + 1).all()
     for _, sequence in found.sort_values("offset").groupby("sequence_id"):
         assert sequence["offset"].tolist() == [0, *sequence["length"].cumsum()[:-1]] and sequence["length"].sum() <= 64
+
+
+def test_other_columns_may_have_any_name(spark, stored, scratch_dir):
+    rng = random.Random(9)
+    docs = stored([(i, made_up_text(rng), "en", "s", 0) for i in range(12)])
+    names = ["slot", "kept", "n_bytes", "n_removed", "n_spans", "node", "size", "label"]
+    docs = docs.select("*", *[(F.col("doc_id") * 2).alias(n) for n in names])
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs.write.parquet(f"{scratch_dir}/before_{name}.parquet")
+        docs = stage(spark, spark.read.parquet(f"{scratch_dir}/before_{name}.parquet"), "")
+    rows = docs.collect()
+    assert len(rows) == 12 and all(r[n] == 2 * r["doc_id"] for r in rows for n in names)
