@@ -59,10 +59,13 @@ def attendance_cube(wh: Warehouse) -> DataFrame:
     # The cube repeats its input for every subtotal, so it is built from counts, not from bookings.
     counts = a.groupBy("specialty_id", "facility_id", "year").agg(
         F.count(F.lit(1)).alias("_booked"), F.count_if(is_class("atendido")).alias("_attended"))
-    return (counts.cube("specialty_id", "facility_id", "year")
+    cube = (counts.cube("specialty_id", "facility_id", "year")
             .agg(F.grouping_id().cast("int").alias("level"),
                  F.sum("_booked").alias("appointments"), F.sum("_attended").alias("attended"))
             .select("level", "specialty_id", "facility_id", "year", "appointments", "attended"))
+    # A cube of no rows has no grand total, so that row is made by itself.
+    total = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(n) for c, n in (("_booked", "appointments"), ("_attended", "attended"))])
+    return cube.filter("level < 7").unionByName(total.withColumn("level", F.lit(7)), allowMissingColumns=True)
 
 
 def _waits(wh: Warehouse) -> DataFrame:

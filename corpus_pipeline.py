@@ -48,16 +48,19 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     if nameless:
         after = F.try_add(F.lit(last or 0).cast("long"), F.col("_row") + 1)
         rows = number_rows(docs, "_row").withColumn("_order", F.coalesce("doc_id", after))
+    # Other columns travel in one, so that none clashes with what the operator adds.
     others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    kept = repeats.remove_repeats(rows, doc_id="_order", as_text=True, carry=others).filter("kept != ''")
-    return kept.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}).select(docs.columns)
+    rows = rows.withColumn("_others", F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(others)]))
+    kept = repeats.remove_repeats(rows, doc_id="_order", as_text=True, carry=["_others"]).filter("kept != ''")
+    values = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")} | {c: F.col(f"_others.c{i}") for i, c in enumerate(others)}
+    return kept.select([values[c].alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, stored in the order in which the sources keep to their target weights."""
     rows = number_rows(docs, "_row")
-    slots = mixing.mix_sources(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), "slot")
-    return rows.join(slots, "_row").repartitionByRange("slot", "_row").sortWithinPartitions("slot", "_row").select(docs.columns)
+    slots = mixing.mix_sources(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), F.col("slot").alias("_slot"))
+    return rows.join(slots, "_row").repartitionByRange("_slot", "_row").sortWithinPartitions("_slot", "_row").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

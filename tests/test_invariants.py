@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from clinicflow.plans import reports
+from clinicflow.plans import operations, reports
 from clinicflow.warehouse import Warehouse
 
 
@@ -45,3 +45,10 @@ def test_partition_count_does_not_change_results(spark, wh):
     shuffled = Warehouse.from_frames(spark, {t: wh.table(t).repartition(7) for t in TABLES})
     for report in (reports.monthly_cost_recovery, reports.attendance_by_wait, reports.specialty_workload):
         assert [tuple(r) for r in report(wh).collect()] == [tuple(r) for r in report(shuffled).collect()]
+
+
+def test_cube_of_no_bookings_has_its_grand_total(spark, data_root):
+    tables = Warehouse.open(spark, os.path.join(data_root, "sf0.001"))
+    empty = Warehouse.from_frames(spark, {n: tables.table(n).limit(0) if n == "appointment" else tables.table(n)
+                                          for n in ("appointment", "doctor_specialty", "calendar_day")})
+    assert [tuple(r) for r in operations.attendance_cube(empty).collect()] == [(7, None, None, None, 0, 0)]
