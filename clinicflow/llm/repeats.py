@@ -31,6 +31,7 @@ from clinicflow.llm import textblocks as tb
 LENGTH = 50  # bytes of a repeated string
 GRAM = 24  # bytes that choose and name a sample
 REACH = LENGTH - GRAM  # a 50-byte string begins at most this far before its sample
+BUCKET = 1 << 23  # bytes of text whose samples one task sorts at a time, however large the corpus
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -93,6 +94,11 @@ def _classes(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return low, high
 
 
+def _buckets(total: int) -> int:
+    """How many buckets the samples of ``total`` bytes of text are dealt into."""
+    return max(64, -(-total // BUCKET))
+
+
 def _joined(pdf: pd.DataFrame, **kinds: type) -> list[np.ndarray]:
     """The arrays whose bytes the rows of a bucket hold, end to end."""
     return [np.frombuffer(b"".join(pdf[c]), t) for c, t in kinds.items()]
@@ -169,19 +175,20 @@ def _seen_before(around: np.ndarray, starts: np.ndarray, doc: np.ndarray) -> np.
 
     A string is named by the stretch before the sample and by the sample's own continuation.
     """
-    onward = np.zeros(len(doc), np.uint64)
-    names = {}
-    for n in range(LENGTH):
+    found, onward, back = np.zeros((3, len(doc)), np.uint64)
+    scale = np.cumprod(np.full(REACH + 1, _B))
+    for n in range(1, REACH + 1):
+        back += (around[:, REACH - n] + np.uint64(1)) * scale[n]
+    for n in range(GRAM - 1):
         onward = onward * _A + around[:, REACH + n] + np.uint64(1)
-        if n + 1 >= GRAM:
-            names[n + 1] = tb.mix(onward)
-    found, back = np.zeros(len(doc), np.uint64), np.zeros(len(doc), np.uint64)
-    for n in range(REACH + 1):
-        if n:
-            back = back * _B + around[:, REACH - n] + np.uint64(1)
+    # From the string that begins first to the one that begins at the sample: each has a byte less before it and one more after.
+    for n in range(REACH, -1, -1):
+        onward = onward * _A + around[:, REACH + LENGTH - n - 1] + np.uint64(1)
         rows = np.flatnonzero((starts >> np.uint64(n)) & np.uint64(1))
-        low, _ = _classes(tb.mix(back[rows] * _A + names[LENGTH - n][rows]), doc[rows])
+        low, _ = _classes(tb.mix(back[rows] * _A + tb.mix(onward[rows])), doc[rows])
         found[rows[low < doc[rows]]] |= np.uint64(1 << n)
+        if n:
+            back -= (around[:, REACH - n] + np.uint64(1)) * scale[n]
     return found
 
 
@@ -253,7 +260,7 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
         named = named.join(texts, "doc", "left").withColumn(
             "version", F.coalesce(F.array_position("texts", kind_of_text), F.lit(0)).cast("long")).drop("texts")
     total = named.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    buckets = max(64, total >> 26)
+    buckets = _buckets(total)
     found = _repeated_strings(named, _shared_samples(named, buckets), buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -175,6 +176,21 @@ def test_links_form_groups_along_a_chain(spark):
     assert {r["node"]: r["label"] for r in similar.group_links(links).collect()} == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
 
 
+def test_memory_to_sort_samples_does_not_grow_with_the_corpus():
+    for total in (10**9, 6 * 10**9, 10**12):
+        assert total / repeats._buckets(total) <= 8 << 20
+    rng = np.random.default_rng(5)
+    around = rng.integers(0, 256, (50_000, repeats.REACH + repeats.LENGTH), dtype=np.uint8)
+    around[25_000:] = around[:25_000]
+    starts, doc = np.full(50_000, (1 << repeats.REACH + 1) - 1, np.uint64), np.arange(50_000)
+    tracemalloc.start()
+    found = repeats._seen_before(around, starts, doc)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found == np.where(doc < 25_000, 0, starts)).all()
+    assert peak < 150 * len(doc)
+
+
 def test_repeats_match_a_search_for_every_string(documents, nothing, rows):
     first, expected = {}, {}
     for key, text, *_ in rows:
