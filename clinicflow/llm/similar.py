@@ -232,10 +232,24 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def group_links(links: DataFrame) -> DataFrame:
     """``node`` and ``label`` (its group's smallest node) of every end of a link (``a``, ``b``).
 
+    Each node first joins its smallest neighbour.  That leaves few links of a large group, however
+    many its members have among each other, and only those are followed further.
+    """
+    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    near = links.union(links.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("near")).checkpoint()
+    for end in ("a", "b"):
+        links = links.join(near.select(F.col("node").alias(end), F.col("near").alias(f"near_{end}")), end)
+    labels = _spread_labels(links.filter("near_a != near_b").select("near_a", "near_b"))
+    return near.join(labels.withColumnRenamed("node", "near"), "near", "left").select("node", F.coalesce("label", "near").alias("label"))
+
+
+def _spread_labels(links: DataFrame) -> DataFrame:
+    """``node`` and ``label`` (its group's smallest node) of every end of a link.
+
     Labels spread along links and then jump to the label of their label, so a chain of ``k`` links
     takes about ``log k`` rounds.
     """
-    both = links.union(links.select("b", "a")).toDF("node", "other").distinct().checkpoint()
+    both = links.union(links.select(*reversed(links.columns))).toDF("node", "other").distinct().checkpoint()
     labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("label")).checkpoint()
     while True:
         near = both.join(labels.select(F.col("node").alias("other"), "label"), "other").groupBy("node").agg(F.min("label").alias("_near"))
@@ -275,10 +289,13 @@ def _signatures(sets: DataFrame, rounds: int) -> DataFrame:
 
 
 def _likely_pairs(signatures: DataFrame, labels: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of different groups that agree in a band and look similar enough: at most one a node and band."""
+    """Pairs (``a``, ``b``) of different groups that agree in a band and look similar enough: at most one a node and band.
+
+    All who agree in a band meet the smallest of them.  A large group has the same few smallest nodes in
+    most bands, so its members are compared with those few, not with another one for each band.
+    """
     rows = signatures.select("node", F.explode(F.slice("keys", turn * BANDS + 1, BANDS)).alias("key"))
-    hubs = rows.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", "key"), "node")).alias("_hub"), F.count("*").alias("_n")).filter(
-        "_n > 1").select("key", F.col("_hub.node").alias("hub"))
+    hubs = rows.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("_n")).filter("_n > 1").drop("_n")
     pairs = rows.join(hubs, "key").filter("node != hub").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
     for end in ("a", "b"):
         pairs = pairs.join(signatures.join(labels, "node").select(F.col("node").alias(end), F.col("bits").alias(f"bits_{end}"), F.col("label").alias(f"label_{end}")), end)

@@ -176,6 +176,19 @@ def test_links_form_groups_along_a_chain(spark):
     assert {r["node"]: r["label"] for r in similar.group_links(links).collect()} == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
 
 
+def test_members_of_a_large_group_leave_few_links_to_follow(spark, monkeypatch):
+    left, spread = [], similar._spread_labels
+
+    def counted(links):
+        left.append(links.distinct().count())
+        return spread(links)
+
+    monkeypatch.setattr(similar, "_spread_labels", counted)
+    links = spark.createDataFrame([(hub, node) for node in range(20, 320) for hub in range(node % 3, 20, 3)] + [(0, 1), (1, 2)], "a long, b long")
+    assert {r["node"]: r["label"] for r in similar.group_links(links).collect()} == dict.fromkeys(range(320), 0)
+    assert left[0] <= 25  # of about 2,000
+
+
 def test_memory_to_sort_samples_does_not_grow_with_the_corpus():
     for total in (10**9, 6 * 10**9, 10**12):
         assert total / repeats._buckets(total) <= 8 << 20
