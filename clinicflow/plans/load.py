@@ -133,19 +133,39 @@ LOAD_WAVES = (
 LOAD_ORDER = tuple(t for wave in LOAD_WAVES for t in wave)
 
 
-def _parent_keys(spark: SparkSession, target: str, table: str, column: str,
-                 rows: dict[str, int]) -> DataFrame:
-    keys = spark.read.parquet(table_path(target, table)).select(F.col(column).alias("_pk"))
-    if TABLES[table].fact or rows[table] > BROADCAST_ROW_LIMIT:
-        return keys
-    return F.broadcast(keys)
+FAULT = "quarantine_reason"
 
 
-FAULT = "quarantine_reason"
+def _few(keys: DataFrame, stored: list[DataFrame]) -> DataFrame:
+    """``keys``, found once and added to ``stored``; broadcast unless there are very many."""
+    stored.append(keys.persist(StorageLevel.DISK_ONLY))
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROW_LIMIT else keys
+
+
+def _without_parent(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """The distinct values of ``column`` that are not among ``parents``."""
+    return rows.select(column).filter(F.col(column).isNotNull()).distinct().join(parents.toDF(column), column, "left_anti")
+
 
+def _collapsed(rows: DataFrame, key: str, stored: list[DataFrame]) -> DataFrame:
+    """Distinct rows, with ``_clash`` true where several have the same ``key``.
 
-def _tagged(wh: Warehouse, table: str, target: str, written: dict[str, int]) -> DataFrame:
-    """Every row that survives collapsing, with ``quarantine_reason`` NULL (clean) or why it is held back."""
+    Only rows whose key occurs more than once are compared; the others stay where they are.
+    """
+    count = F.count(F.lit(1)).alias("_n")
+    repeated = _few(rows.groupBy(F.col(key).alias("_key")).agg(count).filter("_n > 1").select("_key"), stored)
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    again = rows.join(repeated, same, "left_semi").dropDuplicates()
+    clashing = again.groupBy(key).agg(count).filter("_n > 1").select(key, F.lit(True).alias("_clash"))
+    return rows.join(repeated, same, "left_anti").withColumn("_clash", F.lit(None).cast("boolean")).unionByName(again.join(clashing, key, "left"))
+
+
+def _tagged(wh: Warehouse, table: str, target: str, written: dict[str, int], stored: list[DataFrame]) -> DataFrame:
+    """Every row that survives collapsing, with ``quarantine_reason`` NULL (clean) or why it is held back.
+
+    Whole rows are not moved to look up their parents: small parent tables are broadcast, and of large
+    ones the few values that miss there.
+    """
     spec = TABLES[table]
     key = spec.key
     rows = wh.table(table)
@@ -161,18 +181,17 @@ def _tagged(wh: Warehouse, table: str, target: str, written: dict[str, int]) ->
         rows = latest_versions(rows, key, "recorded_at", spec.column_names)
         reason = F.when(F.lit(False), F.lit("key_conflict"))
     else:
-        rows = rows.dropDuplicates()
-        clashing = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-                    .select(key, F.lit(True).alias("_clash")))
-        rows = rows.join(clashing, key, "left")
+        rows = _collapsed(rows, key, stored)
         reason = F.when(F.col("_clash"), F.lit("key_conflict"))
     links = [lk for lk in LINKS if lk.child_table == table and lk.declared]
     for i, lk in enumerate(links):
-        flag = f"_ok{i}"
-        parent = _parent_keys(wh.spark, target, lk.parent_table, lk.parent_column, written)
-        rows = rows.join(parent.withColumn(flag, F.lit(True)),
-                         rows[lk.child_column] == parent["_pk"], "left").drop("_pk")
-        reason = reason.when(F.col(lk.child_column).isNotNull() & F.col(flag).isNull(), F.lit("orphan"))
+        flag, column = f"_link{i}", lk.child_column
+        parents = wh.spark.read.parquet(table_path(target, lk.parent_table)).select(lk.parent_column)
+        small = not TABLES[lk.parent_table].fact and written[lk.parent_table] <= BROADCAST_ROW_LIMIT
+        known = F.broadcast(parents.toDF(column)) if small else _few(_without_parent(wh.table(table), column, parents), stored)
+        rows = rows.join(known.withColumn(flag, F.lit(True)), column, "left")
+        orphan = F.col(flag).isNull() if small else F.col(flag).isNotNull()
+        reason = reason.when(F.col(column).isNotNull() & orphan, F.lit("orphan"))
     rows = rows.withColumn(FAULT, reason).select(*spec.column_names, FAULT)
     return held.unionByName(rows)
 
@@ -199,15 +218,18 @@ def load_warehouse(wh: Warehouse, target: str) -> DataFrame:
 
     def one(table: str) -> tuple:
         held_back = f"{target}/_quarantine/{table}"
-        tagged = _tagged(wh, table, target, written).persist(StorageLevel.DISK_ONLY)
+        stored: list[DataFrame] = []
         try:
+            tagged = _tagged(wh, table, target, written, stored).persist(StorageLevel.DISK_ONLY)
+            stored.append(tagged)
             clean = normalize_times(tagged.filter(F.col(FAULT).isNull()).drop(FAULT),
                                     TIME_COLUMNS.get(table, ()))
             clean.write.mode("overwrite").parquet(table_path(target, table))
             (tagged.filter(F.col(FAULT).isNotNull()).withColumn("table", F.lit(table))
              .write.mode("overwrite").parquet(held_back))
         finally:
-            tagged.unpersist()
+            for df in stored:
+                df.unpersist()
         read, ok = wh.rows(table), spark.read.parquet(table_path(target, table)).count()
         held = spark.read.parquet(held_back).count()
         return table, read, ok, read - ok - held, held
@@ -219,22 +241,22 @@ def load_warehouse(wh: Warehouse, target: str) -> DataFrame:
                 results[row[0]] = row
                 written[row[0]] = row[2]
     summary = [results[t] for t in LOAD_ORDER]
-    _write_date_warnings(spark, target, written["calendar_day"])
+    _write_date_warnings(spark, target)
     return spark.createDataFrame(
         summary, "table string, rows_read bigint, rows_written bigint, rows_collapsed bigint, "
                  "rows_quarantined bigint")
 
 
-def _write_date_warnings(spark: SparkSession, target: str, calendar_rows: int) -> None:
+def _write_date_warnings(spark: SparkSession, target: str) -> None:
     appts = spark.read.parquet(table_path(target, "appointment"))
-    cal = spark.read.parquet(table_path(target, "calendar_day")).select(F.col("date_id").alias("_d"))
-    if calendar_rows <= BROADCAST_ROW_LIMIT:
-        cal = F.broadcast(cal)
-    frames = []
+    days = spark.read.parquet(table_path(target, "calendar_day")).select("date_id")
+    frames, stored = [], []
     for c in ("scheduled_date_id", "attended_date_id"):
-        frames.append(appts.filter(F.col(c).isNotNull()).join(cal, appts[c] == cal["_d"], "left_anti")
-                      .select("appointment_id", F.lit(c).alias("column"), F.col(c).alias("value")))
+        unknown = _few(_without_parent(appts, c, days), stored)
+        frames.append(appts.join(unknown, c, "left_semi").select("appointment_id", F.lit(c).alias("column"), F.col(c).alias("value")))
     frames[0].unionByName(frames[1]).write.mode("overwrite").parquet(f"{target}/_warnings/unknown_dates")
+    for df in stored:
+        df.unpersist()
 
 
 @query

@@ -163,6 +163,33 @@ def test_clean_warehouse_names_each_fault_and_feeds_the_reports(spark, scratch_d
     assert clean.appointment.count() == 2
 
 
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_whole_rows_are_not_moved_to_find_their_parents(spark, scratch_dir, monkeypatch, limit):
+    monkeypatch.setattr(load, "BROADCAST_ROW_LIMIT", limit)
+    payments = [(1, 1, 10, 50), (2, 7, 10, 5), (3, None, 10, 5), (3, None, 10, 5), (4, 1, 10, 5), (4, 1, 10, 6), (None, 1, 99, 5), (None, 1, 99, 5), (None, 1, None, 1)]
+    rows = {"payment": payments, "prescription": [(1, 10)], "calendar_day": [(10, 1, 1, 2024)]}
+    wh = Warehouse.from_frames(spark, {t: spark.createDataFrame(r, TABLES[t].struct) for t, r in rows.items()})
+    for t in ("prescription", "calendar_day"):
+        wh.table(t).write.parquet(f"{scratch_dir}/{t}.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to be sent to every task
+    try:
+        stored = []
+        tagged = load._tagged(wh, "payment", scratch_dir, {"prescription": 1, "calendar_day": 1}, stored)
+        found = sorted(map(tuple, tagged.collect()), key=str)
+        plan = tagged._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        for df in stored:
+            df.unpersist()
+    faults = [None, "orphan", None, "key_conflict", "key_conflict", "orphan", None]
+    assert found == sorted([(*r, f) for r, f in zip(dict.fromkeys(payments), faults, strict=True)], key=str)
+    if limit:
+        joins = [line for line in plan.splitlines() if "Join" in line and "LeftOuter" in line]
+        # Only rows with a repeated key are joined by moving them.
+        assert [line for line in joins if "SortMergeJoin" in line and "payment_id" not in line] == [] and len(joins) >= 3
+
+
 def test_current_state_merge_is_idempotent_and_keeps_newest(spark, scratch_dir):
     t = dt.datetime(2024, 1, 1)
     cols = TABLES["appointment"].column_names
