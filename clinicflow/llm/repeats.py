@@ -9,16 +9,17 @@ the sample and the sample's own continuation are.  The samples are dealt into
 buckets and sorted one bucket at a time:
 
 1. samples whose first 24 bytes occur in one document only are sorted out;
-2. the others are compared with all bytes that a 50-byte string around them can have.
+2. the others are compared with the bytes of the 50-byte strings that they stand for: those in
+   which no other sample has a smaller hash.  So each string is looked at once, by the same sample everywhere.
 
-Copies inside one batch of documents are settled on the spot, so only one of
+Copies inside some megabytes of documents are settled on the spot, so only one of
 them travels, and a passage that a third of all documents share stays small.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,11 @@ LENGTH = 50  # bytes of a repeated string
 GRAM = 24  # bytes that choose and name a sample
 REACH = LENGTH - GRAM  # a 50-byte string begins at most this far before its sample
 BUCKET = 1 << 23  # bytes of text whose samples one task sorts at a time, however large the corpus
+PART = 1 << 23  # bytes of text whose samples are dealt out at a time
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+_PLACE, _REACHES = np.arange(REACH + LENGTH) - REACH, np.arange(REACH + 1)
+# By the distances from the sample to the nearest and the farthest start of its strings.
+_NEEDED = ((_PLACE >= -_REACHES[:, None]) & (_PLACE < LENGTH - _REACHES[:, None, None])) & ((_PLACE < 0) | (_PLACE >= GRAM))
 
 
 def _sliding(x: np.ndarray, width: int, pick) -> np.ndarray:
@@ -44,15 +49,18 @@ def _sliding(x: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(x[:len(x) - (width - span)], x[width - span:]) if width > span else x
 
 
-def samples(buf: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the cover sample in texts laid end to end, and the hash of the 24 bytes at each."""
+def samples(buf: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the cover sample in texts laid end to end, the hash of the 24 bytes at each, and the least hash in the 50-byte string at any position.
+
+    The least hash is 0 where the string would cross from one text into the next.
+    """
     if len(buf) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     x, width = buf.astype(np.uint64), 1
     while width < 8:
         x = x[:-width] | (x[width:] << np.uint64(8 * width))
         width *= 2
-    grams = tb.mix(tb.mix(x[:-16] * _A + x[8:-8]) + x[16:] * _B)
+    grams = np.maximum(tb.mix(tb.mix(x[:-16] * _A + x[8:-8]) + x[16:] * _B), np.uint64(1))  # 0 stands for no string
     least = _sliding(grams, REACH + 1, np.minimum)
     # No string crosses from one text into the next.
     inner = off[1:-1]
@@ -62,7 +70,14 @@ def samples(buf: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     least = np.where(np.cumsum(cross[:-1]) > 0, np.uint64(0), least)
     pad = np.zeros(REACH, np.uint64)
     at = np.flatnonzero(_sliding(np.concatenate([pad, least, pad]), REACH + 1, np.maximum) == grams)
-    return at, grams[at]
+    return at, grams[at], least
+
+
+def _parts(batches: Iterable[pa.RecordBatch], max_bytes: int = PART) -> Iterator[pa.RecordBatch]:
+    """The same rows, with at most ``max_bytes`` of text (the second column) at a time unless one text is longer."""
+    for batch in batches:
+        for row, _, off in tb.slices(batch.column(1), max_bytes):
+            yield batch.slice(row, len(off) - 1)
 
 
 def _split(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -128,13 +143,13 @@ def _shared_samples(rows: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             ids, keys, docs = batch.column(0).to_numpy(), [], []
             for row, buf, off in tb.slices(batch.column(1)):
-                at, grams = samples(buf, off)
+                at, grams, _ = samples(buf, off)
                 keys.append(grams)
                 docs.append(ids[row + np.searchsorted(off, at, "right") - 1])
             key, doc = np.concatenate(keys or [np.zeros(0, np.uint64)]), np.concatenate(docs or [np.zeros(0, np.int64)])
             low, high = _classes(key, doc)
-            # A sample that the batch has in two documents is known to be shared: one row of it tells
-            # the other batches, the rest pass through any bucket.
+            # A sample that these texts have in two documents is known to be shared: one row of it tells
+            # the others, the rest pass through any bucket.
             shared, first = low != high, np.zeros(len(key), bool)
             first[np.unique(key, return_index=True)[1]] = True
             route = np.where(shared & ~first, tb.mix(doc), key)
@@ -152,22 +167,26 @@ def _shared_samples(rows: DataFrame, buckets: int) -> DataFrame:
     return dealt.groupBy("bucket").applyInPandas(meet, "doc long, grams binary")
 
 
-def _surroundings(buf: np.ndarray, off: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes that 50-byte strings around each sample can have, and how many of them lie before and after it in its text."""
-    text = np.searchsorted(off, at, "right") - 1
-    before, after = np.minimum(at - off[text], REACH), np.minimum(off[text + 1] - at, LENGTH)
-    padded = np.concatenate([np.zeros(REACH, np.uint8), buf, np.zeros(LENGTH, np.uint8)])
-    around = padded[at[:, None] + np.arange(REACH + LENGTH)]
-    place = np.arange(REACH + LENGTH) - REACH
-    around[(place < -before[:, None]) | (place >= after[:, None])] = 0
-    return around, before.astype(np.uint8), after.astype(np.uint8)
+def _starts(at: np.ndarray, keys: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """The strings that each sample stands for.  Bit ``i`` set: one begins ``i`` bytes before the sample."""
+    starts, least = np.zeros(len(at), np.uint32), np.concatenate([np.zeros(REACH, np.uint64), least, np.zeros(REACH, np.uint64)])
+    for n in range(REACH + 1):
+        starts |= (least[at + (REACH - n)] == keys).astype(np.uint32) << np.uint32(n)
+    return starts
 
 
-def _starts(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Bit ``i`` set: a 50-byte string of the text begins ``i`` bytes before the sample."""
-    reach = np.arange(REACH + 1)
-    there = (reach <= before[:, None]) & (LENGTH - reach <= after[:, None])
-    return (there.astype(np.uint64) << reach.astype(np.uint64)).sum(axis=1, dtype=np.uint64)
+def _needed(starts: np.ndarray) -> np.ndarray:
+    """Which of the bytes around each sample its strings have, but for the sample's own 24."""
+    nearest, farthest = (np.frexp(bit.astype(np.float64))[1] - 1 for bit in (starts & -starts, starts))
+    return _NEEDED[nearest, farthest]
+
+
+def _surroundings(starts: np.ndarray, keys: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """A row of bytes around each sample from the needed ones, in which the hash stands for the sample's own 24."""
+    around = np.zeros((len(starts), REACH + LENGTH), np.uint8)
+    around[_needed(starts)] = needed
+    around[:, REACH: REACH + 8] = keys.view(np.uint8).reshape(-1, 8)
+    return around
 
 
 def _seen_before(around: np.ndarray, starts: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -195,45 +214,47 @@ def _seen_before(around: np.ndarray, starts: np.ndarray, doc: np.ndarray) -> np.
 def _repeated_strings(rows: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
     """``doc``, ``at`` (with the text's version above 32 bits) and ``starts``: by sample, which 50-byte strings around it a smaller document has."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             ids, grams, parts = batch.column(0).to_numpy(), batch.column(2).to_pylist(), []
             versions = batch.column(3).to_numpy() << 32  # a text has under 2**32 bytes
             for row, buf, off in tb.slices(batch.column(1)):
-                at, key = samples(buf, off)
+                at, key, least = samples(buf, off)
                 text = np.searchsorted(off, at, "right") - 1
                 wanted = [np.frombuffer(b"".join(g), np.uint32) for g in grams[row: row + len(off) - 1]]
                 wanted = np.concatenate(wanted) | np.repeat(np.arange(len(wanted)) << 32, [len(w) for w in wanted])
                 keep = np.isin(_short(key, buckets) | (text << 32), wanted)
                 at, key, text = at[keep], key[keep], text[keep]
-                around, before, after = _surroundings(buf, off, at)
-                parts.append((key, ids[row + text], at - off[text] + versions[row + text], _starts(before, after), around))
-                if len(parts) == 4:  # some megabytes of text at a time
-                    yield settle(parts)
-                    parts = []
+                starts = _starts(at, key, least)
+                padded = np.concatenate([np.zeros(REACH, np.uint8), buf, np.zeros(LENGTH, np.uint8)])
+                around = np.lib.stride_tricks.sliding_window_view(padded, REACH + LENGTH)[at] * _needed(starts)
+                parts.append((key, ids[row + text], at - off[text] + versions[row + text], starts, around))
             if parts:
                 yield settle(parts)
 
     def settle(parts: list[tuple]) -> pa.RecordBatch:
-        """What these texts have in a smaller document among them with all the same surroundings needs no other look."""
+        """What these texts have in a smaller document among them with all the same strings around needs no other look."""
         key, doc, at, starts, around = map(np.concatenate, zip(*parts, strict=True))
-        whole = tb.mix(starts)
+        whole = tb.mix(key + starts * _B)
         for column in around.T:
             whole = whole * _A + column + np.uint64(1)
         settled = _classes(tb.mix(whole), doc)[0] < doc
-        out = [(b, doc[r].tobytes(), at[r].tobytes(), starts[r].tobytes(), settled[r].tobytes(), around[r[~settled[r]]].tobytes())
-               for b, r in _split(np.where(settled, tb.mix(doc), key), buckets)]
-        return _batch(out, ("bucket", "doc", "at", "starts", "settled", "around"))
+        out = []
+        for b, r in _split(np.where(settled, tb.mix(doc), key), buckets):
+            new = r[~settled[r]]
+            out.append((b, *(x.tobytes() for x in (doc[r], at[r], starts[r], settled[r], key[new], around[new][_needed(starts[new])]))))
+        return _batch(out, ("bucket", "doc", "at", "starts", "settled", "key", "around"))
 
     def meet(pdf: pd.DataFrame) -> pd.DataFrame:
-        doc, at, starts, settled, around = _joined(pdf, doc=np.int64, at=np.int64, starts=np.uint64, settled=bool, around=np.uint8)
-        starts, open_ = starts.copy(), ~settled
-        starts[open_] = _seen_before(around.reshape(-1, REACH + LENGTH), starts[open_], doc[open_])
+        doc, at, starts, settled, key, around = _joined(
+            pdf, doc=np.int64, at=np.int64, starts=np.uint32, settled=bool, key=np.uint64, around=np.uint8)
+        starts, new = starts.copy(), ~settled
+        starts[new] = _seen_before(_surroundings(starts[new], key, around), starts[new].astype(np.uint64), doc[new])
         return pd.DataFrame([(d, at[r].tobytes(), starts[r].tobytes()) for d, r in _by_document(doc, np.flatnonzero(starts))],
                             columns=["doc", "at", "starts"])
 
     grams = shared.groupBy("doc").agg(F.collect_list("grams").alias("grams"))
     dealt = rows.join(grams, "doc").select("doc", "text", "grams", "version", *[c for c in rows.columns[2:] if c != "version"]).mapInArrow(
-        deal, "bucket long, doc binary, at binary, starts binary, settled binary, around binary")
+        deal, "bucket long, doc binary, at binary, starts binary, settled binary, key binary, around binary")
     return dealt.groupBy("bucket").applyInPandas(meet, "doc long, at binary, starts binary")
 
 
@@ -270,12 +291,12 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
                 if not hits:
                     out.append((len(raw), 0, 0, raw.decode() if as_text else raw))
                     continue
-                at, starts = (np.frombuffer(b"".join(h[c] for h in hits), t) for c, t in (("at", np.int64), ("starts", np.uint64)))
+                at, starts = (np.frombuffer(b"".join(h[c] for h in hits), t) for c, t in (("at", np.int64), ("starts", np.uint32)))
                 own = at >> 32 == version
                 at, starts = at[own] & 0xFFFFFFFF, starts[own]
                 edge = np.zeros(len(raw) + 1, np.int64)
                 for n in range(REACH + 1):
-                    begin = at[(starts >> np.uint64(n)) & np.uint64(1) == 1] - n
+                    begin = at[(starts >> np.uint32(n)) & np.uint32(1) == 1] - n
                     np.add.at(edge, begin, 1)
                     np.add.at(edge, begin + LENGTH, -1)
                 gone = np.cumsum(edge[:-1]) > 0

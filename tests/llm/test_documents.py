@@ -1,6 +1,7 @@
 """Operators over documents, held against plain Python versions on small made-up rows."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -204,6 +205,15 @@ def test_memory_to_sort_samples_does_not_grow_with_the_corpus():
     assert peak < 150 * len(doc)
 
 
+def test_each_repeated_string_is_compared_at_one_sample_with_few_bytes():
+    buf, off = np.random.default_rng(6).integers(97, 123, 100_000, np.uint8), np.array([0, 30, 40_000, 40_049, 100_000])
+    at, keys, least = repeats.samples(buf, off)
+    starts = repeats._starts(at, keys, least)
+    strings = np.concatenate([a - np.flatnonzero([int(s) >> n & 1 for n in range(repeats.REACH + 1)]) for a, s in zip(at, starts, strict=True)])
+    assert sorted(strings) == [i for a, b in itertools.pairwise(off.tolist()) for i in range(a, b - 49)]
+    assert repeats._needed(starts).sum() < 42 * len(at)
+
+
 def test_repeats_match_a_search_for_every_string(documents, nothing, rows):
     first, expected = {}, {}
     for key, text, *_ in rows:
