@@ -34,6 +34,7 @@ GRAM = 24  # bytes that choose and name a sample
 REACH = LENGTH - GRAM  # a 50-byte string begins at most this far before its sample
 BUCKET = 1 << 23  # bytes of text whose samples one task sorts at a time, however large the corpus
 PART = 1 << 23  # bytes of text whose samples are dealt out at a time
+SLICE = 1 << 18  # bytes of text that are hashed at a time: the arrays take many times this size
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _PLACE, _REACHES = np.arange(REACH + LENGTH) - REACH, np.arange(REACH + 1)
 # By the distances from the sample to the nearest and the farthest start of its strings.
@@ -140,9 +141,9 @@ def _shared_samples(rows: DataFrame, buckets: int) -> DataFrame:
     looked at in vain.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             ids, keys, docs = batch.column(0).to_numpy(), [], []
-            for row, buf, off in tb.slices(batch.column(1)):
+            for row, buf, off in tb.slices(batch.column(1), SLICE):
                 at, grams, _ = samples(buf, off)
                 keys.append(grams)
                 docs.append(ids[row + np.searchsorted(off, at, "right") - 1])
@@ -217,7 +218,7 @@ def _repeated_strings(rows: DataFrame, shared: DataFrame, buckets: int) -> DataF
         for batch in _parts(batches):
             ids, grams, parts = batch.column(0).to_numpy(), batch.column(2).to_pylist(), []
             versions = batch.column(3).to_numpy() << 32  # a text has under 2**32 bytes
-            for row, buf, off in tb.slices(batch.column(1)):
+            for row, buf, off in tb.slices(batch.column(1), SLICE):
                 at, key, least = samples(buf, off)
                 text = np.searchsorted(off, at, "right") - 1
                 wanted = [np.frombuffer(b"".join(g), np.uint32) for g in grams[row: row + len(off) - 1]]
@@ -285,7 +286,7 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     found = _repeated_strings(named, _shared_samples(named, buckets), buckets)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             out = []
             for raw, hits, version in zip(batch.column(1).cast(pa.binary()).to_pylist(), *(c.to_pylist() for c in batch.columns[2:4]), strict=True):
                 if not hits:

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -214,6 +215,21 @@ def test_each_repeated_string_is_compared_at_one_sample_with_few_bytes():
     assert repeats._needed(starts).sum() < 42 * len(at)
 
 
+def test_memory_to_deal_out_samples_does_not_grow_with_the_batch(spark, monkeypatch):
+    letters = np.random.default_rng(7).integers(97, 123, 24_000_000, np.uint8).tobytes().decode()
+    batch = pa.RecordBatch.from_pydict({"doc": range(6000), "text": [letters[4000 * i: 4000 * i + 4000] for i in range(6000)]})
+    rows, mappers = spark.createDataFrame([(1, "a")], "doc long, text string"), []
+    plain = type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda self, f, *kind: mappers.append(f) or plain(self, f, *kind))
+    repeats._shared_samples(rows, 64)
+    tracemalloc.start()
+    for _ in mappers[0](iter([batch])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100_000_000
+
+
 def test_repeats_match_a_search_for_every_string(documents, nothing, rows):
     first, expected = {}, {}
     for key, text, *_ in rows:
