@@ -232,33 +232,53 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def group_links(links: DataFrame) -> DataFrame:
     """``node`` and ``label`` (its group's smallest node) of every end of a link (``a``, ``b``).
 
+    Links with different values in other columns form separate groups; these columns are returned too.
     Each node first joins its smallest neighbour.  That leaves few links of a large group, however
     many its members have among each other, and only those are followed further.
     """
-    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    near = links.union(links.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("near")).checkpoint()
+    by = [c for c in links.columns if c not in ("a", "b")]
+    ends = F.inline(F.array(*[F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in ("ab", "ba")]))
+    near = links.select(*by, ends).groupBy(*by, "node").agg(F.least("node", F.min("other")).alias("near")).checkpoint()
     for end in ("a", "b"):
-        links = links.join(near.select(F.col("node").alias(end), F.col("near").alias(f"near_{end}")), end)
-    labels = _spread_labels(links.filter("near_a != near_b").select("near_a", "near_b"))
-    return near.join(labels.withColumnRenamed("node", "near"), "near", "left").select("node", F.coalesce("label", "near").alias("label"))
+        links = links.join(near.select(*by, F.col("node").alias(end), F.col("near").alias(f"near_{end}")), [*by, end])
+    labels = _spread_labels(links.filter("near_a != near_b").select(
+        *by, F.greatest("near_a", "near_b").alias("a"), F.least("near_a", "near_b").alias("b")))
+    return near.join(labels.withColumnRenamed("node", "near"), [*by, "near"], "left").select(*by, "node", F.coalesce("label", "near").alias("label"))
 
 
 def _spread_labels(links: DataFrame) -> DataFrame:
-    """``node`` and ``label`` (its group's smallest node) of every end of a link.
+    """``node`` and ``label`` (its group's smallest node) of every node but that smallest one, from links of ``a`` to a smaller ``b``.
 
-    Labels spread along links and then jump to the label of their label, so a chain of ``k`` links
-    takes about ``log k`` rounds.
+    In each round a node keeps the link to its smallest neighbour and ties the other neighbours to that one.
+    Then each link skips to what its lower end is linked to, so a chain of ``k`` links takes about ``log k`` rounds.
     """
-    both = links.union(links.select(*reversed(links.columns))).toDF("node", "other").distinct().checkpoint()
-    labels = both.groupBy("node").agg(F.least("node", F.min("other")).alias("label")).checkpoint()
+    by = [c for c in links.columns if c not in ("a", "b")]
     while True:
-        near = both.join(labels.select(F.col("node").alias("other"), "label"), "other").groupBy("node").agg(F.min("label").alias("_near"))
-        step = labels.join(near, "node").select("node", F.col("label").alias("_old"), F.least("label", "_near").alias("_new"))
-        jump = labels.select(F.col("node").alias("_new"), F.col("label").alias("_jump"))
-        step = step.join(jump, "_new").select("node", "_old", F.least("_new", "_jump").alias("label")).checkpoint()
-        labels = step.select("node", "label")
-        if step.filter("_old != label").isEmpty():
-            return labels
+        lower = links.groupBy(*by, "a").agg(F.collect_set("b").alias("_all")).withColumn("_least", F.array_min("_all"))
+        tied = lower.select(*by, "a", "_least", F.explode("_all").alias("_other")).select(
+            *by, F.when(F.col("_other") == F.col("_least"), F.col("a")).otherwise(F.col("_other")).alias("a"),
+            F.col("_least").alias("b"), (F.col("_other") != F.col("_least")).alias("_tied"))
+        skip = lower.select(*by, F.col("a").alias("b"), F.col("_least").alias("_next"))
+        step = tied.join(skip, [*by, "b"], "left").select(
+            *by, "a", F.coalesce("_next", "b").alias("b"), (F.col("_tied") | F.col("_next").isNotNull()).alias("_moved")).checkpoint()
+        links = step.drop("_moved")
+        if step.filter("_moved").isEmpty():
+            return links.withColumnsRenamed({"a": "node", "b": "label"})
+
+
+def _places(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """Each node's ``group`` by links and its region (``label``), which also joins groups that are nearly similar.
+
+    Besides, how many ``members`` the region has, and whether they are of several groups (``mixed``).
+    """
+    # Groups and regions are settled in the same rounds.
+    kinds = F.when(F.col("linked"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(True)))
+    joined = group_links(found.select("a", "b", F.explode(kinds).alias("region"))).groupBy("node").agg(
+        F.min(F.when(~F.col("region"), F.col("label"))).alias("_group"), F.min(F.when(F.col("region"), F.col("label"))).alias("_label"))
+    places = nodes.select("node").join(joined, "node", "left").select(
+        "node", F.coalesce("_group", "node").alias("group"), F.coalesce("_label", "node").alias("label"))
+    regions = places.groupBy("label").agg(F.count("*").alias("members"), (F.min("group") != F.max("group")).alias("mixed"))
+    return places.join(regions, "label")
 
 
 def _signatures(sets: DataFrame, rounds: int) -> DataFrame:
@@ -288,8 +308,8 @@ def _signatures(sets: DataFrame, rounds: int) -> DataFrame:
     return sets.select("node", "grams").mapInArrow(run, "node long, bits array<long>, keys array<long>")
 
 
-def _likely_pairs(signatures: DataFrame, labels: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of different groups that agree in a band and look similar enough: at most one a node and band.
+def _likely_pairs(signatures: DataFrame, groups: DataFrame | None, turn: int, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of different groups (if there are any yet) that agree in a band and look similar enough: at most one a node and band.
 
     All who agree in a band meet the smallest of them.  A large group has the same few smallest nodes in
     most bands, so its members are compared with those few, not with another one for each band.
@@ -297,41 +317,40 @@ def _likely_pairs(signatures: DataFrame, labels: DataFrame, turn: int, percent:
     rows = signatures.select("node", F.explode(F.slice("keys", turn * BANDS + 1, BANDS)).alias("key"))
     hubs = rows.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("_n")).filter("_n > 1").drop("_n")
     pairs = rows.join(hubs, "key").filter("node != hub").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
+    known = signatures.withColumn("group", F.col("node")) if groups is None else signatures.join(groups, "node")
     for end in ("a", "b"):
-        pairs = pairs.join(signatures.join(labels, "node").select(F.col("node").alias(end), F.col("bits").alias(f"bits_{end}"), F.col("label").alias(f"label_{end}")), end)
+        pairs = pairs.join(known.select(F.col("node").alias(end), F.col("bits").alias(f"bits_{end}"), F.col("group").alias(f"group_{end}")), end)
     differ = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(4)), F.lit(0))
     # Half of the cells with different hashes have different bits; a few more are let through.
-    return pairs.filter((F.col("label_a") != F.col("label_b")) & (differ <= (100 - percent) * 256 // 200 + 4)).select("a", "b")
+    return pairs.filter((F.col("group_a") != F.col("group_b")) & (differ <= (100 - percent) * 256 // 200 + 4)).select("a", "b")
 
 
-def _open_ends(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``label`` of every region, other than the node's own, that may have a set similar to the node's.
+def _open_ends(shared: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+    """``node``, and ``label`` and ``members`` of every region, other than the node's own, that may have a set similar to the node's.
 
     A set that is similar to one in a region shares as many prefix n-grams with the region as a whole
     as it does with that one.  So each n-gram brings nodes together with regions, not with every
     member; of two regions, the smaller one's nodes look at the larger one.
     """
-    sizes = labels.groupBy("label").agg(F.count("*").alias("members"))
-    now = shared.join(labels.join(sizes, "label"), "node")
+    now = shared.join(places.select("node", "label", "members"), "node")
     groups = now.groupBy("gram", "label", "members").agg(F.min("size").alias("low"), F.max("size").alias("high"), F.min("share").alias("least"))
-    mixed = groups.groupBy("gram").agg(F.count("*").alias("_n")).filter("_n > 1").select("gram")
+    mixed = now.groupBy("gram").agg((F.min("label") != F.max("label")).alias("_mixed")).filter("_mixed").select("gram")
     groups = groups.join(mixed, "gram").select("gram", *[F.col(c).alias(f"{c}_b") for c in ("label", "members", "low", "high", "least")])
     may = F.expr(f"struct(members, label) < struct(members_b, label_b) and 100 * size >= {percent} * low_b and 100 * high_b >= {percent} * size")
-    return now.join(groups, "gram").filter(may).groupBy("node", F.col("label_b").alias("label")).agg(
-        F.count("*").alias("_n"), F.min(F.least("share", "least_b")).alias("_share")).filter("_n >= _share").select("node", "label")
+    return now.join(groups, "gram").filter(may).groupBy("node", F.col("label_b").alias("label"), F.col("members_b").alias("members")).agg(
+        F.count("*").alias("_n"), F.min(F.least("share", "least_b")).alias("_share")).filter("_n >= _share").select("node", "label", "members")
 
 
-def _linked_to_regions(ends: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, block: int = 512) -> DataFrame:
-    """Links (``a``, ``b``) from each ``node`` to similar sets in the region ``label``, one for each group there but its own.
+def _linked_to_regions(ends: DataFrame, places: DataFrame, sets: DataFrame, percent: int, block: int = 512) -> DataFrame:
+    """Links (``a``, ``b``) from the group of each ``node`` to the other groups in the region ``label`` that have a set similar to the node's.
 
-    ``sets`` come with their ``group``.  Members and visitors of a group meet in blocks: each set is sent once for each block of the
+    Members and visitors of a group meet in blocks: each set is sent once for each block of the
     other side, not once for each pair.
     """
-    def parts(n: str) -> Column:
-        return F.ceil(F.col(n) / block).cast("int")
+    def parts(n: Column) -> Column:
+        return F.ceil(n / block).cast("int")
 
-    visited = ends.groupBy("label").agg(F.count("*").alias("visitors")).join(labels.groupBy("label").agg(F.count("*").alias("members")), "label").select(
-        "label", parts("members").alias("rows"), parts("visitors").alias("columns"))
+    visited = ends.groupBy("label").agg(parts(F.max("members")).alias("rows"), parts(F.count("*")).alias("columns"))
 
     def placed(nodes: DataFrame, own: str, other: str, member: bool) -> DataFrame:
         mine = F.pmod(F.xxhash64("node"), F.col(own)).cast("int").alias(own[:-1])
@@ -341,26 +360,25 @@ def _linked_to_regions(ends: DataFrame, labels: DataFrame, sets: DataFrame, perc
         members, visitors = (both.filter(pa.array(x)) for x in (lambda m: (m, ~m))(both["member"].to_numpy()))
         own = [_unpack(g) for g in members["grams"].to_pylist()]
         links: tuple[list[int], list[int]] = ([], [])
-        nodes, group = (members[c].to_numpy() for c in ("node", "group"))
+        group = members["group"].to_numpy()
         if own and len(visitors):
             size = np.array([len(g) for g in own])
             grams, owner = np.concatenate(own), np.repeat(np.arange(len(own)), size)
             order = np.argsort(grams, kind="stable")
             grams, owner = grams[order], owner[order]
-            for node, own_group, packed in zip(*(visitors[c].to_pylist() for c in ("node", "group", "grams")), strict=True):
+            for own_group, packed in zip(*(visitors[c].to_pylist() for c in ("group", "grams")), strict=True):
                 wanted = _unpack(packed)
                 first, end = np.searchsorted(grams, wanted), np.searchsorted(grams, wanted, "right")
                 times = end - first
                 at = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
                 same = np.bincount(owner[at], minlength=len(own))
-                near = np.flatnonzero((100 * same >= percent * (size + len(wanted) - same)) & (group != own_group))
-                for i in near[np.unique(group[near], return_index=True)[1]]:
-                    links[0].append(node)
-                    links[1].append(nodes[i])
+                for other in np.unique(group[(100 * same >= percent * (size + len(wanted) - same)) & (group != own_group)]):
+                    links[0].append(own_group)
+                    links[1].append(other)
         return pa.table({"a": pa.array(links[0], pa.int64()), "b": pa.array(links[1], pa.int64())})
 
-    everyone = placed(labels, "rows", "columns", True).unionByName(placed(ends, "columns", "rows", False))
-    return everyone.join(sets, "node").groupBy("label", "row", "column").applyInArrow(meet, "a long, b long")
+    everyone = placed(places, "rows", "columns", True).unionByName(placed(ends, "columns", "rows", False))
+    return everyone.join(sets, "node").join(places.select("node", "group"), "node").groupBy("label", "row", "column").applyInArrow(meet, "a long, b long")
 
 
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text", rounds: int = 1) -> DataFrame:
@@ -384,28 +402,19 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, doc_
     sets = _sets(texts, wanted, words).checkpoint()
 
     signatures = _signatures(sets, rounds).checkpoint()
-    alone = wanted.select("node", F.col("node").alias("label"))
-
-    def grouped(links: DataFrame) -> DataFrame:
-        return alone.join(group_links(links.select("a", "b")).withColumnRenamed("label", "_group"), "node", "left").select(
-            "node", F.coalesce("_group", "label").alias("label")).checkpoint()
-
-    labels, found = alone, None
+    # Inside a region, all sets of different groups are compared in blocks; the prefixes only have to
+    # bring together what lies in different regions.
+    places, found = None, None
     for turn in range(rounds):
-        more = _linked(_likely_pairs(signatures, labels, turn, percent).checkpoint(), sets, percent).checkpoint()
+        groups = None if places is None else places.select("node", "group")
+        more = _linked(_likely_pairs(signatures, groups, turn, percent).checkpoint(), sets, percent).checkpoint()
         found = more if found is None else found.union(more)
-        labels = grouped(found.filter("linked"))
-    # Regions also join groups that are nearly similar.  Inside one, all sets of different groups are
-    # compared in blocks; the prefixes only have to bring together what lies in different regions.
-    regions = grouped(found)
-    groups = labels.withColumnRenamed("label", "group")
-    mixed = regions.join(groups, "node").groupBy("label").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).filter("_low != _high").select("label")
-    ends = _open_ends(shared, regions, percent).union(regions.join(mixed, "label").select("node", "label")).checkpoint()
-    last = _linked_to_regions(ends, regions, sets.join(groups, "node"), percent).checkpoint()
-    labels = grouped(found.filter("linked").select("a", "b").union(last))
-
-    first = facts.filter("size > 0").groupBy("node").agg(F.min("doc_id").alias("_first")).join(labels, "node", "left").withColumn(
-        "label", F.coalesce("label", "node")).checkpoint()
+        places = _places(wanted, found).checkpoint()
+    ends = _open_ends(shared, places, percent).union(places.filter("mixed").select("node", "label", "members")).checkpoint()
+    merged = group_links(_linked_to_regions(ends, places, sets, percent).checkpoint()).withColumnRenamed("node", "group")
+
+    first = facts.filter("size > 0").groupBy("node").agg(F.min("doc_id").alias("_first")).join(places.select("node", "group"), "node", "left").join(
+        merged, "group", "left").select("node", "_first", F.coalesce("label", "group", "node").alias("label")).checkpoint()
     least = first.groupBy("label").agg(F.min("_first").alias("component_id"))
     ids = first.join(least, "label").select("node", "component_id")
     return facts.withColumn("node", F.when(F.col("size") > 0, F.col("node"))).join(ids, "node", "left").select(

@@ -61,3 +61,15 @@ def number_rows(stored: DataFrame, out: str) -> DataFrame:
         start += n
     files = stored.sparkSession.createDataFrame(starts, "_file string, _start long")
     return placed.join(F.broadcast(files), "_file").withColumn(out, F.col("_start") + F.col("_index")).drop("_file", "_index", "_start")
+
+
+def keep_numbered(rows: DataFrame, kept: DataFrame, number: str) -> DataFrame:
+    """The rows whose ``number``, as given by ``number_rows``, is among the kept ones.
+
+    The kept numbers are sent to the rows as one bit for each, so no row has to be moved.
+    """
+    at = F.bitmap_bit_position(number)
+    bits = kept.groupBy(F.bitmap_bucket_number(number).alias("_bucket")).agg(F.bitmap_construct_agg(at).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.getbit(byte, (at % 8).cast("int")) == 1
+    return rows.withColumn("_bucket", F.bitmap_bucket_number(number)).join(F.broadcast(bits), "_bucket").filter(found).select(rows.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.llm import mixing, outliers, packing, repeats, similar
-from clinicflow.sources.storage import number_rows, scratch_path
+from clinicflow.sources.storage import keep_numbered, number_rows, scratch_path
 
 
 def drop_outliers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     groups = similar.similar_groups(rows, doc_id="_row").select("_row", "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order)["_row"].alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    return keep_numbered(rows, first, "_row").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

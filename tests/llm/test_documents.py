@@ -191,6 +191,25 @@ def test_members_of_a_large_group_leave_few_links_to_follow(spark, monkeypatch):
     assert left[0] <= 25  # of about 2,000
 
 
+def test_links_with_other_columns_form_separate_groups(spark):
+    links = spark.createDataFrame([(i, i + 1, k) for k in (2, 5) for i in range(30) if i % k] + [(7, 3, 5)], "a long, b long, kind int")
+    found = {(r["kind"], r["node"]): r["label"] for r in similar.group_links(links).collect()}
+    assert {n: label for (k, n), label in found.items() if k == 2} == {n: n - (n + 1) % 2 for n in range(1, 31)}
+    assert {n: label for (k, n), label in found.items() if k == 5} == {n: 1 if n <= 10 else n - (n - 1) % 5 for n in range(1, 31)}
+
+
+def test_groups_are_found_in_few_stages(spark, documents):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("similar groups", "")
+    try:
+        similar.similar_groups(documents, 4, 85).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = {s for job in tracker.getJobIdsForGroup("similar groups") for s in tracker.getJobInfo(job).stageIds}
+    ran = [s for s in stages if (info := tracker.getStageInfo(s)) and info.numCompletedTasks]
+    assert 0 < len(ran) < 100
+
+
 def test_memory_to_sort_samples_does_not_grow_with_the_corpus():
     for total in (10**9, 6 * 10**9, 10**12):
         assert total / repeats._buckets(total) <= 8 << 20

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clinicflow.llm import packing
-from clinicflow.sources.storage import number_rows
+from clinicflow.sources.storage import keep_numbered, number_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -42,6 +42,14 @@ def test_every_stage_keeps_rows_without_an_id_and_repeated_rows_apart(spark, sto
     assert found["near_duplicates"] == found["repeated_passages"] == found["source_mix"] == whole
 
 
+def test_rows_are_kept_by_their_number_without_being_moved(spark, stored):
+    rows = number_rows(stored([(i, "a", "en", "s", 1) for i in range(70_000)]), "_row")
+    numbers = {0, 1, 7, 8, 9, 32_767, 32_768, 32_769, 40_000, 65_536, 65_537, 69_999}
+    kept = keep_numbered(rows, spark.createDataFrame([(n,) for n in numbers], "_row long"), "_row")
+    assert kept.columns == rows.columns and sorted(r["_row"] for r in kept.collect()) == sorted(numbers)
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().toString()
+
+
 def test_mixing_returns_repeated_rows_once_each(spark, stored):
     docs = stored([(1, "a text", "en", "s", 6)] * 3 + [(None, "b", "en", None, 1)] * 2)
     assert corpus_pipeline.mix_sources(spark, docs, "").count() == 5
